@@ -53,6 +53,11 @@ DEBUG_DATE_SLICE = (4, 3)
 INTERRUPTED_BEFORE = dt.date(2016, 11, 1)
 
 
+def _clock(now):
+    """The audit ``now`` of a job: the given instant, else the run start."""
+    return now if now is not None else run_start()
+
+
 def _table(spark, folder, name) -> DataFrame:
     return folder_table(spark, folder, name)
 
@@ -67,35 +72,35 @@ def _lake_copy(spark, folder, name, layout, workspace) -> str:
 # ---------------------------------------------------------------- loads
 
 
-def _load(spark, folder, label, **options) -> tuple:
-    now = run_start()
+def _load(spark, folder, label, now=None, **options) -> tuple:
+    now = _clock(now)
     ws = new_workspace(spark, label)
     raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
     report = ingest.load_events(spark, raw_path, _table(spark, folder, "session_events"), now=now, **options)
     return raw_path, report
 
 
-def load_landing_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+def load_landing_to_raw(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed events into the raw table; only new row keys go in."""
-    raw_path, _ = _load(spark, folder, "load-landing")
+    raw_path, _ = _load(spark, folder, "load-landing", now)
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
 
 
-def load_landing_debug_dates(spark: SparkSession, folder: str) -> DataFrame:
+def load_landing_debug_dates(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Debug load: only the fifth to seventh landed event dates."""
-    raw_path, _ = _load(spark, folder, "load-debug", date_slice=DEBUG_DATE_SLICE)
+    raw_path, _ = _load(spark, folder, "load-debug", now, date_slice=DEBUG_DATE_SLICE)
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
 
 
-def backfill_date_range(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_date_range(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Load only October 2016 of the landed events, idempotently."""
-    raw_path, _ = _load(spark, folder, "backfill", first=BACKFILL_FIRST, last=BACKFILL_LAST)
+    raw_path, _ = _load(spark, folder, "backfill", now, first=BACKFILL_FIRST, last=BACKFILL_LAST)
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
 
 
-def raw_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+def raw_load_counts(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Rows read, dropped for a missing date, inserted and skipped by a load."""
-    _, report = _load(spark, folder, "load-counts")
+    _, report = _load(spark, folder, "load-counts", now)
     schema = StructType(
         [StructField(c, LongType(), False) for c in ("rows_read", "rows_null_date", "rows_inserted", "rows_skipped")]
     )
@@ -103,22 +108,22 @@ def raw_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-def load_landing_lines_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+def load_landing_lines_to_raw(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Parse JSON landing lines and load them with the insert-only rule."""
-    now = run_start()
+    now = _clock(now)
     ws = new_workspace(spark, "load-lines")
     raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
     ingest.load_lines(spark, raw_path, _table(spark, folder, "landing_lines"), now=now)
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
 
 
-def resume_landing_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+def resume_landing_load_after_stop(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """A load stopped after the dates before November 2016, then run again.
 
     Dates already written are not written again: their keys are present, so
     the second run inserts only rows whose first date is later.
     """
-    now = run_start()
+    now = _clock(now)
     ws = new_workspace(spark, "resume-load")
     raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
     landed = _table(spark, folder, "session_events")
@@ -127,27 +132,27 @@ def resume_landing_load_after_stop(spark: SparkSession, folder: str) -> DataFram
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
 
 
-def write_raw_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+def write_raw_partitioned(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Enriched landed events written as a new raw table, read back."""
     ws = new_workspace(spark, "write-raw")
     path = f"{ws}/raw_session_events"
-    ingest.write_raw_table(_table(spark, folder, "session_events"), path, now=run_start())
+    ingest.write_raw_table(_table(spark, folder, "session_events"), path, now=_clock(now))
     return read_table(spark, path, schemas.RAW_EVENTS)
 
 
-def time_ordered_partitions(spark: SparkSession, folder: str) -> DataFrame:
+def time_ordered_partitions(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The raw table rewritten with each date's rows in time order, read back."""
     ws = new_workspace(spark, "ordered-raw")
     path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
     return read_table(spark, path, schemas.RAW_EVENTS)
 
 
-def conform_events_to_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
+def conform_events_to_raw_schema(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed events with exactly the raw table's columns and types."""
     return conform(_table(spark, folder, "session_events"), schemas.RAW_EVENTS)
 
 
-def register_lake_tables(spark: SparkSession, folder: str) -> DataFrame:
+def register_lake_tables(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Register raw events and sessions in SQL; rows per date through SQL."""
     ws = new_workspace(spark, "register")
     raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
@@ -163,61 +168,61 @@ def register_lake_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+def parse_landing_lines(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landing lines parsed under the event schema; bad fields become NULL."""
     return parse_lines(_table(spark, folder, "landing_lines"), "line", keep=("line_id",))
 
 
-def landing_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+def landing_quality_counts(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed rows the loaders drop or misread."""
     return ev.quality_counts(_table(spark, folder, "session_events"))
 
 
-def enrich_events(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_events(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed events with audit times, event date and row key."""
-    return ev.enrich(_table(spark, folder, "session_events"), audit_time(run_start()))
+    return ev.enrich(_table(spark, folder, "session_events"), audit_time(_clock(now)))
 
 
-def events_on_date(spark: SparkSession, folder: str) -> DataFrame:
+def events_on_date(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The raw rows of 2016-09-20."""
     return ev.on_date(_table(spark, folder, "raw_session_events"), SELECTED_DAY)
 
 
-def distinct_event_dates(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_event_dates(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Distinct raw event dates as text, ascending."""
     return ev.event_dates(_table(spark, folder, "raw_session_events"))
 
 
-def session_columns(spark: SparkSession, folder: str) -> DataFrame:
+def session_columns(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Raw events reshaped into the sessions table's columns."""
-    return ev.session_columns(_table(spark, folder, "raw_session_events"), audit_time(run_start()))
+    return ev.session_columns(_table(spark, folder, "raw_session_events"), audit_time(_clock(now)))
 
 
-def session_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def session_rollup(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Raw events folded into one row per player and session."""
-    return sessionize(_table(spark, folder, "raw_session_events"), audit_time(run_start()))
+    return sessionize(_table(spark, folder, "raw_session_events"), audit_time(_clock(now)))
 
 
-def sessions_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+def sessions_from_landing(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed events with a time, folded into sessions."""
-    return maintain.landed_sessions(_table(spark, folder, "session_events"), run_start())
+    return maintain.landed_sessions(_table(spark, folder, "session_events"), _clock(now))
 
 
-def start_feed(spark: SparkSession, folder: str) -> DataFrame:
+def start_feed(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Raw start events in the started feed shape."""
-    return maintain.feed_rows(_table(spark, folder, "raw_session_events"), ev.START, run_start())
+    return maintain.feed_rows(_table(spark, folder, "raw_session_events"), ev.START, _clock(now))
 
 
-def end_feed(spark: SparkSession, folder: str) -> DataFrame:
+def end_feed(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Raw end events in the completed feed shape."""
-    return maintain.feed_rows(_table(spark, folder, "raw_session_events"), ev.END, run_start())
+    return maintain.feed_rows(_table(spark, folder, "raw_session_events"), ev.END, _clock(now))
 
 
-def merge_insert_only(spark: SparkSession, folder: str) -> DataFrame:
+def merge_insert_only(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Enriched landed events whose row key is new, appended to the raw table."""
     ws = new_workspace(spark, "merge-insert")
     raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
-    incoming = ev.enrich(_table(spark, folder, "session_events"), audit_time(run_start()))
+    incoming = ev.enrich(_table(spark, folder, "session_events"), audit_time(_clock(now)))
     target = read_table(spark, raw_path, schemas.RAW_EVENTS)
     append_table(insert_new(target, incoming), raw_path, RAW_LAYOUT)
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
@@ -230,86 +235,86 @@ def _sessions(spark, folder) -> DataFrame:
     return _table(spark, folder, "player_sessions")
 
 
-def scan_sessions_table(spark: SparkSession, folder: str) -> DataFrame:
+def scan_sessions_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The partitioned sessions table read by location, kept for reuse."""
     ws = new_workspace(spark, "scan-sessions")
     path = _lake_copy(spark, folder, "player_sessions", SESSIONS_LAYOUT, ws)
     return read_table(spark, path, schemas.SESSIONS).cache()
 
 
-def session_count(spark: SparkSession, folder: str) -> DataFrame:
+def session_count(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Number of sessions."""
     return insights.session_count(_sessions(spark, folder))
 
 
-def completed_per_country(spark: SparkSession, folder: str) -> DataFrame:
+def completed_per_country(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Completed sessions per country."""
     return insights.completed_by(_sessions(spark, folder), "country")
 
 
-def completed_per_player(spark: SparkSession, folder: str) -> DataFrame:
+def completed_per_player(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Completed sessions per player."""
     return insights.completed_by(_sessions(spark, folder), "player_id")
 
 
-def started_per_country_in_year(spark: SparkSession, folder: str) -> DataFrame:
+def started_per_country_in_year(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Sessions started in 2016 per country."""
     return insights.started_by_country(_sessions(spark, folder), REPORT_YEAR)
 
 
-def top_countries(spark: SparkSession, folder: str) -> DataFrame:
+def top_countries(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Ten countries with most completed sessions."""
     return insights.top_completed(_sessions(spark, folder), "country")
 
 
-def top_players(spark: SparkSession, folder: str) -> DataFrame:
+def top_players(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Ten players with most completed sessions."""
     return insights.top_completed(_sessions(spark, folder), "player_id")
 
 
-def top_country_in_year(spark: SparkSession, folder: str) -> DataFrame:
+def top_country_in_year(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The country that started most sessions in 2016."""
     return insights.top_started_country(_sessions(spark, folder), REPORT_YEAR)
 
 
-def insights_report(spark: SparkSession, folder: str) -> DataFrame:
+def insights_report(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The five analytical answers in one job."""
     return insights.insights_report(_sessions(spark, folder), REPORT_YEAR)
 
 
-def top_countries_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+def top_countries_from_landing(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Ten countries with most completed sessions, from landed events alone."""
-    landed = maintain.landed_sessions(_table(spark, folder, "session_events"), run_start())
+    landed = maintain.landed_sessions(_table(spark, folder, "session_events"), _clock(now))
     return insights.top_completed(landed, "country")
 
 
 # ------------------------------------------------------------------ merges
 
 
-def _merged_sessions(spark, folder, label, merge, **options) -> tuple:
+def _merged_sessions(spark, folder, label, merge, now=None, **options) -> tuple:
     ws = new_workspace(spark, label)
     path = _lake_copy(spark, folder, "player_sessions", SESSIONS_LAYOUT, ws)
-    report = merge(spark, path, _table(spark, folder, "session_events"), now=run_start(), **options)
+    report = merge(spark, path, _table(spark, folder, "session_events"), now=_clock(now), **options)
     return path, report
 
 
-def merge_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def merge_sessions(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Folded landed sessions merged into the sessions table."""
-    path, _ = _merged_sessions(spark, folder, "merge-sessions", maintain.merge_landed_sessions)
+    path, _ = _merged_sessions(spark, folder, "merge-sessions", maintain.merge_landed_sessions, now)
     return read_table(spark, path, schemas.SESSIONS)
 
 
-def merge_sessions_fill_late_start(spark: SparkSession, folder: str) -> DataFrame:
+def merge_sessions_fill_late_start(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The session merge that also fills late start times and countries."""
     path, _ = _merged_sessions(
-        spark, folder, "merge-fill", maintain.merge_landed_sessions, fill_late_start=True
+        spark, folder, "merge-fill", maintain.merge_landed_sessions, now, fill_late_start=True
     )
     return read_table(spark, path, schemas.SESSIONS)
 
 
-def merge_sessions_counts(spark: SparkSession, folder: str) -> DataFrame:
+def merge_sessions_counts(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Rows read, updated and inserted by one session merge."""
-    _, r = _merged_sessions(spark, folder, "merge-counts", maintain.merge_landed_sessions)
+    _, r = _merged_sessions(spark, folder, "merge-counts", maintain.merge_landed_sessions, now)
     schema = StructType(
         [
             StructField(c, LongType(), False)
@@ -320,39 +325,39 @@ def merge_sessions_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-def merge_update_only(spark: SparkSession, folder: str) -> DataFrame:
+def merge_update_only(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Known sessions overwritten by folded landed sessions; nothing inserted."""
-    path, _ = _merged_sessions(spark, folder, "merge-update", maintain.update_sessions_only)
+    path, _ = _merged_sessions(spark, folder, "merge-update", maintain.update_sessions_only, now)
     return read_table(spark, path, schemas.SESSIONS)
 
 
-def merge_start_events(spark: SparkSession, folder: str) -> DataFrame:
+def merge_start_events(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed starts merged into the sessions table."""
-    path, _ = _merged_sessions(spark, folder, "merge-starts", maintain.merge_start_events)
+    path, _ = _merged_sessions(spark, folder, "merge-starts", maintain.merge_start_events, now)
     return read_table(spark, path, schemas.SESSIONS)
 
 
-def merge_end_events(spark: SparkSession, folder: str) -> DataFrame:
+def merge_end_events(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed ends merged into the sessions table."""
-    path, _ = _merged_sessions(spark, folder, "merge-ends", maintain.merge_end_events)
+    path, _ = _merged_sessions(spark, folder, "merge-ends", maintain.merge_end_events, now)
     return read_table(spark, path, schemas.SESSIONS)
 
 
-def top_countries_after_merge(spark: SparkSession, folder: str) -> DataFrame:
+def top_countries_after_merge(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Ten countries with most completed sessions after the session merge."""
-    path, _ = _merged_sessions(spark, folder, "merge-top", maintain.merge_landed_sessions)
+    path, _ = _merged_sessions(spark, folder, "merge-top", maintain.merge_landed_sessions, now)
     return insights.top_completed(read_table(spark, path, schemas.SESSIONS), "country")
 
 
-def started_per_country_after_merge(spark: SparkSession, folder: str) -> DataFrame:
+def started_per_country_after_merge(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Sessions started in 2016 per country after merging with late starts filled."""
     path, _ = _merged_sessions(
-        spark, folder, "merge-started", maintain.merge_landed_sessions, fill_late_start=True
+        spark, folder, "merge-started", maintain.merge_landed_sessions, now, fill_late_start=True
     )
     return insights.started_by_country(read_table(spark, path, schemas.SESSIONS), REPORT_YEAR)
 
 
-def overwrite_sessions_table(spark: SparkSession, folder: str) -> DataFrame:
+def overwrite_sessions_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Replace the sessions table with its own completed rows, minus audit columns."""
     from playlake.sources.tables import Layout, overwrite_table
 
@@ -365,54 +370,54 @@ def overwrite_sessions_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*schemas.names(slim))
 
 
-def rebuild_sessions_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+def rebuild_sessions_from_raw(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The sessions table rebuilt as the fold of every raw event."""
     ws = new_workspace(spark, "rebuild")
     path = _lake_copy(spark, folder, "player_sessions", SESSIONS_LAYOUT, ws)
-    maintain.rebuild_sessions(spark, _table(spark, folder, "raw_session_events"), path, now=run_start())
+    maintain.rebuild_sessions(spark, _table(spark, folder, "raw_session_events"), path, now=_clock(now))
     return read_table(spark, path, schemas.SESSIONS)
 
 
 # ----------------------------------------------------------------- serving
 
 
-def _upserted(spark, folder, name, kind, layout, label) -> str:
+def _upserted(spark, folder, name, kind, layout, label, now=None) -> str:
     ws = new_workspace(spark, label)
     path = _lake_copy(spark, folder, name, layout, ws)
-    maintain.upsert_events(spark, path, _table(spark, folder, "session_events"), kind, layout, now=run_start())
+    maintain.upsert_events(spark, path, _table(spark, folder, "session_events"), kind, layout, now=_clock(now))
     return path
 
 
-def upsert_started_table(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_started_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed starts upserted into the started serving table."""
-    path = _upserted(spark, folder, "started_sessions", serving.STARTED, STARTED_LAYOUT, "upsert-started")
+    path = _upserted(spark, folder, "started_sessions", serving.STARTED, STARTED_LAYOUT, "upsert-started", now)
     return read_table(spark, path, schemas.SERVING)
 
 
-def upsert_completed_table(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_completed_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landed ends upserted into the completed serving table."""
-    path = _upserted(spark, folder, "completed_sessions", serving.COMPLETED, COMPLETED_LAYOUT, "upsert-completed")
+    path = _upserted(spark, folder, "completed_sessions", serving.COMPLETED, COMPLETED_LAYOUT, "upsert-completed", now)
     return read_table(spark, path, schemas.SERVING)
 
 
-def completed_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def completed_lookup(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The busiest player's 20 latest completed sessions."""
     completed = _table(spark, folder, "completed_sessions")
     return serving.last_completed(completed, serving.busiest_player(completed))
 
 
-def started_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def started_lookup(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Italian starts in the 24 hours before 2016-09-30."""
     started = _table(spark, folder, "started_sessions")
     return serving.recent_starts(started, LOOKUP_COUNTRY, LOOKUP_HOURS, STARTED_LOOKUP_ANCHOR)
 
 
-def last_completed_per_player(spark: SparkSession, folder: str) -> DataFrame:
+def last_completed_per_player(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Every player's 20 latest completed sessions."""
     return serving.last_completed_all(_table(spark, folder, "completed_sessions"))
 
 
-def lookup_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_envelopes(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Every lookup request answered as items and count."""
     return serving.envelopes(
         _table(spark, folder, "lookup_requests"),
@@ -421,23 +426,23 @@ def lookup_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lookup_json_documents(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_json_documents(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Every answered lookup request as its JSON body."""
-    answers = lookup_envelopes(spark, folder)
+    answers = lookup_envelopes(spark, folder, now)
     return answers.where(F.col("items").isNotNull()).select("request_id", envelope_json().alias("body"))
 
 
-def started_lookup_after_landing(spark: SparkSession, folder: str) -> DataFrame:
+def started_lookup_after_landing(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Starts table brought up to date, then the demo Italian 24-hour lookup."""
-    path = _upserted(spark, folder, "started_sessions", serving.STARTED, STARTED_LAYOUT, "lookup-started")
+    path = _upserted(spark, folder, "started_sessions", serving.STARTED, STARTED_LAYOUT, "lookup-started", now)
     started = read_table(spark, path, schemas.SERVING)
     return serving.recent_starts(started, LOOKUP_COUNTRY, LOOKUP_HOURS, DEMO_ANCHOR)
 
 
-def completed_lookup_after_landing(spark: SparkSession, folder: str) -> DataFrame:
+def completed_lookup_after_landing(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Completed table brought up to date, then the busiest player's lookup."""
     path = _upserted(
-        spark, folder, "completed_sessions", serving.COMPLETED, COMPLETED_LAYOUT, "lookup-completed"
+        spark, folder, "completed_sessions", serving.COMPLETED, COMPLETED_LAYOUT, "lookup-completed", now
     )
     completed = read_table(spark, path, schemas.SERVING)
     return serving.last_completed(completed, serving.busiest_player(completed))
@@ -453,7 +458,7 @@ def _streamed_lake(spark, folder, label) -> tuple:
     return ws, paths
 
 
-def stream_raw_events(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_events(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The raw table read as a stream that starts before any partition exists."""
     ws = new_workspace(spark, "stream-raw")
     raw_path, out_path = f"{ws}/raw_session_events", f"{ws}/streamed_rows"
@@ -474,7 +479,7 @@ def stream_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, out_path, schemas.RAW_EVENTS)
 
 
-def stream_session_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_session_rollup(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The streaming fold; each session's last emitted row."""
     ws, paths = _streamed_lake(spark, folder, "stream-rollup")
     emitted = f"{ws}/emitted"
@@ -483,7 +488,7 @@ def stream_session_rollup(spark: SparkSession, folder: str) -> DataFrame:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(emitted)
 
     query = (
-        streams.session_rollup_stream(spark, paths["raw"], run_start())
+        streams.session_rollup_stream(spark, paths["raw"], _clock(now))
         .writeStream.outputMode("update")
         .foreachBatch(keep)
         .option("checkpointLocation", f"{ws}/_checkpoints/rollup")
@@ -499,37 +504,37 @@ def stream_session_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return last.select(*schemas.names(schemas.SESSIONS))
 
 
-def stream_raw_to_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_to_sessions(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Raw stream folded and merged into an initially empty sessions table."""
     _, paths = _streamed_lake(spark, folder, "stream-sessions")
     reset_table(spark, paths["sessions"], SESSIONS_LAYOUT)
-    query = streams.maintain_sessions(spark, paths["raw"], paths["sessions"], now=run_start(), trigger="availableNow")
+    query = streams.maintain_sessions(spark, paths["raw"], paths["sessions"], now=_clock(now), trigger="availableNow")
     query.awaitTermination()
     return read_table(spark, paths["sessions"], schemas.SESSIONS)
 
 
-def _serving_stream(spark, folder, label, name, start) -> DataFrame:
+def _serving_stream(spark, folder, label, name, start, now=None) -> DataFrame:
     _, paths = _streamed_lake(spark, folder, label)
     layout = STARTED_LAYOUT if name == "started" else COMPLETED_LAYOUT
     reset_table(spark, paths[name], layout)
-    query = start(spark, paths["raw"], paths[name], now=run_start())
+    query = start(spark, paths["raw"], paths[name], now=_clock(now))
     streams.stop_after_first_batch(query)
     return read_table(spark, paths[name], schemas.SERVING)
 
 
-def stream_raw_to_started(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_to_started(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Raw start events streamed into an initially empty started table."""
-    return _serving_stream(spark, folder, "stream-started", "started", streams.maintain_started)
+    return _serving_stream(spark, folder, "stream-started", "started", streams.maintain_started, now)
 
 
-def stream_raw_to_completed(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_to_completed(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Raw end events streamed into an initially empty completed table."""
-    return _serving_stream(spark, folder, "stream-completed", "completed", streams.maintain_completed)
+    return _serving_stream(spark, folder, "stream-completed", "completed", streams.maintain_completed, now)
 
 
-def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+def run_end_to_end(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Reset, load landed events, fan out to all tables; the sessions table."""
     ws = new_workspace(spark, "end-to-end")
-    pipeline = run_pipeline(spark, _table(spark, folder, "session_events"), ws, now=run_start())
+    pipeline = run_pipeline(spark, _table(spark, folder, "session_events"), ws, now=_clock(now))
     pipeline.drain_and_stop()
     return read_table(spark, pipeline.paths["sessions"], schemas.SESSIONS)
