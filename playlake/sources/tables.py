@@ -63,26 +63,39 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schemas.names(schema))
 
 
-def laid_out(df: DataFrame, layout: Layout) -> DataFrame:
-    """Range-partition and sort ``df`` by the layout's partition and order."""
+def laid_out(df: DataFrame, layout: Layout, spread: bool = True) -> DataFrame:
+    """Partition and sort ``df`` by the layout's partition and order.
+
+    With ``spread`` rows are range-partitioned on (partition, order), which
+    splits a busy date over several tasks at the price of a sampling pass.
+    Without it (small writes such as one landing file) each date goes to one
+    task, so each date gets one file.
+    """
     keys = [F.col(layout.partition).asc_nulls_first()] + [_sort_col(c) for c in layout.order]
-    return df.select(*layout.columns).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows = df.select(*layout.columns)
+    if spread:
+        rows = rows.repartitionByRange(*keys)
+    else:
+        rows = rows.repartition(F.col(layout.partition))
+    return rows.sortWithinPartitions(*keys)
 
 
-def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "errorifexists") -> None:
+def write_table(
+    df: DataFrame, path: str, layout: Layout, mode: str = "errorifexists", spread: bool = True
+) -> None:
     """Write ``df`` as a table partitioned by the layout's partition column.
 
     The default mode refuses to write where a table already exists.
     """
-    (laid_out(df, layout).write.mode(mode).partitionBy(layout.partition).parquet(path))
+    (laid_out(df, layout, spread).write.mode(mode).partitionBy(layout.partition).parquet(path))
 
 
-def append_table(df: DataFrame, path: str, layout: Layout) -> None:
+def append_table(df: DataFrame, path: str, layout: Layout, spread: bool = True) -> None:
     """Append rows as new files; existing files are never rewritten.
 
     Append-only tables can be read as streams: new files are new rows.
     """
-    write_table(df, path, layout, mode="append")
+    write_table(df, path, layout, mode="append", spread=spread)
 
 
 def reset_table(spark: SparkSession, path: str, layout: Layout) -> None:

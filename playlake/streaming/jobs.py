@@ -195,13 +195,8 @@ def ingest_landing_stream(
     events = enrich(parse_lines(lines, "value", keep=()), audit).where(F.col("EVENT_DATE").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        cached = batch.persist()
-        try:
-            target = read_table(session, raw_path, schemas.RAW_EVENTS)
-            append_table(insert_new(target, cached), raw_path, RAW_LAYOUT)
-        finally:
-            cached.unpersist()
+        target = read_table(batch.sparkSession, raw_path, schemas.RAW_EVENTS)
+        append_table(insert_new(target, batch), raw_path, RAW_LAYOUT, spread=False)
 
     writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
