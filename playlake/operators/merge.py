@@ -121,6 +121,8 @@ def assert_single_match(target: DataFrame, incoming: DataFrame, spec: MergeSpec)
     repeated = incoming.groupBy(*on).count().where(F.col("count") > 1).drop("count")
     if not spec.null_safe:
         repeated = repeated.dropna(subset=on)
+    if not repeated.take(1):
+        return
     rep = _side(repeated, "r__")
 
     def of_repeated(prefix: str) -> Column:
@@ -202,22 +204,21 @@ def new_keys_first_date(
 
     A row goes in when its key is absent from the target and it lies on the
     earliest date its key has in the input; all rows on that date go in,
-    repeats included.  Target and incoming keys are folded in a single
-    aggregation (combined map-side, so a key repeated millions of times costs
-    one row per task), then matched back to the rows on ``(key, date)``, which
-    spreads even a very common key over its dates.
+    repeats included.
+
+    The first date per incoming key is an aggregation combined map-side, so a
+    key repeated millions of times costs one row per task.  Only target keys
+    that the input carries are looked up (a semi join that Spark broadcasts
+    when the input's keys are small, so the table is scanned but not
+    shuffled), and they are de-duplicated before the anti join.  Matching the
+    rows back on ``(key, date)`` spreads even a very common key over its
+    dates.
     """
     inc = incoming.where(F.col(date).isNotNull())
-    seen = inc.select(key, date, F.lit(0).alias("_known")).unionByName(
-        target.select(key, F.lit(None).cast("date").alias(date), F.lit(1).alias("_known"))
-    )
-    firsts = (
-        seen.groupBy(key)
-        .agg(F.min(date).alias(date), F.max("_known").alias("_known"))
-        .where(F.col("_known") == 0)
-        .drop("_known")
-    )
-    return inc.join(firsts, [key, date], "left_semi")
+    firsts = inc.groupBy(key).agg(F.min(date).alias(date))
+    known = target.select(key).join(firsts.select(key), key, "left_semi").distinct()
+    new = firsts.join(known, key, "left_anti")
+    return inc.join(new, [key, date], "left_semi")
 
 
 def insert_new(target: DataFrame, incoming: DataFrame, key: str = "UNIQUE_ID_ROW") -> DataFrame:
