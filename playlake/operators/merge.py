@@ -218,7 +218,7 @@ def new_keys_first_date(
     firsts = inc.groupBy(key).agg(F.min(date).alias(date))
     known = target.select(key).join(firsts.select(key), key, "left_semi").distinct()
     new = firsts.join(known, key, "left_anti")
-    return inc.join(new, [key, date], "left_semi")
+    return inc.join(new, [key, date], "left_semi").select(*inc.columns)
 
 
 def insert_new(target: DataFrame, incoming: DataFrame, key: str = "UNIQUE_ID_ROW") -> DataFrame:
@@ -231,7 +231,7 @@ def insert_new(target: DataFrame, incoming: DataFrame, key: str = "UNIQUE_ID_ROW
     """
     wanted = incoming.select(key).distinct()
     known = target.select(key).join(wanted, key, "left_semi").distinct()
-    return incoming.join(known, key, "left_anti")
+    return incoming.join(known, key, "left_anti").select(*incoming.columns)
 
 
 def session_merge_spec(fill_late_start: bool = False) -> MergeSpec:

@@ -92,3 +92,39 @@ def upsert_events(
 def feed_rows(raw: DataFrame, kind: str, now=None) -> DataFrame:
     """Raw events of one kind in feed shape with a fresh insert time."""
     return feed(raw, kind, audit_time(now))
+
+
+UPSERT_MODES = ("append", "update", "overwrite")
+
+
+def upsert_into_table(
+    spark: SparkSession,
+    incoming: DataFrame,
+    path: str,
+    layout: Layout,
+    unique_id: str,
+    insert_ts_column: str = "DL_INSERT_TS",
+    mode: str = "append",
+):
+    """One entry point for the three ways a lake table takes new rows.
+
+    ``append``: insert rows whose ``unique_id`` the table lacks; existing rows
+    never change.  ``update``: rows with a matching ``unique_id`` take every
+    incoming column except ``insert_ts_column`` (whole-name match); unmatched
+    input is ignored.  ``overwrite``: replace data and schema.  Any other mode
+    is refused.
+    """
+    from playlake.operators.merge import insert_new
+    from playlake.sources.tables import append_table, read_table
+
+    if mode == "append":
+        target = read_table(spark, path, layout.schema)
+        append_table(insert_new(target, incoming, unique_id), path, layout)
+        return None
+    if mode == "update":
+        spec = update_only_spec(layout.columns, key=unique_id, preserve=(insert_ts_column,))
+        return merge_into_table(spark, path, incoming, spec, layout)
+    if mode == "overwrite":
+        overwrite_table(spark, incoming, path, layout)
+        return None
+    raise ValueError(f"mode must be one of {UPSERT_MODES}, got {mode!r}")
