@@ -520,3 +520,29 @@ SELECT max(country) AS country, player_id, session_id,
 FROM loaded GROUP BY player_id, session_id
 """
 )
+
+LANDING_LAG_SQL = """
+SELECT landing_file, min(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(ts IS NULL) AS BIGINT) AS null_ts,
+       CAST(count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(ts) > 86400000000) AS BIGINT) AS late_rows,
+       CAST(floor(max(epoch_us(landed_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM session_events GROUP BY landing_file
+"""
+
+DAILY_ACTIVE_PLAYERS_SQL = """
+SELECT EVENT_DATE, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT player_id) AS BIGINT) AS players,
+       CAST(count(DISTINCT CASE WHEN event = 'end' THEN player_id END) AS BIGINT) AS completing_players
+FROM raw_session_events WHERE EVENT_DATE IS NOT NULL GROUP BY EVENT_DATE
+"""
+
+# Counts and means only: the job's quantiles are approximate.
+SESSION_LENGTH_COUNTS_SQL = """
+SELECT country,
+       CAST(count_if(end_ts >= start_ts) AS BIGINT) AS sessions,
+       CAST(count_if(end_ts < start_ts) AS BIGINT) AS skewed,
+       avg(CASE WHEN end_ts >= start_ts THEN (epoch_us(end_ts) - epoch_us(start_ts)) / 1e6 END) AS mean_seconds
+FROM player_sessions
+WHERE session_status = 1 AND start_ts IS NOT NULL AND end_ts IS NOT NULL
+GROUP BY country
+"""

@@ -538,3 +538,27 @@ def run_end_to_end(spark: SparkSession, folder: str, now=None) -> DataFrame:
     pipeline = run_pipeline(spark, _table(spark, folder, "session_events"), ws, now=_clock(now))
     pipeline.drain_and_stop()
     return read_table(spark, pipeline.paths["sessions"], schemas.SESSIONS)
+
+
+# ------------------------------------------------------------- monitoring
+
+
+def landing_lag_report(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Per landing file: rows, rows without a time, late rows, largest lag."""
+    from playlake.operators.monitoring import landing_lag
+
+    return landing_lag(_table(spark, folder, "session_events"))
+
+
+def daily_active_players(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Per raw event date: events, players, players who completed a session."""
+    from playlake.operators.monitoring import daily_active_players as active
+
+    return active(_table(spark, folder, "raw_session_events"))
+
+
+def session_length_by_country(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Per country: completed session count and mean / median / p90 length."""
+    from playlake.operators.monitoring import session_length_by_country as lengths
+
+    return lengths(_sessions(spark, folder))
