@@ -145,6 +145,7 @@ def merge_into_table(
     incoming: DataFrame,
     spec: MergeSpec,
     layout: Layout,
+    target_from=None,
 ) -> MergeReport:
     """Merge ``incoming`` into the partitioned table at ``path``.
 
@@ -154,10 +155,17 @@ def merge_into_table(
     any that became empty.  Finding matched rows joins the table's key columns
     with the (normally small) input, which Spark broadcasts when its size
     allows, so the table itself is not shuffled.
+
+    ``target_from``: a partition value below which no target row can match
+    (the caller knows it); older partitions are then not read at all.
     """
     columns = layout.columns
     part = layout.partition
-    target = read_table(spark, path, layout.schema)
+    whole = read_table(spark, path, layout.schema)
+    if target_from is None:
+        target = whole
+    else:
+        target = whole.where((F.col(part) >= F.lit(target_from)) | F.col(part).isNull())
     incoming = incoming.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assert_single_match(target, incoming, spec)
@@ -174,7 +182,7 @@ def merge_into_table(
             matched_t.unpersist()
         i_dates = ik.groupBy(i(part)).count().collect()
         report = MergeReport(
-            target_rows=target.count(),
+            target_rows=whole.count(),
             incoming_rows=sum(r["count"] for r in i_dates),
             rows_updated=sum(r["count"] for r in t_dates),
             rows_inserted=sum(r["count"] for r in unmatched) if spec.insert else 0,

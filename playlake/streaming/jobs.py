@@ -21,7 +21,7 @@ from playlake.functions import audit_time
 from playlake.operators.events import enrich
 from playlake.operators.merge import insert_new, merge_into_table, session_upsert_spec
 from playlake.operators.serving import COMPLETED, STARTED, ServingKind, null_key_rows, serving_rows, upsert_serving
-from playlake.operators.sessions import sessionize
+from playlake.operators.sessions import FIRST_EVENT_DATE, sessionize
 from playlake.sources.tables import (
     COMPLETED_LAYOUT,
     RAW_LAYOUT,
@@ -78,14 +78,16 @@ def _trigger(writer, trigger):
     return writer.trigger(processingTime=trigger)
 
 
-def session_rollup_stream(spark: SparkSession, raw_path: str, now=None) -> DataFrame:
+def session_rollup_stream(
+    spark: SparkSession, raw_path: str, now=None, with_first_date: bool = False
+) -> DataFrame:
     """Stateful fold of the raw stream per ``(player_id, session_id)``.
 
     In update mode each micro-batch emits the cumulative row of every session
     it touched.  There is no watermark: late events are never dropped, and
     state keeps one entry per session.
     """
-    return sessionize(stream_events(spark, raw_path), audit_time(now))
+    return sessionize(stream_events(spark, raw_path), audit_time(now), with_first_date)
 
 
 def maintain_sessions(
@@ -103,17 +105,26 @@ def maintain_sessions(
     so the table ends the same whatever the micro-batch split and order: a
     start that arrives after its end still fills the start time and country,
     and a session moving to a later date leaves its old partition.
+
+    A stored session row is dated on the latest date of some of its events,
+    so never before its first event's date: each micro-batch reads only the
+    partitions from the earliest first-event date among its sessions, which
+    for a live stream is a few recent days rather than the whole table.
     """
     checkpoint = checkpoint or checkpoint_in(sessions_path, "sessions")
     spec = session_upsert_spec(schemas.names(schemas.SESSIONS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         copy, path = _materialized(batch, sessions_path, batch_id)
-        merge_into_table(batch.sparkSession, sessions_path, copy, spec, SESSIONS_LAYOUT)
+        earliest = copy.agg(F.min(FIRST_EVENT_DATE)).first()[0]
+        merge_into_table(
+            batch.sparkSession, sessions_path, copy.drop(FIRST_EVENT_DATE), spec, SESSIONS_LAYOUT,
+            target_from=earliest,
+        )
         remove_own_folder(batch.sparkSession, path)
 
     writer = (
-        session_rollup_stream(spark, raw_path, now)
+        session_rollup_stream(spark, raw_path, now, with_first_date=True)
         .writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
