@@ -13,6 +13,7 @@ overwrites and whether unmatched incoming rows are inserted.
 from __future__ import annotations
 
 import functools
+import logging
 import operator
 from dataclasses import dataclass, field
 from typing import Callable, Optional
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 from playlake.sources.tables import Layout, read_table, replace_partitions
 
 
+log = logging.getLogger("playlake.merge")
+
+
 class MergeConflictError(ValueError):
     """Several incoming rows would update the same target row."""
 
@@ -197,6 +201,11 @@ def merge_into_table(
             report.partitions_removed = replace_partitions(spark, path, new, layout, touched)
             report.partitions_rewritten = sorted(values)
         report.rows_after = read_table(spark, path, layout.schema).count()
+        log.info(
+            "merge into %s: read %d, incoming %d, updated %d, inserted %d, after %d, removed %s",
+            path, report.target_rows, report.incoming_rows, report.rows_updated,
+            report.rows_inserted, report.rows_after, report.partitions_removed,
+        )
         return report
     finally:
         incoming.unpersist()

@@ -10,6 +10,7 @@ nothing, so an interrupted load is finished by simply running it again.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from typing import Optional
 
@@ -23,6 +24,8 @@ from playlake.operators.merge import new_keys_first_date
 from playlake.sources.landing import parse_lines
 from playlake.sources.tables import RAW_LAYOUT, append_table, read_table, write_table
 
+log = logging.getLogger("playlake.ingest")
+
 
 @dataclass
 class LoadReport:
@@ -72,12 +75,14 @@ def load_events(
     before = target.count()
     append_table(new_keys_first_date(target, candidates), raw_path, RAW_LAYOUT)
     inserted = read_table(spark, raw_path, schemas.RAW_EVENTS).count() - before
-    return LoadReport(
+    report = LoadReport(
         rows_read=counts["rows"],
         rows_null_date=counts["null_ts"],
         rows_inserted=inserted,
         rows_skipped=counts["rows"] - counts["null_ts"] - inserted,
     )
+    log.info("load into %s: %s (rows without a date are never loaded)", raw_path, report)
+    return report
 
 
 def load_lines(spark: SparkSession, raw_path: str, lines: DataFrame, now=None) -> tuple:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from playlake.operators.events import session_columns
 from playlake.sources.tables import SESSIONS_LAYOUT, Layout, overwrite_table
 from playlake import schemas
 
+log = logging.getLogger("playlake.maintain")
+
 
 def landed_sessions(landed: DataFrame, now=None) -> DataFrame:
     """Landed events with a time, folded into one row per session."""
@@ -86,7 +89,9 @@ def upsert_events(
     audit = audit_time(now)
     dropped = events.agg(null_key_rows(kind)).first()[0]
     rows = serving_rows(events, kind, audit)
-    return UpsertReport(dropped, upsert_serving(spark, path, rows, kind, layout))
+    report = UpsertReport(dropped, upsert_serving(spark, path, rows, kind, layout))
+    log.info("upsert into %s: %d %s events dropped for a NULL key part", path, dropped, kind.event)
+    return report
 
 
 def feed_rows(raw: DataFrame, kind: str, now=None) -> DataFrame:

@@ -519,6 +519,7 @@ def _serving_stream(spark, folder, label, name, start, now=None) -> DataFrame:
     reset_table(spark, paths[name], layout)
     query = start(spark, paths["raw"], paths[name], now=_clock(now))
     streams.stop_after_first_batch(query)
+    streams.log.info("%s stream dropped %d events with a NULL key part", name, streams.dropped_null_keys(query))
     return read_table(spark, paths[name], schemas.SERVING)
 
 

@@ -9,6 +9,7 @@ after a failure ends in the same tables.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from typing import Optional
 
@@ -35,6 +36,17 @@ from playlake.sources.tables import (
 
 SERVING_REFRESH = "30 seconds"
 
+log = logging.getLogger("playlake.streaming")
+
+
+def dropped_null_keys(query: StreamingQuery) -> int:
+    """Events a serving stream dropped for a NULL key part, over its progress so far."""
+    total = 0
+    for progress in query.recentProgress:
+        for metrics in (progress.observedMetrics or {}).values():
+            total += int(metrics["null_key_rows"] or 0)
+    return total
+
 
 def stream_events(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw table as a stream: existing rows first, then every append.
@@ -230,6 +242,7 @@ def stop_after_first_batch(query: StreamingQuery, timeout: float = 600.0) -> Non
             raise query.exception()
     finally:
         query.stop()
+    log.info("stream %s stopped after %d micro-batches", query.name or query.id, len(query.recentProgress))
 
 
 @dataclass

@@ -242,3 +242,38 @@ def test_audit_time_is_helsinki_wall_clock_in_seconds(spark):
     now = dt.datetime(2024, 1, 31, 0, 0, 0, 700000, tzinfo=dt.timezone.utc)
     value = spark.range(1).select(audit_time(now).alias("a")).collect()[0]["a"]
     assert value == dt.datetime(2024, 1, 31, 2, 0, 0)
+
+
+def test_upsert_dispatch_modes(spark, tmp_path):
+    path = str(tmp_path / "sessions")
+    _sessions_table(spark, path, [_session("a", dt.date(2016, 11, 5))])
+    new = spark.createDataFrame(
+        [_session("a", dt.date(2016, 11, 5), country="SE"), _session("b", dt.date(2016, 11, 5))],
+        schemas.SESSIONS,
+    )
+    maintain.upsert_into_table(spark, new, path, SESSIONS_LAYOUT, "session_id", mode="append")
+    rows = {r["session_id"]: r["country"] for r in read_table(spark, path, schemas.SESSIONS).collect()}
+    assert rows == {"a": "FI", "b": "FI"}
+    maintain.upsert_into_table(spark, new, path, SESSIONS_LAYOUT, "session_id", mode="update")
+    rows = {r["session_id"]: r["country"] for r in read_table(spark, path, schemas.SESSIONS).collect()}
+    assert rows == {"a": "SE", "b": "FI"}
+    maintain.upsert_into_table(spark, new.limit(1), path, SESSIONS_LAYOUT, "session_id", mode="overwrite")
+    assert read_table(spark, path, schemas.SESSIONS).count() == 1
+    with pytest.raises(ValueError):
+        maintain.upsert_into_table(spark, new, path, SESSIONS_LAYOUT, "session_id", mode="merge")
+
+
+def test_serving_stream_counts_null_key_drops(spark, tmp_path):
+    raw, started = str(tmp_path / "raw"), str(tmp_path / "started")
+    reset_table(spark, raw, RAW_LAYOUT)
+    reset_table(spark, started, STARTED_LAYOUT)
+    events = spark.createDataFrame(
+        [("IT", "start", "p1", "s1", ts("2016-11-05 10:00:00")),
+         (None, "start", "p1", "s2", ts("2016-11-05 10:00:00"))],
+        schemas.LANDING_EVENT,
+    )
+    ingest.load_events(spark, raw, events, now=FIXED_NOW)
+    query = streams.maintain_started(spark, raw, started, now=FIXED_NOW)
+    streams.stop_after_first_batch(query)
+    assert streams.dropped_null_keys(query) == 1
+    assert read_table(spark, started, schemas.SERVING).count() == 1
