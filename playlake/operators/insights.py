@@ -78,10 +78,14 @@ def insights_report(sessions: DataFrame, year: int = 2016, n: int = TOP_N) -> Da
     """The five analytical answers as ``(question, rank, label, value)`` rows.
 
     One scan of the table feeds a single grouping-sets aggregation: per
-    country (completed and started-in-year totals), per player (completed
-    totals) and overall (session count).  The answers are then read off that
-    small result.
+    country (completed and started-in-year totals) and per player (completed
+    totals).  That aggregate is checkpointed to the session's checkpoint
+    folder (shared storage), so the answers read the small checkpoint rather
+    than re-scanning the table once per answer, and its lineage is cut.
     """
+    from playlake.sources.workspace import shared_root
+
+    shared_root(sessions.sparkSession)
     lo, hi = year_bounds(year)
     in_year = (F.col("start_ts") >= lo) & (F.col("start_ts") < hi)
     rows = sessions.select(
@@ -91,18 +95,17 @@ def insights_report(sessions: DataFrame, year: int = 2016, n: int = TOP_N) -> Da
         F.when(in_year, F.lit(1)).otherwise(F.lit(0)).alias("started"),
     )
     sets = (
-        rows.groupingSets([["country"], ["player_id"], []], "country", "player_id")
+        rows.groupingSets([["country"], ["player_id"]], "country", "player_id")
         .agg(
             F.grouping_id().alias("gid"),
             F.sum("status").cast("long").alias("completed"),
             F.sum("started").cast("long").alias("started"),
-            F.count(F.lit(1)).cast("long").alias("sessions"),
         )
+        .checkpoint(eager=True)
     )
     # grouping_id bits: country is the high bit, player_id the low bit.
     per_country = sets.where(F.col("gid") == 1)
     per_player = sets.where(F.col("gid") == 2)
-    overall = sets.where(F.col("gid") == 3)
 
     def question(name: str, df: DataFrame, label: Column, value: str) -> DataFrame:
         return df.select(
@@ -112,7 +115,7 @@ def insights_report(sessions: DataFrame, year: int = 2016, n: int = TOP_N) -> Da
             F.col(value).cast("long").alias("value"),
         )
 
-    count_row = overall.select(F.lit(1).alias("rank"), F.col("sessions"))
+    count_row = session_count(sessions).select(F.lit(1).alias("rank"), F.col("sessions"))
     countries = _ranked(per_country.select("country", "completed"), "completed", "country", n)
     players = _ranked(per_player.select("player_id", "completed"), "completed", "player_id", n)
     leader = _ranked(
