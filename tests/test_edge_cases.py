@@ -11,10 +11,8 @@ from playlake.functions import audit_time
 from playlake.operators import insights, serving
 from playlake.operators.merge import (
     MergeConflictError,
-    end_events_spec,
     merge_into_table,
     session_merge_spec,
-    start_events_spec,
     update_only_spec,
 )
 from playlake.operators.sessions import sessionize
