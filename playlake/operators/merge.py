@@ -98,9 +98,21 @@ def merged_rows(target: DataFrame, incoming: DataFrame, spec: MergeSpec, columns
 
     ``_action`` is ``update``, ``insert`` or ``keep``.  An incoming row that
     matches two target rows updates both; unmatched incoming rows appear once.
+
+    Under plain equality a row with a NULL key part can never match, so such
+    rows bypass the join (kept, or inserted) instead of all landing in the
+    one task that NULL keys hash to.
     """
-    tt = _side(target.select(*columns).withColumn("_in_t", F.lit(True)), _T)
-    ii = _side(incoming.select(*columns).withColumn("_in_i", F.lit(True)), _I)
+    target = target.select(*columns)
+    incoming = incoming.select(*columns)
+    bypass_t = bypass_i = None
+    if not spec.null_safe:
+        keyed = functools.reduce(operator.and_, [F.col(k).isNotNull() for k in spec.on])
+        bypass_t = target.where(~keyed).withColumn("_action", F.lit("keep"))
+        bypass_i = incoming.where(~keyed).withColumn("_action", F.lit("insert"))
+        target, incoming = target.where(keyed), incoming.where(keyed)
+    tt = _side(target.withColumn("_in_t", F.lit(True)), _T)
+    ii = _side(incoming.withColumn("_in_i", F.lit(True)), _I)
     joined = tt.join(ii, match_condition(spec), "full_outer" if spec.insert else "left_outer")
     matched = t("_in_t").isNotNull() & i("_in_i").isNotNull()
     inserted = t("_in_t").isNull()
@@ -112,7 +124,12 @@ def merged_rows(target: DataFrame, incoming: DataFrame, spec: MergeSpec, columns
             expr = expr.when(inserted, i(c))
         out.append(expr.otherwise(t(c)).alias(c))
     action = F.when(matched, "update").when(inserted, "insert").otherwise("keep")
-    return joined.select(*out, action.alias("_action"))
+    rows = joined.select(*out, action.alias("_action"))
+    if bypass_t is not None:
+        rows = rows.unionByName(bypass_t)
+        if spec.insert:
+            rows = rows.unionByName(bypass_i)
+    return rows
 
 
 def assert_single_match(target: DataFrame, incoming: DataFrame, spec: MergeSpec) -> None:

@@ -42,7 +42,7 @@ class Layout:
 
 
 RAW_LAYOUT = Layout(schemas.RAW_EVENTS, schemas.RAW_PARTITION, ("ts",))
-SESSIONS_LAYOUT = Layout(schemas.SESSIONS, schemas.SESSIONS_PARTITION, ("session_id",))
+SESSIONS_LAYOUT = Layout(schemas.SESSIONS, schemas.SESSIONS_PARTITION, ("session_id", "player_id", "end_ts"))
 STARTED_LAYOUT = Layout(schemas.SERVING, schemas.SERVING_PARTITION, ("country", "ts"))
 COMPLETED_LAYOUT = Layout(schemas.SERVING, schemas.SERVING_PARTITION, ("player_id", "-ts"))
 
