@@ -136,6 +136,20 @@ def _clear_partition(spark: SparkSession, path: str, layout: Layout, value) -> N
         spark.catalog.dropTempView(view)
 
 
+def _partition_values(table: DataFrame, partition: str) -> set:
+    """Date partition values present in a table, read from its file listing."""
+    import datetime as dt
+    from urllib.parse import unquote
+
+    values = set()
+    for name in table.inputFiles():
+        for part in name.split("/"):
+            if part.startswith(f"{partition}="):
+                text = unquote(part.split("=", 1)[1])
+                values.add(None if text == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(text))
+    return values
+
+
 def replace_partitions(
     spark: SparkSession,
     path: str,
@@ -154,7 +168,7 @@ def replace_partitions(
     staging = new_scratch(path)
     write_table(new_rows, staging, layout, mode="overwrite")
     staged = read_table(spark, staging, layout.schema)
-    present = {r[0] for r in staged.select(layout.partition).distinct().collect()}
+    present = _partition_values(staged, layout.partition)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

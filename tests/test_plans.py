@@ -69,3 +69,17 @@ def test_no_python_udfs_in_the_jobs(spark):
     for name in ("insights_report", "lookup_envelopes", "parse_landing_lines", "sessions_from_landing"):
         plan = _plan(getattr(jobs, name)(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_raw_files_are_time_ordered_within_each_date(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    path = str(tmp_path / "raw")
+    write_table(folder_table(spark, _folder(), "raw_session_events"), path, RAW_LAYOUT)
+    files = glob.glob(os.path.join(path, "EVENT_DATE=*", "*.parquet"))
+    assert files
+    for name in files:
+        times = pq.read_table(name, columns=["ts"]).column("ts").to_pylist()
+        assert times == sorted(times), name
