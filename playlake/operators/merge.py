@@ -93,42 +93,75 @@ def match_condition(spec: MergeSpec) -> Column:
     return functools.reduce(operator.and_, parts)
 
 
-def merged_rows(target: DataFrame, incoming: DataFrame, spec: MergeSpec, columns: list) -> DataFrame:
+def _keys_equal(left: str, right: str, on, null_safe: bool) -> Column:
+    def eq(k):
+        a, b = F.col(f"`{left}{k}`"), F.col(f"`{right}{k}`")
+        return a.eqNullSafe(b) if null_safe else a == b
+
+    return functools.reduce(operator.and_, [eq(k) for k in on])
+
+
+def unmatched_incoming(target: DataFrame, incoming: DataFrame, spec: MergeSpec) -> DataFrame:
+    """Incoming rows that match no target row.
+
+    Target keys are first reduced to one row per key (with the earliest
+    partition value when the match needs ``i >= t`` on it), combined
+    map-side, so a key repeated in the table costs one row and the anti join
+    carries no hot key.
+    """
+    on = list(spec.on)
+    if spec.newer_or_same:
+        g = spec.newer_or_same
+        per_key = target.groupBy(*on).agg(F.min(g).alias(g))
+    else:
+        per_key = target.select(*on).distinct()
+    cond = _keys_equal(_I, _T, on, spec.null_safe)
+    if spec.newer_or_same:
+        cond = cond & (i(spec.newer_or_same) >= t(spec.newer_or_same))
+    columns = incoming.columns
+    return (
+        _side(incoming, _I)
+        .join(_side(per_key, _T), cond, "left_anti")
+        .select(*[i(c).alias(c) for c in columns])
+    )
+
+
+def merged_rows(
+    target: DataFrame, incoming: DataFrame, spec: MergeSpec, columns: list, inserts: DataFrame = None
+) -> DataFrame:
     """Target rows after the merge, plus inserted rows, with an ``_action`` column.
 
-    ``_action`` is ``update``, ``insert`` or ``keep``.  An incoming row that
-    matches two target rows updates both; unmatched incoming rows appear once.
+    ``_action`` is ``update``, ``insert`` or ``keep``.  Target rows meet the
+    incoming rows in a left outer join (so Spark's adaptive execution can
+    split a skewed target partition); an incoming row that matches two
+    target rows updates both.  ``inserts`` are the incoming rows that match
+    nothing (computed with :func:`unmatched_incoming` when not given).
 
-    Under plain equality a row with a NULL key part can never match, so such
-    rows bypass the join (kept, or inserted) instead of all landing in the
-    one task that NULL keys hash to.
+    Under plain equality a target row with a NULL key part can never match,
+    so such rows bypass the join instead of all landing in the one task that
+    NULL keys hash to.
     """
     target = target.select(*columns)
     incoming = incoming.select(*columns)
-    bypass_t = bypass_i = None
+    if spec.insert and inserts is None:
+        inserts = unmatched_incoming(target, incoming, spec)
+    bypass = None
     if not spec.null_safe:
         keyed = functools.reduce(operator.and_, [F.col(k).isNotNull() for k in spec.on])
-        bypass_t = target.where(~keyed).withColumn("_action", F.lit("keep"))
-        bypass_i = incoming.where(~keyed).withColumn("_action", F.lit("insert"))
+        bypass = target.where(~keyed).withColumn("_action", F.lit("keep"))
         target, incoming = target.where(keyed), incoming.where(keyed)
     tt = _side(target.withColumn("_in_t", F.lit(True)), _T)
     ii = _side(incoming.withColumn("_in_i", F.lit(True)), _I)
-    joined = tt.join(ii, match_condition(spec), "full_outer" if spec.insert else "left_outer")
-    matched = t("_in_t").isNotNull() & i("_in_i").isNotNull()
-    inserted = t("_in_t").isNull()
+    joined = tt.join(ii, match_condition(spec), "left_outer")
+    matched = i("_in_i").isNotNull()
     updates = spec.update() if spec.update else {}
-    out = []
-    for c in columns:
-        expr = F.when(matched, updates.get(c, t(c)))
-        if spec.insert:
-            expr = expr.when(inserted, i(c))
-        out.append(expr.otherwise(t(c)).alias(c))
-    action = F.when(matched, "update").when(inserted, "insert").otherwise("keep")
+    out = [F.when(matched, updates.get(c, t(c))).otherwise(t(c)).alias(c) for c in columns]
+    action = F.when(matched, "update").otherwise("keep")
     rows = joined.select(*out, action.alias("_action"))
-    if bypass_t is not None:
-        rows = rows.unionByName(bypass_t)
-        if spec.insert:
-            rows = rows.unionByName(bypass_i)
+    if bypass is not None:
+        rows = rows.unionByName(bypass)
+    if spec.insert:
+        rows = rows.unionByName(inserts.select(*columns).withColumn("_action", F.lit("insert")))
     return rows
 
 
@@ -191,32 +224,49 @@ def merge_into_table(
     try:
         assert_single_match(target, incoming, spec)
         keys = list(dict.fromkeys(list(spec.on) + [part]))
-        tk = _side(target, _T, keys)
-        ik = _side(incoming, _I, keys)
-        matched_t = tk.join(ik, match_condition(spec), "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        # Target rows whose key the input carries; the input's distinct keys
+        # are small, so Spark broadcasts them and only scans the table.
+        related = (
+            _side(target.select(*keys), _T)
+            .join(_side(incoming.select(*spec.on).distinct(), _I),
+                  _keys_equal(_T, _I, spec.on, spec.null_safe), "left_semi")
+            .select(*[t(k).alias(k) for k in keys])
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        inserts = None
         try:
-            t_dates = matched_t.groupBy(t(part)).count().collect()
-            unmatched = (
-                ik.join(matched_t, match_condition(spec), "left_anti").groupBy(i(part)).count().collect()
+            ik = _side(incoming.select(*keys), _I)
+            t_dates = (
+                _side(related, _T).join(ik, match_condition(spec), "left_semi")
+                .groupBy(t(part)).count().collect()
             )
+            i_dates = ik.groupBy(i(part)).count().collect()
+            if spec.insert:
+                inserts = unmatched_incoming(related, incoming, spec).persist(StorageLevel.MEMORY_AND_DISK)
+                inserted = inserts.count()
+            else:
+                inserted = 0
         finally:
-            matched_t.unpersist()
-        i_dates = ik.groupBy(i(part)).count().collect()
+            related.unpersist()
         report = MergeReport(
             target_rows=whole.count(),
             incoming_rows=sum(r["count"] for r in i_dates),
             rows_updated=sum(r["count"] for r in t_dates),
-            rows_inserted=sum(r["count"] for r in unmatched) if spec.insert else 0,
+            rows_inserted=inserted,
         )
         touched = {r[0] for r in t_dates} | {r[0] for r in i_dates}
-        if touched:
-            values = [v for v in touched if v is not None]
-            in_touched = F.col(part).isin(values)
-            if None in touched:
-                in_touched = in_touched | F.col(part).isNull()
-            new = merged_rows(target.where(in_touched), incoming, spec, columns).drop("_action")
-            report.partitions_removed = replace_partitions(spark, path, new, layout, touched)
-            report.partitions_rewritten = sorted(values)
+        try:
+            if touched:
+                values = [v for v in touched if v is not None]
+                in_touched = F.col(part).isin(values)
+                if None in touched:
+                    in_touched = in_touched | F.col(part).isNull()
+                new = merged_rows(target.where(in_touched), incoming, spec, columns, inserts).drop("_action")
+                report.partitions_removed = replace_partitions(spark, path, new, layout, touched)
+                report.partitions_rewritten = sorted(values)
+        finally:
+            if inserts is not None:
+                inserts.unpersist()
         report.rows_after = read_table(spark, path, layout.schema).count()
         log.info(
             "merge into %s: read %d, incoming %d, updated %d, inserted %d, after %d, removed %s",
