@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from typing import Callable, Optional
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.sources.tables import Layout, read_table, replace_partitions
@@ -168,28 +168,28 @@ def merged_rows(
 def assert_single_match(target: DataFrame, incoming: DataFrame, spec: MergeSpec) -> None:
     """Fail if any target row would be matched by two or more incoming rows.
 
-    Only keys that occur more than once in the input can cause this, so the
-    check joins just those (usually very few) keys and never the whole table.
+    A target row is matched twice exactly when some key's second-newest
+    incoming row still satisfies the match (without a date condition: when
+    the key occurs twice in the input at all).  Those second rows come from
+    a per-key ``row_number`` filtered to 2, which Spark limits inside every
+    task, so a key repeated many times sends at most two rows per task.  The
+    few second rows are then semi-joined with the table.
     """
     on = list(spec.on)
-    repeated = incoming.groupBy(*on).count().where(F.col("count") > 1).drop("count")
+    g = spec.newer_or_same
+    keep = on + ([g] if g else [])
+    order = F.col(g).desc_nulls_last() if g else F.lit(1)
+    rows = incoming.select(*keep)
     if not spec.null_safe:
-        repeated = repeated.dropna(subset=on)
-    if not repeated.take(1):
+        rows = rows.dropna(subset=on)
+    w = Window.partitionBy(*on).orderBy(order)
+    second = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 2).drop("_n")
+    if g:
+        second = second.where(F.col(g).isNotNull())
+    if not second.take(1):
         return
-    rep = _side(repeated, "r__")
-
-    def of_repeated(prefix: str) -> Column:
-        return functools.reduce(
-            operator.and_, [F.col(f"`{prefix}{k}`").eqNullSafe(F.col(f"`r__{k}`")) for k in on]
-        )
-
-    inc = _side(incoming, _I).join(rep, of_repeated(_I), "left_semi")
-    tgt = _side(target, _T).join(rep, of_repeated(_T), "left_semi")
-    tgt = tgt.withColumn(f"{_T}_row", F.monotonically_increasing_id())
-    pairs = tgt.join(inc, match_condition(spec))
-    clash = pairs.groupBy(t("_row")).count().where(F.col("count") > 1).limit(1).collect()
-    if clash:
+    clash = _side(target.select(*keep), _T).join(_side(second, _I), match_condition(spec), "left_semi")
+    if clash.take(1):
         raise MergeConflictError("several incoming rows match one target row; nothing was written")
 
 
@@ -241,6 +241,11 @@ def merge_into_table(
                 .groupBy(t(part)).count().collect()
             )
             i_dates = ik.groupBy(i(part)).count().collect()
+            # Without inserts, only input rows that match something are written.
+            moved = i_dates if spec.insert else (
+                ik.join(_side(related, _T), match_condition(spec), "left_semi")
+                .groupBy(i(part)).count().collect()
+            )
             if spec.insert:
                 inserts = unmatched_incoming(related, incoming, spec).persist(StorageLevel.MEMORY_AND_DISK)
                 inserted = inserts.count()
@@ -254,7 +259,7 @@ def merge_into_table(
             rows_updated=sum(r["count"] for r in t_dates),
             rows_inserted=inserted,
         )
-        touched = {r[0] for r in t_dates} | {r[0] for r in i_dates}
+        touched = {r[0] for r in t_dates} | {r[0] for r in moved}
         try:
             if touched:
                 values = [v for v in touched if v is not None]
