@@ -19,7 +19,8 @@ def run_start() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _as_utc(value) -> dt.datetime:
+def as_utc(value) -> dt.datetime:
+    """An instant as an aware UTC datetime; naive values and strings are UTC."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
@@ -31,7 +32,7 @@ def _as_utc(value) -> dt.datetime:
 
 def timestamp_literal(value) -> Column:
     """A timestamp literal for an instant; naive values and strings are UTC."""
-    return F.lit(_as_utc(value))
+    return F.lit(as_utc(value))
 
 
 def audit_time(now=None, zone: str = AUDIT_ZONE) -> Column:
@@ -41,7 +42,7 @@ def audit_time(now=None, zone: str = AUDIT_ZONE) -> Column:
     has always recorded load times.  ``now`` defaults to the current instant
     and is fixed once, so every row of a job carries the same value.
     """
-    instant = _as_utc(now if now is not None else run_start())
+    instant = as_utc(now if now is not None else run_start())
     return F.date_trunc("second", F.from_utc_timestamp(F.lit(instant), zone))
 
 

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake import schemas
 from playlake.functions import audit_time
-from playlake.operators.events import feed
+from playlake.operators.events import feed, session_columns
 from playlake.operators.merge import (
     MergeReport,
     end_events_spec,
+    insert_new,
     merge_into_table,
     session_merge_spec,
     start_events_spec,
@@ -20,9 +22,7 @@ from playlake.operators.merge import (
 )
 from playlake.operators.serving import ServingKind, null_key_rows, serving_rows, upsert_serving
 from playlake.operators.sessions import fold_sessions, sessionize
-from playlake.operators.events import session_columns
-from playlake.sources.tables import SESSIONS_LAYOUT, Layout, overwrite_table
-from playlake import schemas
+from playlake.sources.tables import SESSIONS_LAYOUT, Layout, append_table, overwrite_table, read_table
 
 log = logging.getLogger("playlake.maintain")
 
@@ -119,9 +119,6 @@ def upsert_into_table(
     input is ignored.  ``overwrite``: replace data and schema.  Any other mode
     is refused.
     """
-    from playlake.operators.merge import insert_new
-    from playlake.sources.tables import append_table, read_table
-
     if mode == "append":
         target = read_table(spark, path, layout.schema)
         append_table(insert_new(target, incoming, unique_id), path, layout)

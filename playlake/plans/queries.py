@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from playlake import schemas
 from playlake.functions import audit_time, envelope_json, run_start
 from playlake.operators import events as ev
-from playlake.operators import insights, serving
+from playlake.operators import insights, monitoring, serving
 from playlake.operators.merge import insert_new
 from playlake.operators.sessions import sessionize
 from playlake.plans import ingest, maintain
@@ -28,10 +28,12 @@ from playlake.plans.pipeline import lake_paths, run_pipeline
 from playlake.sources.landing import conform, parse_lines
 from playlake.sources.tables import (
     COMPLETED_LAYOUT,
+    Layout,
     RAW_LAYOUT,
     SESSIONS_LAYOUT,
     STARTED_LAYOUT,
     append_table,
+    overwrite_table,
     read_table,
     register_table,
     reset_table,
@@ -359,8 +361,6 @@ def started_per_country_after_merge(spark: SparkSession, folder: str, now=None)
 
 def overwrite_sessions_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Replace the sessions table with its own completed rows, minus audit columns."""
-    from playlake.sources.tables import Layout, overwrite_table
-
     ws = new_workspace(spark, "overwrite")
     path = _lake_copy(spark, folder, "player_sessions", SESSIONS_LAYOUT, ws)
     slim = StructType([f for f in schemas.SESSIONS.fields if f.name not in ("DL_INSERT_TS", "DL_UPDATE_TS")])
@@ -546,20 +546,14 @@ def run_end_to_end(spark: SparkSession, folder: str, now=None) -> DataFrame:
 
 def landing_lag_report(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Per landing file: rows, rows without a time, late rows, largest lag."""
-    from playlake.operators.monitoring import landing_lag
-
-    return landing_lag(_table(spark, folder, "session_events"))
+    return monitoring.landing_lag(_table(spark, folder, "session_events"))
 
 
 def daily_active_players(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Per raw event date: events, players, players who completed a session."""
-    from playlake.operators.monitoring import daily_active_players as active
-
-    return active(_table(spark, folder, "raw_session_events"))
+    return monitoring.daily_active_players(_table(spark, folder, "raw_session_events"))
 
 
 def session_length_by_country(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Per country: completed session count and mean / median / p90 length."""
-    from playlake.operators.monitoring import session_length_by_country as lengths
-
-    return lengths(_sessions(spark, folder))
+    return monitoring.session_length_by_country(_sessions(spark, folder))
