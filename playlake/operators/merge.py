@@ -1,8 +1,9 @@
 """Keyed merges of lake tables, expressed as joins.
 
 Parquet tables have no ``MERGE INTO``, so a merge is planned as ordinary
-joins: an anti join for insert-only loads, and a full (or left) outer join with
-per-column ``when`` expressions for updates.  Only the partitions that a merge
+joins: an anti join for insert-only loads; for updates, a left outer join of
+target rows with the input and per-column ``when`` expressions, plus the
+input rows that match nothing as inserts.  Only the partitions that a merge
 touches are read and rewritten (see ``replace_partitions``).
 
 One spec type backs every update-style merge: which keys match, whether the

@@ -122,11 +122,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal body with quotes and backslashes escaped."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _clear_partition(spark: SparkSession, path: str, layout: Layout, value) -> None:
     """Empty one partition with a static-partition overwrite of no rows."""
     view = f"_playlake_target_{uuid.uuid4().hex[:12]}"
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layout.schema.fields)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({ddl}) USING parquet OPTIONS (path '{path}')")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({ddl}) USING parquet OPTIONS (path '{_sql_text(path)}')")
     try:
         data_cols = [f for f in layout.schema.fields if f.name != layout.partition]
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
@@ -211,7 +216,7 @@ def register_table(spark: SparkSession, name: str, path: str, layout: Layout) ->
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layout.schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
-        f"PARTITIONED BY (`{layout.partition}`) LOCATION '{path}'"
+        f"PARTITIONED BY (`{layout.partition}`) LOCATION '{_sql_text(path)}'"
     )
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
