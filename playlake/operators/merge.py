@@ -3,8 +3,9 @@
 Parquet tables have no ``MERGE INTO``, so a merge is planned as ordinary
 joins: an anti join for insert-only loads; for updates, a left outer join of
 target rows with the input and per-column ``when`` expressions, plus the
-input rows that match nothing as inserts.  Only the partitions that a merge
-touches are read and rewritten (see ``replace_partitions``).
+input rows that match nothing as inserts.  Only partitions holding a matched
+target row are read and rewritten; other new rows are appended (see
+``publish``).
 
 One spec type backs every update-style merge: which keys match, whether the
 incoming event date must not be older than the target's, which columns a match
@@ -23,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlake.sources.tables import Layout, read_table, replace_partitions
+from playlake.sources.tables import Layout, publish, read_table
 
 
 log = logging.getLogger("playlake.merge")
@@ -205,9 +206,9 @@ def merge_into_table(
     """Merge ``incoming`` into the partitioned table at ``path``.
 
     Steps: check that no target row is matched twice (else nothing is
-    written); find the partitions holding matched target rows plus the
-    partitions incoming rows go to; merge only those; publish them and clear
-    any that became empty.  Finding matched rows joins the table's key columns
+    written); find the partitions holding matched target rows; merge only
+    those; publish them (clearing any that became empty) and add every other
+    new row, such as inserts, as new files in its partition.  Finding matched rows joins the table's key columns
     with the (normally small) input, which Spark broadcasts when its size
     allows, so the table itself is not shuffled.
 
@@ -260,15 +261,18 @@ def merge_into_table(
             rows_updated=sum(r["count"] for r in t_dates),
             rows_inserted=inserted,
         )
-        touched = {r[0] for r in t_dates} | {r[0] for r in moved}
+        # Only partitions holding a matched target row are rewritten; rows for
+        # any other partition (inserts, rows moving to a new date) are added
+        # as new files there.
+        rewrite = {r[0] for r in t_dates}
         try:
-            if touched:
-                values = [v for v in touched if v is not None]
-                in_touched = F.col(part).isin(values)
-                if None in touched:
-                    in_touched = in_touched | F.col(part).isNull()
-                new = merged_rows(target.where(in_touched), incoming, spec, columns, inserts).drop("_action")
-                report.partitions_removed = replace_partitions(spark, path, new, layout, touched)
+            if rewrite or inserted or any(r["count"] for r in moved):
+                values = [v for v in rewrite if v is not None]
+                in_rewrite = F.col(part).isin(values) if values else F.lit(False)
+                if None in rewrite:
+                    in_rewrite = in_rewrite | F.col(part).isNull()
+                new = merged_rows(target.where(in_rewrite), incoming, spec, columns, inserts).drop("_action")
+                report.partitions_removed = publish(spark, path, new, layout, rewrite)
                 report.partitions_rewritten = sorted(values)
         finally:
             if inserts is not None:

@@ -6,9 +6,10 @@ partition.  Writers range-partition on (partition column, order columns), so
 one busy date is spread over several tasks and files instead of one, and each
 file is sorted for the lookups that read it.
 
-Updates never rewrite a whole table.  :func:`replace_partitions` stages the new
-content of the touched partitions, publishes it with Spark's dynamic partition
-overwrite, and clears touched partitions that became empty.  This supports a
+Updates never rewrite a whole table.  :func:`publish` stages the new content
+once, replaces the partitions whose old rows change with Spark's dynamic
+partition overwrite, appends rows for every other partition as new files, and
+clears replaced partitions that became empty.  This supports a
 single writer per table; readers running during a publish may see a mix of old
 and new partitions.
 """
@@ -163,23 +164,52 @@ def replace_partitions(
 ) -> list:
     """Make partitions ``touched`` of the table at ``path`` hold ``new_rows``.
 
-    ``new_rows`` is the complete new content of those partitions and may read
-    the table itself: it is first written to a staging folder, then published
-    with dynamic partition overwrite, so only partitions that receive rows are
-    replaced.  Touched partitions that receive no rows are cleared.  Returns the
-    partition values that were cleared.
+    Same as :func:`publish` with every row's partition replaced.
     """
+    return publish(spark, path, new_rows, layout, set(touched))
+
+
+def publish(spark: SparkSession, path: str, new_rows: DataFrame, layout: Layout, replace) -> list:
+    """Write ``new_rows`` into the table at ``path``, replacing partitions ``replace``.
+
+    ``new_rows`` is the complete new content of the partitions in
+    ``replace`` and may read the table itself.  Rows for other partitions
+    are added as new files, leaving the files already there untouched.  The
+    rows are first written once to a staging folder; the replaced
+    partitions are then published with dynamic partition overwrite and the
+    rest appended, both from that one staged copy.  Partitions in
+    ``replace`` that receive no rows are cleared.  Returns the partition
+    values that were cleared.
+    """
+    replace = set(replace)
     staging = new_scratch(path)
     write_table(new_rows, staging, layout, mode="overwrite")
     staged = read_table(spark, staging, layout.schema)
     present = _partition_values(staged, layout.partition)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(layout.partition)
-        .parquet(path)
-    )
-    emptied = sorted(v for v in set(touched) - present if v is not None)
+    col = F.col(layout.partition)
+    values = [v for v in replace if v is not None]
+    in_replace = col.isin(values) if values else F.lit(False)
+    if None in replace:
+        in_replace = in_replace | col.isNull()
+        outside = ~in_replace
+    else:
+        outside = ~in_replace | col.isNull()
+    if present & replace:
+        (
+            staged.where(in_replace)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(layout.partition)
+            .parquet(path)
+        )
+    if present - replace:
+        (
+            staged.where(outside)
+            .write.mode("append")
+            .partitionBy(layout.partition)
+            .parquet(path)
+        )
+    emptied = sorted(v for v in replace - present if v is not None)
     for value in emptied:
         _clear_partition(spark, path, layout, value)
     remove_own_folder(spark, staging)
