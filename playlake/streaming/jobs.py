@@ -49,17 +49,19 @@ def dropped_null_keys(query: StreamingQuery) -> int:
     return total
 
 
-def stream_events(spark: SparkSession, raw_path: str) -> DataFrame:
+def stream_events(spark: SparkSession, raw_path: str, files_per_batch: Optional[int] = None) -> DataFrame:
     """The raw table as a stream: existing rows first, then every append.
 
     The partition column is declared last, where the file source puts it, so
     values never shift columns when partitions appear after the stream
     started on an empty table; the declared order is restored afterwards.
+    ``files_per_batch`` caps the files each micro-batch takes.
     """
     schema = schemas.partition_last(schemas.RAW_EVENTS, schemas.RAW_PARTITION)
-    return (
-        spark.readStream.schema(schema).parquet(raw_path).select(*schemas.names(schemas.RAW_EVENTS))
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(raw_path).select(*schemas.names(schemas.RAW_EVENTS))
 
 
 def checkpoint_in(table_path: str, name: str) -> str:
@@ -92,7 +94,11 @@ def _trigger(writer, trigger):
 
 
 def session_rollup_stream(
-    spark: SparkSession, raw_path: str, now=None, with_first_date: bool = False
+    spark: SparkSession,
+    raw_path: str,
+    now=None,
+    with_first_date: bool = False,
+    files_per_batch: Optional[int] = None,
 ) -> DataFrame:
     """Stateful fold of the raw stream per ``(player_id, session_id)``.
 
@@ -100,7 +106,7 @@ def session_rollup_stream(
     it touched.  There is no watermark: late events are never dropped, and
     state keeps one entry per session.
     """
-    return sessionize(stream_events(spark, raw_path), audit_time(now), with_first_date)
+    return sessionize(stream_events(spark, raw_path, files_per_batch), audit_time(now), with_first_date)
 
 
 def maintain_sessions(
@@ -111,6 +117,7 @@ def maintain_sessions(
     trigger=None,
     checkpoint: Optional[str] = None,
     query_name: Optional[str] = None,
+    files_per_batch: Optional[int] = None,
 ) -> StreamingQuery:
     """Keep the sessions table equal to the fold of all raw events.
 
@@ -137,7 +144,7 @@ def maintain_sessions(
         remove_own_folder(batch.sparkSession, path)
 
     writer = (
-        session_rollup_stream(spark, raw_path, now, with_first_date=True)
+        session_rollup_stream(spark, raw_path, now, with_first_date=True, files_per_batch=files_per_batch)
         .writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
