@@ -485,7 +485,8 @@ def stream_session_rollup(spark: SparkSession, folder: str, now=None) -> DataFra
     emitted = f"{ws}/emitted"
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(emitted)
+        # One folder per micro-batch, overwritten if the batch is replayed.
+        batch.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
 
     query = (
         streams.session_rollup_stream(spark, paths["raw"], _clock(now))
