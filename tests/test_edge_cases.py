@@ -113,7 +113,7 @@ def test_serving_tables_and_lookups(spark, delivered):
     assert sorted(r["session_id"] for r in recent.collect()) == ["s3", "s4", "s6"]
 
 
-def test_reference_merge_loses_late_start(spark, tmp_path):
+def test_plain_merge_of_cumulative_rows_loses_late_start(spark, tmp_path):
     """The plain session merge of cumulative rows keeps a late start out."""
     path = str(tmp_path / "sessions")
     reset_table(spark, path, SESSIONS_LAYOUT)
