@@ -319,12 +319,12 @@ def insert_new(target: DataFrame, incoming: DataFrame, key: str = "UNIQUE_ID_ROW
     """Incoming rows whose key no target row has; repeats in the input all stay.
 
     Only target keys that occur in the input are looked up: the table's key
-    column is semi-joined with the input's distinct keys (broadcast by Spark
-    when they are small, so the table is scanned but not shuffled), and the
-    few matches are de-duplicated before the anti join.
+    column is semi-joined with the input's keys (broadcast by Spark when they
+    are small, so the table is scanned but not shuffled), and the matches are
+    de-duplicated before the anti join, so a key repeated in the table does
+    not make a hot join partition.
     """
-    wanted = incoming.select(key).distinct()
-    known = target.select(key).join(wanted, key, "left_semi").distinct()
+    known = target.select(key).join(incoming.select(key), key, "left_semi").distinct()
     return incoming.join(known, key, "left_anti").select(*incoming.columns)
 
 

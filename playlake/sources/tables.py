@@ -71,15 +71,14 @@ def laid_out(df: DataFrame, layout: Layout, spread: bool = True) -> DataFrame:
 
     With ``spread`` rows are range-partitioned on (partition, order), which
     splits a busy date over several tasks at the price of a sampling pass.
-    Without it (small writes such as one landing file) each date goes to one
-    task, so each date gets one file.
+    Without it (small writes such as one landing file) rows keep their
+    partitioning and are only sorted, which saves a shuffle; each task then
+    writes one file per date it holds.
     """
     keys = [F.col(layout.partition).asc_nulls_first()] + [_sort_col(c) for c in layout.order]
     rows = df.select(*layout.columns)
     if spread:
         rows = rows.repartitionByRange(*keys)
-    else:
-        rows = rows.repartition(F.col(layout.partition))
     return rows.sortWithinPartitions(*keys)
 
 
