@@ -546,3 +546,22 @@ FROM player_sessions
 WHERE session_status = 1 AND start_ts IS NOT NULL AND end_ts IS NOT NULL
 GROUP BY country
 """
+
+# Landing lines parsed as above, then loaded with the first-date rule.
+LOADED_LINES_RAW_SQL = (
+    "WITH parsed AS ("
+    + PARSED_LANDING_LINES_SQL
+    + """),
+enriched AS (
+  SELECT country, event, player_id, session_id, ts, {audit} AS DL_INSERT_TS, {audit} AS DL_UPDATE_TS,
+         CAST(timezone('UTC', ts) AS DATE) AS EVENT_DATE, concat_ws('-', event, session_id) AS UNIQUE_ID_ROW
+  FROM parsed),
+candidates AS (SELECT * FROM enriched WHERE EVENT_DATE IS NOT NULL),
+firsts AS (
+  SELECT UNIQUE_ID_ROW, min(EVENT_DATE) AS first_date FROM candidates GROUP BY UNIQUE_ID_ROW
+  HAVING UNIQUE_ID_ROW NOT IN (SELECT UNIQUE_ID_ROW FROM raw_session_events))
+SELECT * FROM raw_session_events
+UNION ALL
+SELECT c.* FROM candidates c JOIN firsts f ON c.UNIQUE_ID_ROW = f.UNIQUE_ID_ROW AND c.EVENT_DATE = f.first_date
+"""
+)
