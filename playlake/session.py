@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC session time, adaptive execution with skew
-# splitting for joins, and no web UI for batch runs.
+# splitting for joins, no web UI for batch runs, and streaming state kept in
+# RocksDB (the session fold's state grows with the number of sessions).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -37,6 +37,9 @@ from playlake.sources.tables import (
 
 SERVING_REFRESH = "30 seconds"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 log = logging.getLogger("playlake.streaming")
 
 
@@ -64,6 +67,16 @@ def stream_events(spark: SparkSession, raw_path: str, files_per_batch: Optional[
     return reader.parquet(raw_path).select(*schemas.names(schemas.RAW_EVENTS))
 
 
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB from the next query started on.
+
+    The session fold keeps one state entry per session for ever (late events
+    are never dropped), which at scale outgrows executor memory in Spark's
+    default in-heap store.  A query keeps the store it first ran with.
+    """
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def checkpoint_in(table_path: str, name: str) -> str:
     """A query's checkpoint kept inside the table it maintains.
 
@@ -118,6 +131,7 @@ def maintain_sessions(
     checkpoint: Optional[str] = None,
     query_name: Optional[str] = None,
     files_per_batch: Optional[int] = None,
+    state_store: Optional[str] = None,
 ) -> StreamingQuery:
     """Keep the sessions table equal to the fold of all raw events.
 
@@ -133,6 +147,8 @@ def maintain_sessions(
     """
     checkpoint = checkpoint or checkpoint_in(sessions_path, "sessions")
     spec = session_upsert_spec(schemas.names(schemas.SESSIONS))
+    if state_store == "rocksdb":
+        use_disk_backed_state(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         copy, path = _materialized(batch, sessions_path, batch_id)

@@ -30,3 +30,22 @@ def test_many_small_micro_batches_in_reverse_date_order(spark, tmp_path):
     query.awaitTermination()
     assert len(query.recentProgress) > 3
     assert_same_rows(read_table(spark, sessions_path, schemas.SESSIONS), folder, sql.RAW_SESSIONS_SQL, now=FIXED_NOW)
+
+
+def test_sessions_stream_on_rocksdb_state(spark, tmp_path):
+    folder = os.path.join(data_dir(), "sf0.001")
+    raw_path, sessions_path = str(tmp_path / "raw"), str(tmp_path / "sessions")
+    append_table(folder_table(spark, folder, "raw_session_events"), raw_path, RAW_LAYOUT)
+    reset_table(spark, sessions_path, SESSIONS_LAYOUT)
+    before = spark.conf.get(streams.STATE_STORE_CONF, None)
+    try:
+        streams.maintain_sessions(
+            spark, raw_path, sessions_path, now=FIXED_NOW, trigger="availableNow", state_store="rocksdb"
+        ).awaitTermination()
+    finally:
+        if before:
+            spark.conf.set(streams.STATE_STORE_CONF, before)
+        else:
+            spark.conf.unset(streams.STATE_STORE_CONF)
+    assert_same_rows(read_table(spark, sessions_path, schemas.SESSIONS), folder, sql.RAW_SESSIONS_SQL, now=FIXED_NOW)
+    assert os.path.isdir(os.path.join(sessions_path, "_checkpoints", "sessions", "state"))
