@@ -139,6 +139,7 @@ def _sessions_table(spark, path, rows):
 
 
 def _session(sid, date, status=1, player="p1", start=None, end=None, country="FI"):
+    """A made-up sessions-table row for the tests."""
     stamp = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
     return (country, player, sid, start, end, status, stamp, stamp, date)
 
