@@ -276,3 +276,23 @@ def test_serving_stream_counts_null_key_drops(spark, tmp_path):
     streams.stop_after_first_batch(query)
     assert streams.dropped_null_keys(query) == 1
     assert read_table(spark, started, schemas.SERVING).count() == 1
+
+
+def test_inserts_leave_existing_files_of_their_date_untouched(spark, tmp_path):
+    import glob
+
+    path = str(tmp_path / "sessions")
+    _sessions_table(spark, path, [_session("a", dt.date(2016, 11, 5)), _session("b", dt.date(2016, 11, 6))])
+    before = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(path, "EVENT_DATE=*", "*.parquet"))}
+    incoming = spark.createDataFrame(
+        [_session("a", dt.date(2016, 11, 5), country="SE"), _session("c", dt.date(2016, 11, 6))],
+        schemas.SESSIONS,
+    )
+    report = merge_into_table(spark, path, incoming, session_merge_spec(), SESSIONS_LAYOUT)
+    assert report.partitions_rewritten == [dt.date(2016, 11, 5)]
+    after = glob.glob(os.path.join(path, "EVENT_DATE=2016-11-06", "*.parquet"))
+    kept = [f for f in before if "EVENT_DATE=2016-11-06" in f]
+    assert all(f in after and os.path.getmtime(f) == before[f] for f in kept)
+    assert len(after) == len(kept) + 1
+    rows = {r["session_id"]: r["EVENT_DATE"] for r in read_table(spark, path, schemas.SESSIONS).collect()}
+    assert rows == {"a": dt.date(2016, 11, 5), "b": dt.date(2016, 11, 6), "c": dt.date(2016, 11, 6)}
