@@ -340,7 +340,7 @@ PARSED_LANDING_LINES_SQL = r"""
 WITH objects AS (
   SELECT line_id, line,
          CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
-  FROM landing_lines WHERE trim(line) <> ''),
+  FROM landing_lines WHERE NOT regexp_full_match(line, '\s*')),
 fields AS (
   SELECT line_id,
          CASE WHEN is_object THEN json_extract_string(line, '$.country') END AS country,

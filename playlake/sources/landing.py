@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from playlake import schemas
 
@@ -18,6 +18,9 @@ _LINE_FIELDS = StructType(
 # then optionally Z or a +hh:mm / -hh:mm offset (no offset means UTC).
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 _ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# A line holding nothing but JSON whitespace, and one that is braced by it.
+_BLANK = r"^\s*$"
+_BRACED = r"^\s*\{.*\}\s*$"
 
 
 def parse_event_time(text) -> Column:
@@ -34,11 +37,21 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep=("line_id",)) ->
     gives NULL in every field; missing keys, JSON nulls and invalid times give
     NULL in their own field; unknown keys are ignored.  Columns listed in
     ``keep`` are carried through unchanged.
+
+    The JSON reader stops after the first value, so ``{...} junk`` would
+    parse.  Each line is therefore read wrapped as a one-element array, where
+    anything after the object is a syntax error, and must start with ``{``
+    and end with ``}``.
     """
-    parsed = F.from_json(F.col(line_col), _LINE_FIELDS, {"mode": "PERMISSIVE"})
+    line = F.col(line_col)
+    wrapped = F.from_json(
+        F.concat(F.lit("["), line, F.lit("]")), ArrayType(_LINE_FIELDS), {"mode": "PERMISSIVE"}
+    )
+    one_object = line.rlike(_BRACED) & (F.size(wrapped) == F.lit(1))
+    parsed = F.when(one_object, wrapped.getItem(0))
     kept = [F.col(c) for c in keep]
     return (
-        lines.where(F.trim(F.col(line_col)) != F.lit(""))
+        lines.where(~F.col(line_col).rlike(_BLANK))
         .select(*kept, parsed.alias("_e"))
         .select(
             *[F.col(c) for c in keep],

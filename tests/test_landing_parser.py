@@ -36,11 +36,17 @@ def lines(draw):
     if draw(st.booleans()):
         obj["extra"] = {"nested": [1, 2]}
     text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
-    cut = draw(st.sampled_from(["whole", "whole", "whole", "cut", "array"]))
+    cut = draw(st.sampled_from(["whole", "whole", "whole", "cut", "array", "trailing", "two", "padded"]))
     if cut == "cut":
         text = text[: max(1, len(text) // 2)]
     elif cut == "array":
         text = "[" + text + "]"
+    elif cut == "trailing":
+        text = text + " junk"
+    elif cut == "two":
+        text = text + text
+    elif cut == "padded":
+        text = "  " + text + "\t"
     return text
 
 
