@@ -122,3 +122,19 @@ def test_registration_is_idempotent_and_sees_new_partitions(spark, tmp_path):
 def test_dated_drops_rows_without_date(spark):
     df = spark.createDataFrame([(None,), (dt.date(2016, 1, 1),)], "EVENT_DATE date")
     assert dated(df).count() == 1
+
+
+def test_registration_follows_a_new_location(spark, tmp_path):
+    events = spark.createDataFrame(
+        [("IT", "start", "p", "s", dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)),
+         ("IT", "end", "p", "s", dt.datetime(2016, 1, 2, tzinfo=dt.timezone.utc))],
+        schemas.LANDING_EVENT,
+    )
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    ingest.write_raw_table(events.limit(1), first, now=FIXED_NOW)
+    ingest.write_raw_table(events, second, now=FIXED_NOW)
+    register_table(spark, "lake_move.raw_events", first, RAW_LAYOUT)
+    assert spark.sql("SELECT count(*) FROM lake_move.raw_events").first()[0] == 1
+    register_table(spark, "lake_move.raw_events", second, RAW_LAYOUT)
+    assert spark.sql("SELECT count(*) FROM lake_move.raw_events").first()[0] == 2
+    assert read_table(spark, first, schemas.RAW_EVENTS).count() == 1
