@@ -79,3 +79,22 @@ def session_length_by_country(sessions: DataFrame, accuracy: int = 10000) -> Dat
             F.col("_q")[1].alias("p90_seconds"),
         )
     )
+
+
+def stale_open_sessions(sessions: DataFrame, stale_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per country: open sessions, and those started long before the latest event.
+
+    An open session whose start is more than ``stale_after_seconds`` before
+    the newest start or end in the table has most likely lost its end event.
+    The newest time is one scalar, read once; counting is one aggregation.
+    """
+    newest = sessions.agg(F.max(F.greatest("start_ts", "end_ts"))).first()[0]
+    open_rows = sessions.where(F.col("session_status") == 0)
+    if newest is None:
+        cutoff = F.lit(None).cast("timestamp")
+    else:
+        cutoff = F.lit(newest) - F.make_dt_interval(secs=F.lit(stale_after_seconds))
+    return open_rows.groupBy("country").agg(
+        F.count(F.lit(1)).cast("long").alias("open_sessions"),
+        F.count_if(F.col("start_ts") < cutoff).cast("long").alias("stale_sessions"),
+    )

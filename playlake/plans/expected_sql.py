@@ -565,3 +565,10 @@ UNION ALL
 SELECT c.* FROM candidates c JOIN firsts f ON c.UNIQUE_ID_ROW = f.UNIQUE_ID_ROW AND c.EVENT_DATE = f.first_date
 """
 )
+
+STALE_OPEN_SESSIONS_SQL = """
+WITH newest AS (SELECT max(greatest(start_ts, end_ts)) AS t FROM player_sessions)
+SELECT country, CAST(count(*) AS BIGINT) AS open_sessions,
+       CAST(count(*) FILTER (WHERE start_ts < (SELECT t FROM newest) - INTERVAL 1 DAY) AS BIGINT) AS stale_sessions
+FROM player_sessions WHERE session_status = 0 GROUP BY country
+"""

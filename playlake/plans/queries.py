@@ -558,3 +558,8 @@ def daily_active_players(spark: SparkSession, folder: str, now=None) -> DataFram
 def session_length_by_country(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Per country: completed session count and mean / median / p90 length."""
     return monitoring.session_length_by_country(_sessions(spark, folder))
+
+
+def stale_open_sessions(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Per country: open sessions, and those started over a day before the newest event."""
+    return monitoring.stale_open_sessions(_sessions(spark, folder))
