@@ -87,3 +87,19 @@ def test_per_player_top_twenty_restricted_to_one_player_is_the_lookup(spark):
     for player in players:
         one = everyone.where(F.col("player_id") == player).orderBy("rank").drop("rank")
         assert [tuple(r) for r in one.collect()] == [tuple(r) for r in serving.last_completed(completed, player).collect()]
+
+
+@SETTINGS
+@given(rows=events, seeded=events)
+def test_first_date_load_into_a_seeded_table_equals_date_by_date_inserts(spark, rows, seeded):
+    audit = audit_time(FIXED_NOW)
+    enriched = enrich(_frame(spark, rows), audit)
+    table = [tuple(r) for r in enrich(_frame(spark, seeded), audit).where(F.col("EVENT_DATE").isNotNull()).collect()]
+    start = spark.createDataFrame(table, schemas.RAW_EVENTS)
+    at_once = _rows(new_keys_first_date(start, enriched))
+    inserted = []
+    for day in sorted({r["EVENT_DATE"] for r in enriched.select("EVENT_DATE").collect() if r["EVENT_DATE"]}):
+        target = spark.createDataFrame(table + inserted, schemas.RAW_EVENTS)
+        batch = enriched.where(F.col("EVENT_DATE") == F.lit(day))
+        inserted += [tuple(r) for r in insert_new(target, batch).collect()]
+    assert at_once == sorted(inserted, key=repr)
