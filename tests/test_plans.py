@@ -83,3 +83,15 @@ def test_raw_files_are_time_ordered_within_each_date(spark, tmp_path):
     for name in files:
         times = pq.read_table(name, columns=["ts"]).column("ts").to_pylist()
         assert times == sorted(times), name
+
+
+def test_session_merge_plans_no_full_outer_join(spark):
+    from playlake.operators.merge import merged_rows, session_merge_spec
+    from playlake.plans.maintain import landed_sessions
+
+    folder = _folder()
+    target = folder_table(spark, folder, "player_sessions")
+    incoming = landed_sessions(folder_table(spark, folder, "session_events"))
+    plan = _plan(merged_rows(target, incoming, session_merge_spec(), schemas.names(schemas.SESSIONS)))
+    assert "FullOuter" not in plan
+    assert "LeftOuter" in plan and "LeftAnti" in plan
