@@ -127,8 +127,20 @@ def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _partition_exists(spark: SparkSession, path: str, layout: Layout, value) -> bool:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{layout.partition}={value.isoformat()}")
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _clear_partition(spark: SparkSession, path: str, layout: Layout, value) -> None:
-    """Empty one partition with a static-partition overwrite of no rows."""
+    """Empty one partition with a static-partition overwrite of no rows.
+
+    A partition with no folder holds nothing and is left alone (the table
+    may then have no partition at all, which the overwrite could not name).
+    """
+    if not _partition_exists(spark, path, layout, value):
+        return
     view = f"_playlake_target_{uuid.uuid4().hex[:12]}"
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layout.schema.fields)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({ddl}) USING parquet OPTIONS (path '{_sql_text(path)}')")
