@@ -1,0 +1,245 @@
+"""Secrets in texts, also inside nested encodings.
+
+A worklist holds the layers of a text, at first the text itself.  Each layer is
+scanned, then every encoded stretch in it (percent escapes, Unicode escapes, base64,
+and compressed data inside base64) is unwrapped into a new layer, until no new layer
+turns up.  A layer that the same stretch gave before is not read again, which ends cycles.
+Findings in a layer are mapped back to the stretch of the text that they came from.
+"""
+
+from __future__ import annotations
+
+import base64
+import binascii
+import bz2
+import lzma
+import re
+import zlib
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlake.llm.batches import map_parts, sha256_hex
+
+KINDS = ("assign", "access", "hex")
+ASSIGN = re.compile(
+    r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    re.IGNORECASE | re.ASCII,
+)
+ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
+HEX = re.compile(r"[0-9a-f]{16,}")
+SHORTEST_VALUE = 12
+
+PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+PERCENT_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+UNICODE = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+
+#: Text that one compressed stretch may unpack to; one that unpacks to more is
+#: reported as refused, since a few bytes can unpack to any size.
+LARGEST_LAYER = 64 << 20
+
+Place = Callable[[int, int], tuple[int, int]]
+
+
+class Finding(NamedTuple):
+    start: int
+    kind: int
+    end: int
+
+
+class Layer(NamedTuple):
+    """A decoded text, and where a stretch of it lies in the whole text."""
+
+    text: str
+    place: Place
+
+
+def scan(text: str) -> list[Finding]:
+    """Secrets that are in plain sight, by start and then by kind."""
+    found = []
+    if "=" in text or ":" in text:
+        for match in ASSIGN.finditer(text):
+            if match.end(1) - match.start(1) >= SHORTEST_VALUE:
+                found.append(Finding(match.start(), 0, match.end()))
+    if "AKIA" in text:
+        found += [Finding(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
+    found += [Finding(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    return sorted(found)
+
+
+def unescape(layer: Layer, start: int, end: int, escapes: re.Pattern, decode) -> Layer:
+    """A stretch with its escapes decoded; findings keep their exact place."""
+    pieces: list[str] = []
+    marks: list[tuple[int, int, int]] = []  # decoded offset, offset in the layer, escaped
+    size = at = 0
+    stretch = layer.text[start:end]
+    for match in escapes.finditer(stretch):
+        for text, offset, escaped in (
+            (stretch[at : match.start()], at, False),
+            (decode(match[0]), match.start(), True),
+        ):
+            marks.append((size, start + offset, escaped))
+            pieces.append(text)
+            size += len(text)
+        at = match.end()
+    marks.append((size, start + at, False))
+    pieces.append(stretch[at:])
+
+    def place(first: int, last: int) -> tuple[int, int]:
+        from bisect import bisect_right
+
+        i = bisect_right(marks, (first, 1 << 62, True)) - 1
+        j = bisect_right(marks, (last - 1, 1 << 62, True)) - 1
+        begin = marks[i][1] + (0 if marks[i][2] else first - marks[i][0])
+        stop = marks[j + 1][1] if marks[j][2] else marks[j][1] + last - marks[j][0]
+        return layer.place(begin, stop)
+
+    return Layer("".join(pieces), place)
+
+
+def from_percent(escaped: str) -> str:
+    return bytes.fromhex(escaped.replace("%", "")).decode("utf-8", "replace")
+
+
+def from_unicode(escaped: str) -> str:
+    codes = [int(code, 16) for code in re.findall(r"[0-9A-Fa-f]{4}|(?<=x)[0-9A-Fa-f]{2}", escaped)]
+    units = b"".join(code.to_bytes(2, "little") for code in codes)
+    return units.decode("utf-16-le", "replace")
+
+
+def unpack(data: bytes, largest: int) -> bytes | None:
+    """Decompressed data, the data itself if it isn't compressed, None if too large."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        opener = zlib.decompressobj(wbits=47)
+    elif data[:3] == b"BZh":
+        opener = bz2.BZ2Decompressor()
+    elif data[:6] == b"\xfd7zXZ\x00":
+        opener = lzma.LZMADecompressor(memlimit=largest)
+    else:
+        return data
+    try:
+        opened = opener.decompress(data, largest + 1)
+    except (zlib.error, OSError, lzma.LZMAError, EOFError):
+        return data
+    return None if len(opened) > largest else opened
+
+
+def from_base64(stretch: str) -> bytes | None:
+    plain = stretch.rstrip("=").replace("-", "+").replace("_", "/")
+    if len(plain) % 4 == 1:
+        plain = plain[:-1]
+    try:
+        return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
+    except binascii.Error:
+        return None
+
+
+def as_text(data: bytes) -> str | None:
+    """The data as text, if it is text rather than the noise that random letters decode to."""
+    try:
+        text = data.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+
+
+def unwrap(layer: Layer, largest: int) -> Iterator[Layer | None]:
+    """The layers inside a layer; None for one that is too large."""
+    text = layer.text
+    if "%" in text:
+        for m in PERCENT.finditer(text):
+            yield unescape(layer, m.start(), m.end(), PERCENT_ESCAPES, from_percent)
+    if "\\" in text:
+        for m in UNICODE.finditer(text):
+            yield unescape(layer, m.start(), m.end(), UNICODE_ESCAPES, from_unicode)
+    for m in BASE64.finditer(text):
+        data = from_base64(m[0])
+        opened = data and unpack(data, largest)
+        if data and opened is None:
+            yield None
+        elif opened and (inner := as_text(opened)):
+            span = layer.place(m.start(), m.end())
+            yield Layer(inner, lambda first, last, span=span: span)
+
+
+def find_secrets(
+    text: str, largest: int = LARGEST_LAYER
+) -> tuple[list[Finding], list[Finding], int]:
+    """Findings in plain sight, all findings, and how many layers were refused."""
+    plain = scan(text)
+    found, refused = set(plain), 0
+    work: list[Layer] = [Layer(text, lambda first, last: (first, last))]
+    seen = {(text, 0, len(text))}
+    while work:
+        for inner in unwrap(work.pop(), largest):
+            if inner is None:
+                refused += 1
+            elif inner.text and (key := (inner.text, *inner.place(0, len(inner.text)))) not in seen:
+                seen.add(key)
+                work.append(inner)
+                for start, kind, end in scan(inner.text):
+                    first, last = inner.place(start, end)
+                    found.add(Finding(first, kind, last))
+    return plain, sorted(found), refused
+
+
+def joined(findings: list[Finding]) -> str:
+    return ",".join([f"{KINDS[kind]}:{start}:{end}" for start, kind, end in findings])
+
+
+def merged(findings: list[Finding]) -> list[tuple[int, int]]:
+    """The stretches that findings cover, without overlaps."""
+    out: list[tuple[int, int]] = []
+    for start, _, end in findings:
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], end)
+        else:
+            out.append((start, end))
+    return out
+
+
+def redact(text: str, mark: str = "[secret]") -> str:
+    """The text with every finding replaced by ``mark``."""
+    pieces, at = [], 0
+    for start, end in merged(find_secrets(text)[1]):
+        pieces += [text[at:start], mark]
+        at = end
+    return "".join([*pieces, text[at:]]) if pieces else text
+
+
+def scan_texts(documents: DataFrame) -> DataFrame:
+    """Secrets of every text: counts of those in plain sight, and all spans.
+
+    Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_refused``.
+    ``spans`` lists ``kind:start:end`` in code points of the text, ``base_sha256`` is the
+    digest of such a list of those in plain sight, and ``n_refused`` counts compressed
+    stretches that unpack to more than ``LARGEST_LAYER``.  A null text counts as empty.
+    Repeated rows give repeated results; an empty table gives none; columns other than
+    ``doc_id`` and ``text`` are not read.
+    """
+
+    def run(part: pa.RecordBatch) -> dict[str, list]:
+        made = [find_secrets(text or "") for text in part.column(1).to_pylist()]
+        counts = [[sum(f.kind == k for f in plain) for plain, _, _ in made] for k in range(3)]
+        return {
+            "doc_id": part.column(0),
+            "n_assign": counts[0],
+            "n_access": counts[1],
+            "n_hex": counts[2],
+            "base_sha256": [sha256_hex(joined(plain).encode()) for plain, _, _ in made],
+            "spans": [joined(found) for _, found, _ in made],
+            "n_refused": [refused for _, _, refused in made],
+        }
+
+    return map_parts(
+        documents,
+        [F.col("doc_id").cast("long"), F.col("text")],
+        run,
+        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string,"
+        " spans string, n_refused long",
+    )
