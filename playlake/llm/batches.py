@@ -24,6 +24,10 @@ def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, step)
 
 
+def as_array(values: list | pa.Array, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def map_parts(
     table: DataFrame,
     columns: list[Column],
@@ -45,7 +49,30 @@ def map_parts(
             for part in parts(batch):
                 made = function(part)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(made[field.name], field.type) for field in out], schema=out
+                    [as_array(made[field.name], field.type) for field in out], schema=out
                 )
 
     return table.select(*columns).mapInArrow(run, schema)
+
+
+def map_rows(
+    table: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> DataFrame:
+    """``function`` takes whole rows and returns rows of the same columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                yield function(part)
+
+    return table.mapInArrow(run, table.schema)
+
+
+def with_texts(batch: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBatch:
+    """The batch with other texts, and ``n_chars`` to fit if there is such a column."""
+    columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+    columns["text"] = pa.array(texts, batch.schema.field("text").type)
+    if "n_chars" in columns:
+        sizes = [None if text is None else len(text) for text in texts]
+        columns["n_chars"] = pa.array(sizes, batch.schema.field("n_chars").type)
+    return pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import map_parts
+from playlake.llm.batches import map_parts, map_rows
 
 BUCKETS = 4096
 CENTROIDS = 4
@@ -26,7 +26,7 @@ TRAINING_ROWS = 3000
 #: A text is rejected below this share of the smallest cosine of 99 % of the training texts.
 #: A short text can't come as close to a centroid, so it is allowed less in proportion to the
 #: root of its trigrams, up to ``FULL_LENGTH``.
-REJECTED_SHARE = 0.5
+REJECTED_SHARE = 0.35
 FULL_LENGTH = 200
 UNKNOWN = "und"
 ROUNDS = 8
@@ -155,3 +155,14 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
         predict,
         "doc_id long, lang_pred string, score double, rejected boolean",
     )
+
+
+def keep_identified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose text isn't rejected, with all their columns."""
+    model = documents.sparkSession.sparkContext.broadcast(fit_centroids(labelled))
+
+    def keep(part: pa.RecordBatch) -> pa.RecordBatch:
+        found = identify(part.column("text").to_pylist(), model.value)
+        return part.filter(pa.array([not rejected for _, _, rejected in found], pa.bool_()))
+
+    return map_rows(documents, keep)

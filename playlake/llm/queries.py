@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm.bpe import encode_texts
+from playlake.llm.decontamination import find_contamination
 from playlake.llm.language import identify_languages
-from playlake.llm.secrets import scan_texts
+from playlake.llm.near_duplicates import link_near_duplicates
+from playlake.llm.neighbours import nearest
+from playlake.llm.secret_scan import scan_texts
 from playlake.llm.sharding import shard_documents
+from playlake.llm.toxicity import score_toxicity
 from playlake.llm.url_rules import judge_urls
 from playlake.llm.word_pieces import count_word_pieces
 
@@ -67,3 +71,40 @@ def count_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def shard_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A shard and a slot for every document, with equal texts together."""
     return shard_documents(table(spark, folder, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and the items concerned."""
+    found = find_contamination(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    )
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    items = F.array_join(F.array_sort("items"), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), results=20)
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links of alike shingle sets connect."""
+    return link_near_duplicates(table(spark, folder, "documents"))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four of five folds."""
+    documents = table(spark, folder, "documents")
+    found = score_toxicity(
+        documents, documents, table(spark, folder, "labels").where(fold(5) != 0)
+    )
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
