@@ -37,6 +37,8 @@ FEW = 4
 MOST_FREQUENT = 100_000
 #: A set with more frequent tokens than this in its prefix is not indexed by combinations.
 COMBINED = 8
+#: Ids that may be sent to all tasks, 16 MB.
+SENT_IDS = 1_000_000
 PLAIN, COMBINING, SINGLE = 0, 1, 2
 
 ODD = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
@@ -234,6 +236,16 @@ def near_pairs(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     return map_parts(pairs.join(a, "a").join(b, "b"), columns, bound, "a long, b long")
 
 
+def join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``documents`` with (``left_semi``) or without (``left_anti``) the given ``doc_id`` values.
+
+    Up to ``SENT_IDS`` ids are sent to all tasks, so that the texts need not be shuffled.
+    """
+    ids = ids.select("doc_id").distinct().checkpoint()
+    few = ids.count() <= SENT_IDS
+    return documents.join(F.broadcast(ids) if few else ids, "doc_id", how)
+
+
 def verified(pairs: DataFrame, documents: DataFrame, holders: DataFrame) -> DataFrame:
     """The pairs whose sets are linked, by comparing the sets themselves."""
     asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
@@ -244,7 +256,7 @@ def verified(pairs: DataFrame, documents: DataFrame, holders: DataFrame) -> Data
         return {"key": [set_key(x) for x in sets], "tokens": [x.tobytes() for x in sets]}
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(wanted, "doc_id", "left_semi")
+    texts = join_ids(texts, wanted, "left_semi")
     sets = map_parts(texts, [F.col("text")], whole, "key long, tokens binary").checkpoint()
 
     def compare(part: pa.RecordBatch) -> dict[str, list]:
@@ -323,5 +335,4 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
         known = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
         documents = documents.where("doc_id is null").unionByName(known)
     linked = link_near_duplicates(documents).where("component_id <> doc_id")
-    copies = linked.select("doc_id").checkpoint()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    return join_ids(documents, linked, "left_anti").select(documents.columns)
