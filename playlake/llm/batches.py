@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from playlake.sources.workspace import new_workspace
+
 #: Rows with more text than this together are handed over in several parts.
 PART_BYTES = 16 << 20
 
@@ -28,6 +30,13 @@ def as_array(values: list | pa.Array, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def written(table: DataFrame) -> DataFrame:
+    """The table as written to the shared folder, in less space than a checkpoint takes."""
+    path = new_workspace(table.sparkSession, "corpus-step")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def map_parts(
     table: DataFrame,
     columns: list[Column],

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import map_parts
+from playlake.llm.batches import map_parts, written
 from playlake.llm.components import connect
 
 SHINGLE_WORDS = 5
@@ -188,7 +188,7 @@ def may_match(left: str, right: str) -> str:
     )
 
 
-def shared_entries(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+def shared_entries(sets: DataFrame) -> DataFrame:
     """``entry, rest, key, n_shingles, leader`` for entries that several sets have."""
     holders = sets.select("key", "n_shingles", F.inline("entries"))
     place = F.struct(F.xxhash64("key").alias("draw"), "key", "n_shingles", "rest")
@@ -257,7 +257,7 @@ def verified(pairs: DataFrame, documents: DataFrame, holders: DataFrame) -> Data
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = join_ids(texts, wanted, "left_semi")
-    sets = map_parts(texts, [F.col("text")], whole, "key long, tokens binary").checkpoint()
+    sets = written(map_parts(texts, [F.col("text")], whole, "key long, tokens binary"))
 
     def compare(part: pa.RecordBatch) -> dict[str, list]:
         kept = []
@@ -285,20 +285,21 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     ``doc_id`` and ``text`` are not read.
     """
     frequent = frequent_tokens(documents)
-    described = describe(documents, frequent).checkpoint()
+    described = written(describe(documents, frequent))
     rows = described.select("doc_id", "n_shingles", "key")
     sets = described.where("outline is not null").dropDuplicates(["key"])
     outlines = sets.select("key", "n_shingles", "outline")
     holders = rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
 
-    entries = shared_entries(sets, frequent).checkpoint()
+    entries = written(shared_entries(sets))
     led = entries.select(F.struct("key", "n_shingles", "rest").alias("x"), F.col("leader").alias("y"))
     first = near_pairs(pairs_of(led.where(may_match("x", "y"))), outlines).checkpoint()
     links = verified(first, documents, holders).checkpoint()
     names = connect(links)
 
     named = entries.drop("leader").join(names, entries.key == names.node, "left")
-    named = named.withColumn("component", F.coalesce("component", "key")).drop("node").checkpoint()
+    named = named.withColumn("component", F.coalesce("component", "key")).drop("node")
+    named = written(named)
     sizes = named.groupBy("entry", "component").agg(F.count("*").alias("n"))
     split = sizes.groupBy("entry").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")
