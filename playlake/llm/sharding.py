@@ -19,7 +19,7 @@ ROUNDS = 4
 SLACK = 0.1
 
 
-def propagate(units: DataFrame, shards: int, capacity: float, free: dict[int, float]) -> DataFrame:
+def propagate(units: DataFrame, shards: int, free: dict[int, float]) -> DataFrame:
     """One round: ``units`` (``link, start, rows, shard``) with new shards.
 
     ``free`` is the room in each shard.  Which of too many units get in is decided by a hash.
@@ -31,14 +31,13 @@ def propagate(units: DataFrame, shards: int, capacity: float, free: dict[int, fl
     )
     asking = units.join(wanted, "link")
     moves = F.col("wanted") != F.col("shard")
-    demand = {
-        row["wanted"]: row["rows"]
-        for row in asking.where(moves).groupBy("wanted").agg(F.sum("rows").alias("rows")).collect()
-    }
-    shares = [
-        min(1.0, max(0.0, free.get(k, capacity)) / demand[k]) if k in demand else 0.0
-        for k in range(shards)
-    ]
+    flows = asking.where(moves).groupBy("shard", "wanted").agg(F.sum("rows").alias("rows")).collect()
+    shares = []
+    for k in range(shards):
+        # Room is also made by those that ask to leave.
+        room = free[k] + sum(row["rows"] for row in flows if row["shard"] == k)
+        demand = sum(row["rows"] for row in flows if row["wanted"] == k)
+        shares.append(min(1.0, max(0.0, room) / max(demand, 1)))
     share = F.element_at(F.array(*map(F.lit, shares)), F.col("wanted") + 1)
     drawn = F.pmod(F.xxhash64("link", "start", "shard"), F.lit(10_000)) / 10_000
     shard = F.when(moves & (drawn < share), F.col("wanted")).otherwise(F.col("shard"))
@@ -66,7 +65,7 @@ def assign_shards(rows: DataFrame, shards: int = 16, rounds: int = ROUNDS) -> Da
         free = {
             k: capacity - loads.get(k, 0) + first.get(k, 0) - now.get(k, 0) for k in range(shards)
         }
-        units = propagate(units, shards, capacity, free).checkpoint()
+        units = propagate(units, shards, free).checkpoint()
 
     moved = units.where("shard <> start").select("link", "start", "shard")
     ordered = (
