@@ -17,11 +17,11 @@ def _date(value) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def enrich(events: DataFrame, audit: Column) -> DataFrame:
+def enrich(events: DataFrame, audit: Column, keep=()) -> DataFrame:
     """Landed events in raw shape: audit times, UTC event date and row key.
 
     Values are kept exactly as landed (not trimmed or recased); a NULL ``ts``
-    gives a NULL ``EVENT_DATE``.
+    gives a NULL ``EVENT_DATE``.  Columns listed in ``keep`` are carried along.
     """
     return events.select(
         "country",
@@ -33,6 +33,7 @@ def enrich(events: DataFrame, audit: Column) -> DataFrame:
         audit.alias("DL_UPDATE_TS"),
         utc_date("ts").alias("EVENT_DATE"),
         row_key().alias("UNIQUE_ID_ROW"),
+        *keep,
     )
 
 

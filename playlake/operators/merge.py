@@ -324,7 +324,8 @@ def insert_new(target: DataFrame, incoming: DataFrame, key: str = "UNIQUE_ID_ROW
     de-duplicated before the anti join, so a key repeated in the table does
     not make a hot join partition.
     """
-    known = target.select(key).join(incoming.select(key), key, "left_semi").distinct()
+    keys = incoming.select(key).distinct()
+    known = target.select(key).join(keys, key, "left_semi").distinct()
     return incoming.join(known, key, "left_anti").select(*incoming.columns)
 
 

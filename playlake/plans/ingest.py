@@ -81,7 +81,8 @@ def load_events(
         rows_inserted=inserted,
         rows_skipped=counts["rows"] - counts["null_ts"] - inserted,
     )
-    log.info("load into %s: %s (rows without a date are never loaded)", raw_path, report)
+    level = logging.WARNING if report.rows_null_date else logging.INFO
+    log.log(level, "load into %s: %s (rows without a date are never loaded)", raw_path, report)
     return report
 
 

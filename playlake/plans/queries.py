@@ -563,3 +563,14 @@ def session_length_by_country(spark: SparkSession, folder: str, now=None) -> Dat
 def stale_open_sessions(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Per country: open sessions, and those started over a day before the newest event."""
     return monitoring.stale_open_sessions(_sessions(spark, folder))
+
+
+def stream_landing_to_raw(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Landed events streamed into the raw table, each new key from its first landing file."""
+    ws = new_workspace(spark, "stream-landing")
+    raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
+    query = streams.ingest_landed_events(
+        spark, f"{folder}/session_events.parquet", raw_path, now=_clock(now), trigger="availableNow"
+    )
+    query.awaitTermination()
+    return read_table(spark, raw_path, schemas.RAW_EVENTS)

@@ -18,9 +18,10 @@ _LINE_FIELDS = StructType(
 # then optionally Z or a +hh:mm / -hh:mm offset (no offset means UTC).
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 _ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-# A line holding nothing but JSON whitespace, and one that is braced by it.
-_BLANK = r"^\s*$"
-_BRACED = r"^\s*\{.*\}\s*$"
+# A line that is one braced text; (?s) as any character may stand between the braces.
+_BRACED = r"(?s)^\s*\{.*\}\s*$"
+# Only JSON proper is accepted.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_event_time(text) -> Column:
@@ -45,13 +46,13 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep=("line_id",)) ->
     """
     line = F.col(line_col)
     wrapped = F.from_json(
-        F.concat(F.lit("["), line, F.lit("]")), ArrayType(_LINE_FIELDS), {"mode": "PERMISSIVE"}
+        F.concat(F.lit("["), line, F.lit("]")), ArrayType(_LINE_FIELDS), _STRICT
     )
     one_object = line.rlike(_BRACED) & (F.size(wrapped) == F.lit(1))
     parsed = F.when(one_object, wrapped.getItem(0))
     kept = [F.col(c) for c in keep]
     return (
-        lines.where(~F.col(line_col).rlike(_BLANK))
+        lines.where(F.col(line_col) != "")
         .select(*kept, parsed.alias("_e"))
         .select(
             *[F.col(c) for c in keep],

@@ -155,6 +155,13 @@ def _clear_partition(spark: SparkSession, path: str, layout: Layout, value) -> N
         spark.catalog.dropTempView(view)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system is a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory()
+
+
 def _partition_values(table: DataFrame, partition: str) -> set:
     """Date partition values present in a table, read from its file listing."""
     values = set()
@@ -166,20 +173,6 @@ def _partition_values(table: DataFrame, partition: str) -> set:
     return values
 
 
-def replace_partitions(
-    spark: SparkSession,
-    path: str,
-    new_rows: DataFrame,
-    layout: Layout,
-    touched,
-) -> list:
-    """Make partitions ``touched`` of the table at ``path`` hold ``new_rows``.
-
-    Same as :func:`publish` with every row's partition replaced.
-    """
-    return publish(spark, path, new_rows, layout, set(touched))
-
-
 def publish(spark: SparkSession, path: str, new_rows: DataFrame, layout: Layout, replace) -> list:
     """Write ``new_rows`` into the table at ``path``, replacing partitions ``replace``.
 

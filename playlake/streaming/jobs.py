@@ -10,6 +10,7 @@ after a failure ends in the same tables.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass, field
 from typing import Optional
 
@@ -31,6 +32,7 @@ from playlake.sources.tables import (
     STARTED_LAYOUT,
     Layout,
     append_table,
+    is_folder,
     read_table,
     remove_own_folder,
 )
@@ -214,6 +216,55 @@ def maintain_completed(spark, raw_path, table_path, now=None, trigger=SERVING_RE
     return maintain_serving(spark, raw_path, table_path, COMPLETED, COMPLETED_LAYOUT, now, trigger, checkpoint)
 
 
+def new_keys_first_file(target: DataFrame, incoming: DataFrame, key: str = "UNIQUE_ID_ROW") -> DataFrame:
+    """Incoming rows of keys that the target lacks, each from the first file that landed with it.
+
+    Loading the files one after another gives the same rows.  The first file per key is
+    combined map-side, and rows are matched back on key and file, which spreads a common key.
+    """
+    landed = F.struct("landed_at", "landing_file")
+    firsts = incoming.groupBy(key).agg(F.min(landed)["landing_file"].alias("landing_file"))
+    known = target.select(key).join(firsts.select(key), key, "left_semi").distinct()
+    new = firsts.join(known, key, "left_anti")
+    return incoming.join(new, [key, "landing_file"], "left_semi").drop("landed_at", "landing_file")
+
+
+def ingest_landed_events(
+    spark: SparkSession,
+    landed_path: str,
+    raw_path: str,
+    now=None,
+    trigger=None,
+    checkpoint: Optional[str] = None,
+    files_per_batch: Optional[int] = None,
+) -> StreamingQuery:
+    """Load landed events, kept with their landing file and time, into the raw table.
+
+    A micro-batch takes every Parquet file that has arrived (or ``files_per_batch``), with the
+    rows of many landing files.  A key that the table has is not loaded again; a new one is loaded
+    from the first landing file that carries it.  The checkpoint records finished files, so a
+    restart goes on after them, and a replayed batch adds nothing.
+    """
+    checkpoint = checkpoint or checkpoint_in(raw_path, "landed")
+    reader = spark.readStream.schema(schemas.LANDED_EVENTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder, _, name = landed_path.rstrip("/").rpartition("/")
+    if not is_folder(spark, landed_path):
+        reader, landed_path = reader.option("pathGlobFilter", name), folder
+    events = enrich(reader.parquet(landed_path), audit_time(now), keep=("landed_at", "landing_file"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        copy, path = _materialized(batch, raw_path, batch_id)
+        target = read_table(batch.sparkSession, raw_path, schemas.RAW_EVENTS)
+        append_table(new_keys_first_file(target, copy), raw_path, RAW_LAYOUT)
+        remove_own_folder(batch.sparkSession, path)
+
+    dated = events.where(F.col("EVENT_DATE").isNotNull())
+    writer = dated.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def ingest_landing_stream(
     spark: SparkSession,
     landing_path: str,
@@ -247,21 +298,22 @@ def ingest_landing_stream(
     return _trigger(writer, trigger).start()
 
 
-def stop_after_first_batch(query: StreamingQuery, timeout: float = 600.0) -> None:
-    """Stop a query once its first micro-batch has finished.
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a query once its first micro-batch has finished, however long that takes.
+
+    Raises if the query ends before that.
 
     For a query started over input that is already complete: the file source
     takes every file present at start into its first batch, so this avoids
     waiting for the next processing-time trigger just to see no new data.
     """
-    import time
-
-    deadline = time.time() + timeout
     try:
-        while not query.recentProgress and query.isActive and time.time() < deadline:
+        while not query.recentProgress and query.isActive:
             time.sleep(0.1)
         if query.exception() is not None:
             raise query.exception()
+        if not query.recentProgress:
+            raise RuntimeError(f"stream {query.name or query.id} ended before its first micro-batch")
     finally:
         query.stop()
     log.info("stream %s stopped after %d micro-batches", query.name or query.id, len(query.recentProgress))

@@ -23,7 +23,7 @@ times = st.one_of(
     st.sampled_from(["nope", "2016-02-30 10:00:00", "2016-13-01T00:00:00Z", "2016-10-01", ""]),
     st.none(),
 )
-texts = st.one_of(st.none(), st.sampled_from(["IT", " it", "IT​", "start", "end", "", "pé"]))
+texts = st.one_of(st.none(), st.sampled_from(["IT", " it", "IT​", "start", "end", "", "pé", "a\u2028b", "a\x85b"]))
 
 
 @st.composite
@@ -36,7 +36,7 @@ def lines(draw):
     if draw(st.booleans()):
         obj["extra"] = {"nested": [1, 2]}
     text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
-    cut = draw(st.sampled_from(["whole", "whole", "whole", "cut", "array", "trailing", "two", "padded"]))
+    cut = draw(st.sampled_from(["whole", "whole", "whole", "cut", "array", "trailing", "two", "padded", "single quotes", "not a number", "spaces"]))
     if cut == "cut":
         text = text[: max(1, len(text) // 2)]
     elif cut == "array":
@@ -47,12 +47,22 @@ def lines(draw):
         text = text + text
     elif cut == "padded":
         text = "  " + text + "\t"
+    elif cut == "single quotes":
+        text = "{'event': 'start'}"
+    elif cut == "not a number":
+        text = '{"event": "start", "extra": NaN}'
+    elif cut == "spaces":
+        text = "   "
     return text
 
 
+def _refuse(constant: str):
+    raise ValueError(constant)
+
+
 def _expected(line: str):
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_constant=_refuse)
     except ValueError:
         obj = None
     if not isinstance(obj, dict):
@@ -78,5 +88,5 @@ def test_parser_matches_python(spark, batch):
     rows = [(i, "f", line) for i, line in enumerate(batch)]
     df = spark.createDataFrame(rows, "line_id bigint, landing_file string, line string")
     got = {r["line_id"]: tuple(r[k] for k in FIELDS) for r in parse_lines(df, "line").collect()}
-    want = {i: _expected(line) for i, line in enumerate(batch) if line.strip()}
+    want = {i: _expected(line) for i, line in enumerate(batch) if line}
     assert got == want
