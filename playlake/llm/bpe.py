@@ -35,7 +35,7 @@ from playlake.llm.vocabulary import (
 )
 
 #: Encoded chunks and transitions that a Python worker keeps before it starts afresh.
-KEPT_CHUNKS = 100_000
+KEPT_CHUNKS = 250_000
 KEPT_ARCS = 300_000
 #: Symbols after which most longest matches are settled.
 AHEAD = 6
