@@ -120,6 +120,13 @@ def test_secrets_are_found_under_nested_encodings(wrap):
     assert not secret_scan.find_secrets(secret_scan.redact(text))[1]
 
 
+def test_long_texts_without_spaces_are_scanned_whole():
+    # Quadratic patterns would take minutes here.
+    for mark in ("%41", "\\u0041"):
+        text = "字" * 200_000 + mark + " " + SECRET
+        assert [f.kind for f in secret_scan.find_secrets(text)[1]] == [0]
+
+
 def test_plain_secrets_follow_their_patterns(documents):
     rows = {row.doc_id: row for row in secret_scan.scan_texts(documents).collect()}
     assert rows[9].n_assign == 1 and rows[0].spans == "" and rows[0].n_hex == 0
