@@ -34,8 +34,10 @@ from playlake.llm.vocabulary import (
     words_of,
 )
 
-#: Encoded chunks and transitions that a Python worker keeps before it starts afresh.
-KEPT_CHUNKS = 250_000
+#: Encoded chunks, words inside chunks, and transitions that a Python worker keeps before it
+#: starts afresh; together they take about 150 MB.
+KEPT_CHUNKS = 160_000
+KEPT_WORDS = 40_000
 KEPT_ARCS = 300_000
 #: Symbols after which most longest matches are settled.
 AHEAD = 6
@@ -179,18 +181,22 @@ class Codec:
         self.automaton = MergeAutomaton(vocabulary)
         self.names |= self.automaton.labels
         self.chunks = RecentlyUsed(KEPT_CHUNKS)
-        self.words = RecentlyUsed(KEPT_CHUNKS)
+        self.words = RecentlyUsed(KEPT_WORDS)
 
     def _word(self, word: str) -> tuple[bytes, str]:
+        path = self.automaton.encode(word)
+        return struct.pack(f"<{len(path)}I", *path), self.decode(path)
+
+    def _part(self, word: str) -> tuple[bytes, str]:
         if (made := self.words.get(word)) is None:
-            path = self.automaton.encode(word)
-            made = struct.pack(f"<{len(path)}I", *path), self.decode(path)
+            made = self._word(word)
             self.words.put(word, made)
         return made
 
     def _chunk(self, chunk: str) -> tuple[bytes, str]:
-        made = [self._word(word) for word in words_of(chunk)]
-        whole = made[0] if len(made) == 1 else joined(made)
+        words = words_of(chunk)
+        # A chunk of one word is kept as a chunk only.
+        whole = self._word(words[0]) if len(words) == 1 else joined([*map(self._part, words)])
         self.chunks.put(chunk, whole)
         return whole
 
