@@ -79,20 +79,23 @@ def fit_centroids(labelled: DataFrame) -> Centroids:
     """Centroids from ``doc_id, text, lang``, with a bounded sample of the rows.
 
     At most ``ROWS_PER_LANGUAGE`` rows of each language and ``TRAINING_ROWS`` together
-    are read, chosen by a hash of their ids; rows without text or language are not used.
+    are read, chosen by a hash of the row; rows without text or language are not used, and
+    repeated rows count once.
     """
-    order = F.xxhash64("doc_id")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "text"))
-    usable = labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null")
-    sample = usable.where(usable.text.rlike(r"\p{L}")).withColumn("place", place)
-    sample = sample.where(F.col("place") <= ROWS_PER_LANGUAGE).orderBy("place", "lang", order)
+    usable = labelled.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Rows are drawn by their hashes alone, so that only the texts drawn leave their tasks.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = usable.select("lang", "draw").distinct().withColumn("place", place)
+    drawn = drawn.where(F.col("place") <= ROWS_PER_LANGUAGE).orderBy("place", "lang").limit(TRAINING_ROWS)
+    sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
 
     def counts(part: pa.RecordBatch) -> dict[str, list]:
         made = [trigram_counts(text).astype("<u4").tobytes() for text in part.column(1).to_pylist()]
         return {"lang": part.column(0), "counts": made}
 
     columns = [F.col("lang"), F.col("text")]
-    rows = map_parts(sample.limit(TRAINING_ROWS), columns, counts, "lang string, counts binary")
+    rows = map_parts(sample, columns, counts, "lang string, counts binary")
     found = sorted((row.lang, bytes(row.counts)) for row in rows.collect())
     if not found:
         return Centroids([], np.zeros((0, BUCKETS)), np.ones(BUCKETS), 0.0)
