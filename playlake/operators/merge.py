@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlake.sources.tables import Layout, publish, read_table
+from playlake.sources.tables import Layout, finish_publishing, publish, read_table
 
 
 log = logging.getLogger("playlake.merge")
@@ -205,7 +205,7 @@ def merge_into_table(
 ) -> MergeReport:
     """Merge ``incoming`` into the partitioned table at ``path``.
 
-    Steps: check that no target row is matched twice (else nothing is
+    Steps: complete a publish that was stopped; check that no target row is matched twice (else nothing is
     written); find the partitions holding matched target rows; merge only
     those; publish them (clearing any that became empty) and add every other
     new row, such as inserts, as new files in its partition.  Finding matched rows joins the table's key columns
@@ -217,6 +217,7 @@ def merge_into_table(
     """
     columns = layout.columns
     part = layout.partition
+    finish_publishing(spark, path, layout)
     whole = read_table(spark, path, layout.schema)
     if target_from is None:
         target = whole

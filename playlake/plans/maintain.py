@@ -22,7 +22,7 @@ from playlake.operators.merge import (
 )
 from playlake.operators.serving import ServingKind, null_key_rows, serving_rows, upsert_serving
 from playlake.operators.sessions import fold_sessions, sessionize
-from playlake.sources.tables import SESSIONS_LAYOUT, Layout, append_table, overwrite_table, read_table
+from playlake.sources.tables import SESSIONS_LAYOUT, Layout, append_table, finish_publishing, overwrite_table, read_table
 
 log = logging.getLogger("playlake.maintain")
 
@@ -120,6 +120,7 @@ def upsert_into_table(
     is refused.
     """
     if mode == "append":
+        finish_publishing(spark, path, layout)
         target = read_table(spark, path, layout.schema)
         append_table(insert_new(target, incoming, unique_id), path, layout)
         return None

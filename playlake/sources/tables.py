@@ -8,15 +8,18 @@ file is sorted for the lookups that read it.
 
 Updates never rewrite a whole table.  :func:`publish` stages the new content
 once, replaces the partitions whose old rows change with Spark's dynamic
-partition overwrite, appends rows for every other partition as new files, and
-clears replaced partitions that became empty.  This supports a
-single writer per table; readers running during a publish may see a mix of old
-and new partitions.
+partition overwrite, clears replaced partitions that became empty, and moves
+the staged files of every other partition into the table.  Each of these steps
+can be repeated, so :func:`finish_publishing` completes a publish that was
+stopped; writers call it before they read the table.  This supports a single
+writer per table; readers running during a publish may see a mix of old and
+new partitions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -28,6 +31,12 @@ from pyspark.sql.types import StructType
 from playlake import schemas
 
 
+#: Folder name that stands for NULL in a partition column.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: In a staging folder: what is to be published, and that it has been.
+PLAN_FILE, DONE_FILE = "_publish.json", "_published"
+
+
 @dataclass(frozen=True)
 class Layout:
     """Schema, partition column and in-partition order of a table.
@@ -127,10 +136,19 @@ def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """The path's file system and the path, for any store that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def _partition_folder(layout: Layout, value) -> str:
+    return f"{layout.partition}={value.isoformat() if value else NULL_PARTITION}"
+
+
 def _partition_exists(spark: SparkSession, path: str, layout: Layout, value) -> bool:
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{layout.partition}={value.isoformat()}")
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    files, folder = _hadoop(spark, f"{path.rstrip('/')}/{_partition_folder(layout, value)}")
+    return files.exists(folder)
 
 
 def _clear_partition(spark: SparkSession, path: str, layout: Layout, value) -> None:
@@ -147,8 +165,9 @@ def _clear_partition(spark: SparkSession, path: str, layout: Layout, value) -> N
     try:
         data_cols = [f for f in layout.schema.fields if f.name != layout.partition]
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+        literal = f"'{value.isoformat()}'" if value else "NULL"
         spark.sql(
-            f"INSERT OVERWRITE TABLE {view} PARTITION (`{layout.partition}` = '{value.isoformat()}') "
+            f"INSERT OVERWRITE TABLE {view} PARTITION (`{layout.partition}` = {literal}) "
             f"SELECT {nulls} WHERE false"
         )
     finally:
@@ -169,7 +188,7 @@ def _partition_values(table: DataFrame, partition: str) -> set:
         for part in name.split("/"):
             if part.startswith(f"{partition}="):
                 text = unquote(part.split("=", 1)[1])
-                values.add(None if text == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(text))
+                values.add(None if text == NULL_PARTITION else dt.date.fromisoformat(text))
     return values
 
 
@@ -178,46 +197,103 @@ def publish(spark: SparkSession, path: str, new_rows: DataFrame, layout: Layout,
 
     ``new_rows`` is the complete new content of the partitions in
     ``replace`` and may read the table itself.  Rows for other partitions
-    are added as new files, leaving the files already there untouched.  The
-    rows are first written once to a staging folder; the replaced
-    partitions are then published with dynamic partition overwrite and the
-    rest appended, both from that one staged copy.  Partitions in
-    ``replace`` that receive no rows are cleared.  Returns the partition
-    values that were cleared.
+    are added as new files, leaving the files already there untouched.
+    Partitions in ``replace`` that receive no rows are cleared.  Returns the
+    dates that were cleared.
+
+    The rows are first written to a staging folder, together with the list of
+    partitions to replace.  A stop before that list is written changes nothing;
+    after a later one, :func:`finish_publishing` does the rest.
     """
-    replace = set(replace)
     staging = new_scratch(path)
     write_table(new_rows, staging, layout, mode="overwrite")
+    values = [value and value.isoformat() for value in set(replace)]
+    _write_text(spark, f"{staging}/{PLAN_FILE}", json.dumps(values))
+    emptied = _apply_staged(spark, path, staging, layout, set(replace))
+    remove_own_folder(spark, staging)
+    return emptied
+
+
+def finish_publishing(spark: SparkSession, path: str, layout: Layout) -> int:
+    """Complete publishes into the table that were stopped; returns how many there were.
+
+    Their staging folders stay, marked as published: they belong to an earlier run.
+    """
+    files, pattern = _hadoop(spark, f"{path.rstrip('/')}/_staging/*/{PLAN_FILE}")
+    stopped = 0
+    for found in files.globStatus(pattern) or []:
+        staging = found.getPath().getParent().toString()
+        done = f"{staging}/{DONE_FILE}"
+        if files.exists(_hadoop(spark, done)[1]):
+            continue
+        values = json.loads(_read_text(spark, f"{staging}/{PLAN_FILE}"))
+        replace = {value and dt.date.fromisoformat(value) for value in values}
+        _apply_staged(spark, path, staging, layout, replace)
+        _write_text(spark, done, "")
+        stopped += 1
+    return stopped
+
+
+def _apply_staged(spark: SparkSession, path: str, staging: str, layout: Layout, replace: set) -> list:
+    """Bring staged rows into the table, in steps that give the same table when repeated."""
     staged = read_table(spark, staging, layout.schema)
     present = _partition_values(staged, layout.partition)
-    col = F.col(layout.partition)
-    values = [v for v in replace if v is not None]
-    in_replace = col.isin(values) if values else F.lit(False)
-    if None in replace:
-        in_replace = in_replace | col.isNull()
-        outside = ~in_replace
-    else:
-        outside = ~in_replace | col.isNull()
     if present & replace:
-        (
-            staged.where(in_replace)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(layout.partition)
-            .parquet(path)
-        )
-    if present - replace:
-        (
-            staged.where(outside)
-            .write.mode("append")
-            .partitionBy(layout.partition)
-            .parquet(path)
-        )
-    emptied = sorted(v for v in replace - present if v is not None)
+        col = F.col(layout.partition)
+        in_replace = col.isin([v for v in replace if v is not None])
+        if None in replace:
+            in_replace = in_replace | col.isNull()
+        _replace_partitions(staged.where(in_replace), path, layout)
+    emptied = replace - present
     for value in emptied:
         _clear_partition(spark, path, layout, value)
-    remove_own_folder(spark, staging)
-    return emptied
+    # Moved files leave the staging folder, so none is added twice.
+    for value in present - replace:
+        _move_files(spark, staging, path, _partition_folder(layout, value))
+    spark.catalog.refreshByPath(path)
+    return sorted(value for value in emptied if value is not None)
+
+
+def _replace_partitions(rows: DataFrame, path: str, layout: Layout) -> None:
+    """Overwrite the partitions that ``rows`` has, each file in the layout's order."""
+    (
+        laid_out(rows, layout, spread=False)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(layout.partition)
+        .parquet(path)
+    )
+
+
+def _move_files(spark: SparkSession, source: str, target: str, folder: str) -> None:
+    """Move the files of one partition folder; Spark gives every file a name of its own."""
+    files, old = _hadoop(spark, f"{source}/{folder}")
+    new = _hadoop(spark, f"{target.rstrip('/')}/{folder}")[1]
+    files.mkdirs(new)
+    for found in files.listStatus(old):
+        name = found.getPath().getName()
+        if name.startswith("part-") and not files.rename(found.getPath(), _hadoop(spark, f"{new}/{name}")[1]):
+            raise OSError(f"could not move {found.getPath()} to {new}")
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is either absent or whole."""
+    files, place = _hadoop(spark, path)
+    partial = _hadoop(spark, f"{path}.partial")[1]
+    out = files.create(partial, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not files.rename(partial, place):
+        raise OSError(f"could not write {path}")
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    files, place = _hadoop(spark, path)
+    stream = files.open(place)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, layout: Layout) -> None:
@@ -229,7 +305,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, layout: Layou
     staging = f"{path.rstrip('/')}.replacement-{uuid.uuid4().hex}"
     write_table(df, staging, layout)
     staged = read_table(spark, staging, layout.schema)
-    staged.write.mode("overwrite").partitionBy(layout.partition).parquet(path)
+    write_table(staged, path, layout, mode="overwrite", spread=False)
     remove_own_folder(spark, staging)
 
 
