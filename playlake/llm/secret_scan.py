@@ -1,8 +1,8 @@
 """Secrets in texts, also inside nested encodings.
 
 A worklist holds the layers of a text, at first the text itself.  Each layer is
-scanned, then every encoded stretch in it (percent escapes, Unicode escapes, base64,
-and compressed data inside base64) is unwrapped into a new layer, until no new layer
+scanned.  Then its percent and Unicode escapes are decoded, all together, into a new layer,
+and so is every stretch of base64, also with compressed data inside, until no new layer
 turns up.  A layer that the same stretch gave before is not read again, which ends cycles.
 Findings in a layer are mapped back to the stretch of the text that they came from.
 """
@@ -15,6 +15,7 @@ import bz2
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -33,18 +34,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_VALUE = 12
 
-# Stretches start only where a run of other characters does, so long unbroken texts take linear time.
-PERCENT = re.compile(r"(?<![^\s%])[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)+")
-PERCENT_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE = re.compile(r"(?<![^\s\\])[^\s\\]*+(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*+)+")
-UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
 #: Text that one compressed stretch may unpack to; one that unpacks to more is
 #: reported as refused, since a few bytes can unpack to any size.
 LARGEST_LAYER = 64 << 20
 
-Place = Callable[[int, int], tuple[int, int]]
+Step = Callable[[int, int], tuple[int, int]]
 
 
 class Finding(NamedTuple):
@@ -54,10 +51,18 @@ class Finding(NamedTuple):
 
 
 class Layer(NamedTuple):
-    """A decoded text, and where a stretch of it lies in the whole text."""
+    """A decoded text, and the way back: from a stretch of it to one of the layer around it, and on."""
 
     text: str
-    place: Place
+    way: tuple[Step, tuple] | None
+
+    def place(self, first: int, last: int) -> tuple[int, int]:
+        """Where a stretch lies in the whole text."""
+        way = self.way
+        while way:
+            step, way = way
+            first, last = step(first, last)
+        return first, last
 
 
 def scan(text: str) -> list[Finding]:
@@ -73,44 +78,41 @@ def scan(text: str) -> list[Finding]:
     return sorted(found)
 
 
-def unescape(layer: Layer, start: int, end: int, escapes: re.Pattern, decode) -> Layer:
-    """A stretch with its escapes decoded; findings keep their exact place."""
+def from_escapes(escaped: str) -> str:
+    if escaped[0] == "%":
+        return bytes.fromhex(escaped.replace("%", "")).decode("utf-8", "replace")
+    codes = [int(code, 16) for code in re.findall(r"[0-9A-Fa-f]{4}|(?<=x)[0-9A-Fa-f]{2}", escaped)]
+    units = b"".join(code.to_bytes(2, "little") for code in codes)
+    return units.decode("utf-16-le", "replace")
+
+
+def unescape(layer: Layer) -> Layer | None:
+    """The whole layer with its escapes decoded, if it has any; findings keep their exact place."""
     pieces: list[str] = []
     marks: list[tuple[int, int, int]] = []  # decoded offset, offset in the layer, escaped
     size = at = 0
-    stretch = layer.text[start:end]
-    for match in escapes.finditer(stretch):
+    for match in ESCAPES.finditer(layer.text):
         for text, offset, escaped in (
-            (stretch[at : match.start()], at, False),
-            (decode(match[0]), match.start(), True),
+            (layer.text[at : match.start()], at, False),
+            (from_escapes(match[0]), match.start(), True),
         ):
-            marks.append((size, start + offset, escaped))
+            marks.append((size, offset, escaped))
             pieces.append(text)
             size += len(text)
         at = match.end()
-    marks.append((size, start + at, False))
-    pieces.append(stretch[at:])
-
-    def place(first: int, last: int) -> tuple[int, int]:
-        from bisect import bisect_right
+    if not marks:
+        return None
+    marks.append((size, at, False))
+    pieces.append(layer.text[at:])
 
+    def step(first: int, last: int) -> tuple[int, int]:
         i = bisect_right(marks, (first, 1 << 62, True)) - 1
         j = bisect_right(marks, (last - 1, 1 << 62, True)) - 1
         begin = marks[i][1] + (0 if marks[i][2] else first - marks[i][0])
         stop = marks[j + 1][1] if marks[j][2] else marks[j][1] + last - marks[j][0]
-        return layer.place(begin, stop)
+        return begin, stop
 
-    return Layer("".join(pieces), place)
-
-
-def from_percent(escaped: str) -> str:
-    return bytes.fromhex(escaped.replace("%", "")).decode("utf-8", "replace")
-
-
-def from_unicode(escaped: str) -> str:
-    codes = [int(code, 16) for code in re.findall(r"[0-9A-Fa-f]{4}|(?<=x)[0-9A-Fa-f]{2}", escaped)]
-    units = b"".join(code.to_bytes(2, "little") for code in codes)
-    return units.decode("utf-16-le", "replace")
+    return Layer("".join(pieces), (step, layer.way))
 
 
 def unpack(data: bytes, largest: int) -> bytes | None:
@@ -152,20 +154,16 @@ def as_text(data: bytes) -> str | None:
 def unwrap(layer: Layer, largest: int) -> Iterator[Layer | None]:
     """The layers inside a layer; None for one that is too large."""
     text = layer.text
-    if "%" in text:
-        for m in PERCENT.finditer(text):
-            yield unescape(layer, m.start(), m.end(), PERCENT_ESCAPES, from_percent)
-    if "\\" in text:
-        for m in UNICODE.finditer(text):
-            yield unescape(layer, m.start(), m.end(), UNICODE_ESCAPES, from_unicode)
+    if ("%" in text or "\\" in text) and (decoded := unescape(layer)):
+        yield decoded
     for m in BASE64.finditer(text):
         data = from_base64(m[0])
         opened = data and unpack(data, largest)
         if data and opened is None:
             yield None
         elif opened and (inner := as_text(opened)):
-            span = layer.place(m.start(), m.end())
-            yield Layer(inner, lambda first, last, span=span: span)
+            span = m.span()
+            yield Layer(inner, (lambda first, last, span=span: span, layer.way))
 
 
 def find_secrets(
@@ -174,7 +172,7 @@ def find_secrets(
     """Findings in plain sight, all findings, and how many layers were refused."""
     plain = scan(text)
     found, refused = set(plain), 0
-    work: list[Layer] = [Layer(text, lambda first, last: (first, last))]
+    work: list[Layer] = [Layer(text, None)]
     seen = {(text, 0, len(text))}
     while work:
         for inner in unwrap(work.pop(), largest):

@@ -120,6 +120,20 @@ def test_secrets_are_found_under_nested_encodings(wrap):
     assert not secret_scan.find_secrets(secret_scan.redact(text))[1]
 
 
+@pytest.mark.parametrize(
+    "text",
+    # Made-up credentials.
+    [
+        '"password": "S3cr\\u0065tValue123"',
+        "token = abc%2Fdef%2Bghi123456",
+        "token = abcdef123456%2Bghi123456",
+        "p%61ssword = S3cr\\x65tValue123",
+    ],
+)
+def test_escaped_values_are_read_together_with_their_keyword(text):
+    assert secret_scan.redact(f"see {text} there").replace('"', "") == "see [secret] there"
+
+
 def test_long_texts_without_spaces_are_scanned_whole():
     # Quadratic patterns would take minutes here.
     for mark in ("%41", "\\u0041"):
