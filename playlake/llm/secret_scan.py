@@ -142,15 +142,6 @@ def from_base64(stretch: str) -> bytes | None:
         return None
 
 
-def as_text(data: bytes) -> str | None:
-    """The data as text, if it is text rather than the noise that random letters decode to."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
-
-
 def unwrap(layer: Layer, largest: int) -> Iterator[Layer | None]:
     """The layers inside a layer; None for one that is too large."""
     text = layer.text
@@ -161,9 +152,10 @@ def unwrap(layer: Layer, largest: int) -> Iterator[Layer | None]:
         opened = data and unpack(data, largest)
         if data and opened is None:
             yield None
-        elif opened and (inner := as_text(opened)):
+        elif opened:
             span = m.span()
-            yield Layer(inner, (lambda first, last, span=span: span, layer.way))
+            # Secrets are ASCII, so each byte can stand for a character, whatever is around them.
+            yield Layer(opened.decode("latin-1"), (lambda first, last, span=span: span, layer.way))
 
 
 def find_secrets(

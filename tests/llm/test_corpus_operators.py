@@ -134,6 +134,13 @@ def test_escaped_values_are_read_together_with_their_keyword(text):
     assert secret_scan.redact(f"see {text} there").replace('"', "") == "see [secret] there"
 
 
+@pytest.mark.parametrize("around", [b"\xef\xbb\xbf", b"\xff", "👩\u200d💻".encode(), b"\x1b[31m", bytes(512)])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_secrets_are_found_beside_bytes_that_are_not_text(around, pack):
+    inner = base64.b64encode(pack(around + SECRET.encode() + around)).decode()
+    assert secret_scan.redact(f"see {inner} there") == "see [secret] there"
+
+
 def test_long_texts_without_spaces_are_scanned_whole():
     # Quadratic patterns would take minutes here.
     for mark in ("%41", "\\u0041"):
