@@ -10,7 +10,6 @@ Findings in a layer are mapped back to the stretch of the text that they came fr
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -35,7 +34,15 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_VALUE = 12
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+LETTER = "[A-Za-z0-9+/_-]"
+LINE_BREAK = re.compile(r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+")
+#: Base64, also wrapped into lines; line breaks may be escaped, as in JSON.
+BASE64 = re.compile(
+    rf"(?<!{LETTER})(?=(?:(?:{LINE_BREAK.pattern})?+{LETTER}){{20}})"
+    rf"{LETTER}++(?:{LINE_BREAK.pattern}{LETTER}++)*+={{0,2}}"
+)
+SEPARATOR = re.compile("[/_-]")
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 
 #: Text that one compressed stretch may unpack to; one that unpacks to more is
 #: reported as refused, since a few bytes can unpack to any size.
@@ -132,14 +139,53 @@ def unpack(data: bytes, largest: int) -> bytes | None:
     return None if len(opened) > largest else opened
 
 
-def from_base64(stretch: str) -> bytes | None:
-    plain = stretch.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(plain) % 4 == 1:
-        plain = plain[:-1]
-    try:
-        return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
-    except binascii.Error:
-        return None
+def from_base64(letters: str) -> bytes:
+    if len(letters) % 4 == 1:
+        letters = letters[:-1]
+    return base64.b64decode(letters + "=" * (-len(letters) % 4), b"-_")
+
+
+def part_starts(line: str, offset: int) -> list[tuple[int, int]]:
+    """For each shift, where encoded data can start in a line: at its first letter or behind a separator.
+
+    Each start is given among the letters of all lines, of which ``offset`` come before, and in the line.
+    """
+    starts = {offset % 4: (offset, 0)}
+    for match in SEPARATOR.finditer(line):
+        at = offset + match.end()
+        starts.setdefault(at % 4, (at, match.end()))
+        if len(starts) == 4:
+            break
+    return [starts.get(shift, (offset, 0)) for shift in range(4)]
+
+
+def decode_run(text: str, begin: int, end: int) -> Iterator[tuple[bytes, Step]]:
+    """What a run of base64 letters holds if data starts at its first, second, third or fourth letter.
+
+    Data that starts anywhere in the run, as behind a path or a prefix, is in one of the four.
+    A stretch of it is mapped back to the lines that it lies in, from where data can start.
+    """
+    lines, offsets, starts = [], [], []
+    breaks = [m.span() for m in LINE_BREAK.finditer(text, begin, end)]
+    firsts, lasts = [begin, *(b for _, b in breaks)], [*(a for a, _ in breaks), end]
+    size = 0
+    for first, last in zip(firsts, lasts, strict=True):
+        lines.append(text[first:last])
+        offsets.append(size)
+        starts.append(part_starts(lines[-1], size))
+        size += last - first
+    letters = "".join(lines).rstrip("=").replace("+", "-").replace("/", "_")
+
+    for shift in range(4):
+
+        def step(first: int, last: int, shift=shift) -> tuple[int, int]:
+            letter = shift + first * 4 // 3
+            i = bisect_right(offsets, letter) - 1
+            j = bisect_right(offsets, shift + (last * 4 - 1) // 3) - 1
+            at, start = starts[i][shift]
+            return firsts[i] + (start if at <= letter else 0), lasts[j]
+
+        yield from_base64(letters[shift:]), step
 
 
 def unwrap(layer: Layer, largest: int) -> Iterator[Layer | None]:
@@ -147,15 +193,18 @@ def unwrap(layer: Layer, largest: int) -> Iterator[Layer | None]:
     text = layer.text
     if ("%" in text or "\\" in text) and (decoded := unescape(layer)):
         yield decoded
-    for m in BASE64.finditer(text):
-        data = from_base64(m[0])
-        opened = data and unpack(data, largest)
-        if data and opened is None:
-            yield None
-        elif opened:
-            span = m.span()
+    for run in BASE64.finditer(text):
+        for data, step in decode_run(text, *run.span()):
             # Secrets are ASCII, so each byte can stand for a character, whatever is around them.
-            yield Layer(opened.decode("latin-1"), (lambda first, last, span=span: span, layer.way))
+            yield Layer(data.decode("latin-1"), (step, layer.way))
+            for start in PACKED.finditer(data):
+                packed = data[start.start() :]
+                opened = unpack(packed, largest)
+                if opened is None:
+                    yield None
+                elif opened is not packed:
+                    span = step(start.start(), len(data))
+                    yield Layer(opened.decode("latin-1"), (lambda a, b, span=span: span, layer.way))
 
 
 def find_secrets(

@@ -141,6 +141,25 @@ def test_secrets_are_found_beside_bytes_that_are_not_text(around, pack):
     assert secret_scan.redact(f"see {inner} there") == "see [secret] there"
 
 
+@pytest.mark.parametrize("prefix", ["example.com/cb/", "sess_", "key-", "x", "see\n"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_encoded_secrets_are_found_behind_a_prefix(prefix, pack):
+    inner = base64.b64encode(pack(SECRET.encode())).decode()
+    text = f"a {prefix}{inner} there"
+    assert inner not in secret_scan.redact(text) and secret_scan.redact(text).startswith("a ")
+    assert not secret_scan.find_secrets(secret_scan.redact(text))[1]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n  ", "\\n"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_wrapped_base64_is_read_across_its_lines(line_break, pack):
+    noise = np.random.default_rng(6).bytes(300).hex("-", 4)
+    for size in range(40, 60):
+        inner = base64.b64encode(pack((noise[:size] + SECRET + noise).encode())).decode()
+        lines = line_break.join(inner[k : k + 76] for k in range(0, len(inner), 76))
+        assert 0 in [f.kind for f in secret_scan.find_secrets(f"see:\n{lines}\n\nthere")[1]]
+
+
 def test_long_texts_without_spaces_are_scanned_whole():
     # Quadratic patterns would take minutes here.
     for mark in ("%41", "\\u0041"):
