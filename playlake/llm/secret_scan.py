@@ -33,20 +33,29 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_VALUE = 12
 
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+# A percent sign that was escaped again and again (%2525...) is one escape.
+PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 LETTER = "[A-Za-z0-9+/_-]"
 LINE_BREAK = re.compile(r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+")
 #: Base64, also wrapped into lines; line breaks may be escaped, as in JSON.
 BASE64 = re.compile(
-    rf"(?<!{LETTER})(?=(?:(?:{LINE_BREAK.pattern})?+{LETTER}){{20}})"
+    rf"(?<!{LETTER})(?={LETTER}{{20}}|{LETTER}++{LINE_BREAK.pattern})"
+    rf"(?=(?:(?:{LINE_BREAK.pattern})?+{LETTER}){{20}})"
     rf"{LETTER}++(?:{LINE_BREAK.pattern}{LETTER}++)*+={{0,2}}"
 )
 SEPARATOR = re.compile("[/_-]")
-PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
+PACKED = re.compile(r"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 
-#: Text that one compressed stretch may unpack to; one that unpacks to more is
-#: reported as refused, since a few bytes can unpack to any size.
+#: Compressed data of any size is read in blocks.  An encoded stretch inside it that goes on
+#: from one block to the next is kept whole up to this size; a longer one is reported as refused.
 LARGEST_LAYER = 64 << 20
+#: Characters that are read again with the next block, for what lies across its start.
+OVERLAP = 4096
+#: Compressed bytes taken at once; damaged data is read up to the last such piece before the damage.
+TAKEN = 64
+#: Memory for opening xz data; its highest preset takes 65 MB.
+XZ_MEMORY = 128 << 20
 
 Step = Callable[[int, int], tuple[int, int]]
 
@@ -62,6 +71,7 @@ class Layer(NamedTuple):
 
     text: str
     way: tuple[Step, tuple] | None
+    is_data: bool = False  # each character stands for a byte
 
     def place(self, first: int, last: int) -> tuple[int, int]:
         """Where a stretch lies in the whole text."""
@@ -87,7 +97,7 @@ def scan(text: str) -> list[Finding]:
 
 def from_escapes(escaped: str) -> str:
     if escaped[0] == "%":
-        return bytes.fromhex(escaped.replace("%", "")).decode("utf-8", "replace")
+        return bytes.fromhex("".join(PERCENT.findall(escaped))).decode("utf-8", "replace")
     codes = [int(code, 16) for code in re.findall(r"[0-9A-Fa-f]{4}|(?<=x)[0-9A-Fa-f]{2}", escaped)]
     units = b"".join(code.to_bytes(2, "little") for code in codes)
     return units.decode("utf-16-le", "replace")
@@ -98,6 +108,8 @@ def unescape(layer: Layer) -> Layer | None:
     pieces: list[str] = []
     marks: list[tuple[int, int, int]] = []  # decoded offset, offset in the layer, escaped
     size = at = 0
+    if "%" not in layer.text and "\\" not in layer.text:
+        return None
     for match in ESCAPES.finditer(layer.text):
         for text, offset, escaped in (
             (layer.text[at : match.start()], at, False),
@@ -122,21 +134,87 @@ def unescape(layer: Layer) -> Layer | None:
     return Layer("".join(pieces), (step, layer.way))
 
 
-def unpack(data: bytes, largest: int) -> bytes | None:
-    """Decompressed data, the data itself if it isn't compressed, None if too large."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        opener = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        opener = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        opener = lzma.LZMADecompressor(memlimit=largest)
-    else:
-        return data
-    try:
-        opened = opener.decompress(data, largest + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return data
-    return None if len(opened) > largest else opened
+def opener_for(head: bytes):
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78":
+        return zlib.decompressobj(wbits=47)
+    if head[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if head == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor(lzma.FORMAT_XZ, XZ_MEMORY)
+    return None
+
+
+class Stream:
+    """Compressed data at a place in ``data``, with all members that follow each other."""
+
+    def __init__(self, data: bytes, start: int):
+        self.data, self.start, self.end = data, start, start
+        self.size = 0
+        self.is_open = self.is_refused = False  # the data ends too early; it needs too much memory
+
+    def pieces(self) -> Iterator[bytes]:
+        at = self.start
+        while opener := opener_for(self.data[at : at + 6]):
+            while not opener.eof:
+                taken = self.data[at : at + TAKEN] if getattr(opener, "needs_input", True) else b""
+                if not taken and getattr(opener, "needs_input", True):
+                    self.is_open = True
+                    return
+                at += len(taken)
+                try:
+                    piece = opener.decompress(taken, 1 << 20)
+                except (zlib.error, OSError, EOFError):
+                    return
+                except lzma.LZMAError as error:
+                    self.is_refused = "limit" in str(error)
+                    self.end = len(self.data) if self.is_refused else self.end
+                    return
+                self.end = at - len(opener.unused_data)
+                self.size += len(piece)
+                yield piece
+            at = self.end
+            while self.data[at : at + 1] == b"\0":  # padding between members
+                at += 1
+
+
+def streams(text: str) -> Iterator[Stream]:
+    """The compressed stretches in data, read once to know their ends."""
+    start = PACKED.search(text)
+    data = text.encode("latin-1") if start else b""
+    while start:
+        stream = Stream(data, start.start())
+        for _ in stream.pieces():
+            pass
+        if stream.size or stream.is_refused:
+            yield stream
+        # Few letters of other data look like a start, so only what gave something is passed over.
+        start = PACKED.search(text, stream.end if stream.size else start.end())
+
+
+def open_end(text: str) -> int:
+    """Where the part of a block begins that has to be read with the next block."""
+    near = max(0, len(text) - OVERLAP)
+    begins = [run.start() for run in BASE64.finditer(text) if run.end() > near]
+    begins += [stream.start for stream in streams(text) if stream.is_open]
+    return min([near, *begins])
+
+
+def blocks(stream: Stream, largest: int) -> Iterator[tuple[str, bool]]:
+    """What a stream holds, in overlapping blocks, and whether one cuts too long a stretch."""
+    held, enough = bytearray(), largest // 4
+    for piece in stream.pieces():
+        held += piece
+        if len(held) >= enough:
+            text = held.decode("latin-1")
+            cut = open_end(text)
+            is_cut = len(text) - cut >= max(largest, 2 * OVERLAP)
+            if is_cut:
+                cut = len(text) - OVERLAP
+            if cut > len(text) // 2:
+                yield text, is_cut
+                del held[:cut]
+            enough = len(held) + largest // 4
+    yield held.decode("latin-1"), False
 
 
 def from_base64(letters: str) -> bytes:
@@ -188,44 +266,61 @@ def decode_run(text: str, begin: int, end: int) -> Iterator[tuple[bytes, Step]]:
         yield from_base64(letters[shift:]), step
 
 
-def unwrap(layer: Layer, largest: int) -> Iterator[Layer | None]:
-    """The layers inside a layer; None for one that is too large."""
-    text = layer.text
-    if ("%" in text or "\\" in text) and (decoded := unescape(layer)):
-        yield decoded
-    for run in BASE64.finditer(text):
-        for data, step in decode_run(text, *run.span()):
+def unwrap(layer: Layer, largest: int, refused: set[tuple[int, int]]) -> Iterator[Layer]:
+    """The layers inside a layer; places of what can't be read whole are added to ``refused``."""
+    for run in BASE64.finditer(layer.text):
+        for data, step in decode_run(layer.text, *run.span()):
             # Secrets are ASCII, so each byte can stand for a character, whatever is around them.
-            yield Layer(data.decode("latin-1"), (step, layer.way))
-            for start in PACKED.finditer(data):
-                packed = data[start.start() :]
-                opened = unpack(packed, largest)
-                if opened is None:
-                    yield None
-                elif opened is not packed:
-                    span = step(start.start(), len(data))
-                    yield Layer(opened.decode("latin-1"), (lambda a, b, span=span: span, layer.way))
+            yield Layer(data.decode("latin-1"), (step, layer.way), True)
+    for stream in streams(layer.text) if layer.is_data else ():
+        span = stream.start, stream.end
+        if stream.is_refused:
+            refused.add(layer.place(*span))
+        for text, is_cut in blocks(stream, largest):
+            if is_cut:
+                refused.add(layer.place(*span))
+            yield Layer(text, (lambda first, last, span=span: span, layer.way), True)
+
+
+def unescaped(layer: Layer | None) -> Iterator[Layer]:
+    """The layer, then with its escapes decoded, for as long as it has any."""
+    while layer:
+        yield layer
+        layer = unescape(layer)
+
+
+def search(
+    text: str, largest: int
+) -> tuple[list[Finding], set[Finding], set[tuple[int, int]]]:
+    """Findings in plain sight, all findings, and the places of what can't be read whole."""
+    plain = scan(text)
+    found, refused, seen = set(plain), set(), set()
+    work = [unescaped(Layer(text, None))]
+    while work:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if layer.way:
+            digest = sha256_hex(layer.text.encode("utf-8", "surrogatepass"))
+            key = digest, layer.place(0, len(layer.text))
+            if not layer.text or key in seen:
+                continue
+            seen.add(key)
+            for start, kind, end in scan(layer.text):
+                first, last = layer.place(start, end)
+                found.add(Finding(first, kind, last))
+        inner = unwrap(layer, largest, refused)
+        work.append(each for stretch in inner for each in unescaped(stretch))
+    return plain, found, refused
 
 
 def find_secrets(
     text: str, largest: int = LARGEST_LAYER
 ) -> tuple[list[Finding], list[Finding], int]:
-    """Findings in plain sight, all findings, and how many layers were refused."""
-    plain = scan(text)
-    found, refused = set(plain), 0
-    work: list[Layer] = [Layer(text, None)]
-    seen = {(text, 0, len(text))}
-    while work:
-        for inner in unwrap(work.pop(), largest):
-            if inner is None:
-                refused += 1
-            elif inner.text and (key := (inner.text, *inner.place(0, len(inner.text)))) not in seen:
-                seen.add(key)
-                work.append(inner)
-                for start, kind, end in scan(inner.text):
-                    first, last = inner.place(start, end)
-                    found.add(Finding(first, kind, last))
-    return plain, sorted(found), refused
+    """Findings in plain sight, all findings, and how many encoded stretches were refused."""
+    plain, found, refused = search(text, largest)
+    return plain, sorted(found), len(refused)
 
 
 def joined(findings: list[Finding]) -> str:
@@ -244,9 +339,10 @@ def merged(findings: list[Finding]) -> list[tuple[int, int]]:
 
 
 def redact(text: str, mark: str = "[secret]") -> str:
-    """The text with every finding replaced by ``mark``."""
+    """The text with every finding, and every stretch that can't be read whole, replaced by ``mark``."""
     pieces, at = [], 0
-    for start, end in merged(find_secrets(text)[1]):
+    _, found, refused = search(text, LARGEST_LAYER)
+    for start, end in merged(sorted([*found, *(Finding(a, 0, b) for a, b in refused)])):
         pieces += [text[at:start], mark]
         at = end
     return "".join([*pieces, text[at:]]) if pieces else text
@@ -258,7 +354,7 @@ def scan_texts(documents: DataFrame) -> DataFrame:
     Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_refused``.
     ``spans`` lists ``kind:start:end`` in code points of the text, ``base_sha256`` is the
     digest of such a list of those in plain sight, and ``n_refused`` counts compressed
-    stretches that unpack to more than ``LARGEST_LAYER``.  A null text counts as empty.
+    stretches that need more than ``XZ_MEMORY``, or hold an encoded stretch over ``LARGEST_LAYER``.  A null text counts as empty.
     Repeated rows give repeated results; an empty table gives none; columns other than
     ``doc_id`` and ``text`` are not read.
     """

@@ -1,9 +1,11 @@
 """Corpus operators on small made-up rows, against brute force where a rule defines the result."""
 
 import base64
+import bz2
 import collections
 import gzip
 import hashlib
+import lzma
 import os
 import re
 import urllib.parse
@@ -160,6 +162,24 @@ def test_wrapped_base64_is_read_across_its_lines(line_break, pack):
         assert 0 in [f.kind for f in secret_scan.find_secrets(f"see:\n{lines}\n\nthere")[1]]
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lambda s: lzma.compress(s, preset=9)])
+def test_compressed_data_is_read_to_its_end(pack):
+    half = len(SECRET) // 2
+    members = pack(b"first " + SECRET[:half].encode()) + pack(SECRET[half:].encode())
+    nested = base64.b64encode(gzip.compress(os.urandom(9000) + SECRET.encode()))
+    for data in (members, pack(b". " * 50_000 + SECRET.encode()), pack(b". " * 9_000 + nested + b" ." * 9_000)):
+        text = f"see {base64.b64encode(data).decode()} there"
+        _, found, refused = secret_scan.find_secrets(text, largest=40_000)
+        assert [text[f.start : f.end] for f in found if f.kind == 0] == [text[4:-6]] and not refused
+
+
+def test_data_that_needs_too_much_memory_is_counted_and_redacted():
+    filters = [{"id": lzma.FILTER_LZMA2, "preset": 1, "dict_size": 256 << 20}]
+    data = base64.b64encode(lzma.compress(SECRET.encode(), filters=filters)).decode()
+    assert secret_scan.find_secrets(f"see {data} there")[2] == 1
+    assert secret_scan.redact(f"see {data} there") == "see [secret] there"
+
+
 def test_long_texts_without_spaces_are_scanned_whole():
     # Quadratic patterns would take minutes here.
     for mark in ("%41", "\\u0041"):
