@@ -211,22 +211,37 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """``documents`` without the passages of the benchmark; all columns and rows stay.
 
     The words of a passage are cut out with what lies between them.  Null and clean texts stay
-    as they are.  Of a benchmark over ``BLOCK_WORDS`` words, one block is cut after another.
+    as they are.  Of a benchmark over ``BLOCK_WORDS`` words, the spans of all blocks are collected
+    on the original text and cut at the end.
     """
     context = documents.sparkSession.sparkContext
+    spans_name = "spans"
+    while spans_name in map(str.lower, documents.columns):
+        spans_name += "_"
+    no_spans = F.lit(None).cast("array<struct<start:int,end:int>>")
+    state = documents.withColumn(spans_name, no_spans)
     for phrases, is_last in with_last(phrase_blocks(benchmark)):
         shared = context.broadcast(phrases)
 
-        def cut(part: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
+        def search(part: pa.RecordBatch, shared=shared, is_last=is_last) -> pa.RecordBatch:
             texts = part.column("text").to_pylist()
-            hits = search_texts(texts, shared.value)
-            clean = [
-                cut_words(text, hit.spans) if hit.spans else text
-                for text, hit in zip(texts, hits, strict=True)
+            spans = [
+                united(hit.spans + [(x["start"], x["end"]) for x in before or ()])
+                for hit, before in zip(
+                    search_texts(texts, shared.value), part.column(spans_name).to_pylist(), strict=True
+                )
             ]
-            return with_texts(part, clean)
-
-        documents = map_rows(documents, cut)
+            if is_last:
+                pairs = zip(texts, spans, strict=True)
+                return with_texts(part, [cut_words(text, x) if x else text for text, x in pairs])
+            rows = [[{"start": a, "end": b} for a, b in x] for x in spans]
+            k = part.schema.get_field_index(spans_name)
+            column = pa.array(rows, part.schema.field(k).type)
+            return pa.RecordBatch.from_arrays(
+                [*part.columns[:k], column, *part.columns[k + 1 :]], schema=part.schema
+            )
+
+        state = map_rows(state, search)
         if not is_last:
-            documents = documents.checkpoint()
-    return documents
+            state = state.checkpoint()
+    return state.drop(spans_name)

@@ -256,6 +256,17 @@ def test_benchmark_passages_equal_brute_force(documents, benchmark, monkeypatch)
     assert nothing.where("size(spans) > 0").count() == 0
 
 
+def test_overlapping_passages_of_different_blocks_are_cut_whole(spark, monkeypatch):
+    words = [f"w{k}" for k in range(40)]
+    items = [" ".join(words[5:20]), " ".join(words[12:30]), " ".join([*words[:5], *words[30:35]])]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string").coalesce(1)
+    documents = spark.createDataFrame([(1, " ".join(words), "kept")], "doc_id long, text string, Spans string")
+    for block_words in (decontamination.BLOCK_WORDS, 10):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+        [row] = decontamination.remove_contamination(documents, benchmark).collect()
+        assert row.text.split() == words[:5] + words[30:] and row.Spans == "kept"
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     drawn = np.random.default_rng(3).normal(size=(300, 8))
     drawn[40:80] = drawn[40]  # many copies of one vector
