@@ -1,4 +1,4 @@
-"""Byte-pair encoding and decoding with a deterministic automaton.
+"""Byte-pair encoding and decoding with an automaton of the merges.
 
 The automaton reads pieces.  At first it has one state and an arc for each
 symbol.  The merges are then applied to it one after another; the gadget for a
@@ -11,7 +11,9 @@ merge of ``a`` and ``b`` into ``ab``
 What is left accepts exactly the piece sequences that the merges produce, one for
 each word.  A state depends on the last piece alone, so the arcs are kept in three
 tables that share what states have in common: which piece a new piece starts and
-ends with, and at which merge an arc was taken away.
+ends with, and at which merge an arc was taken away.  No table of all arcs is
+built: whether a state has an arc is worked out from these when it is first asked,
+and encoding goes back a piece where a path can't go on.
 """
 
 from __future__ import annotations
