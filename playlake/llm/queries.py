@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from playlake.llm.bpe import encode_texts
 from playlake.llm.decontamination import find_contamination
+from playlake.llm.fingerprints import link_fingerprints
 from playlake.llm.language import identify_languages
+from playlake.llm.lexical_search import search_texts
 from playlake.llm.near_duplicates import link_near_duplicates
 from playlake.llm.neighbours import nearest
 from playlake.llm.secret_scan import scan_texts
@@ -108,3 +110,13 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         documents, documents, table(spark, folder, "labels").where(fold(5) != 0)
     )
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's terms best."""
+    return search_texts(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def link_copied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in few bits."""
+    return link_fingerprints(table(spark, folder, "documents"))
