@@ -142,11 +142,12 @@ def one_edit(first: bytes, second: bytes) -> bool:
 class Cell:
     """Words that are compared with each other, the shortest first."""
 
-    def __init__(self, words: list[bytes], blocks: np.ndarray, choice: int) -> None:
+    def __init__(self, words: list[bytes], blocks: np.ndarray, apart: bool, choice: int) -> None:
+        """With ``apart`` only words of different blocks are compared."""
         order = sorted(range(len(words)), key=lambda k: len(words[k]))
         self.order = np.array(order)
         self.words = [words[k] for k in order]
-        self.blocks = blocks[self.order]
+        self.blocks, self.apart = blocks[self.order], apart
         self.lengths = np.array([*map(len, self.words)])
         self.counts = letter_counts(self.words)
         self.squares = (self.counts**2).sum(axis=1)
@@ -176,12 +177,11 @@ class Cell:
     def near_pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of near words, as places in the words given."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        several = self.blocks.any() or not self.blocks.all()
         for start in range(0, len(self.words), ROWS):
             i, j = self.alike(start)
-            if several and len(np.unique(self.blocks)) > 1:
-                apart = self.blocks[i] != self.blocks[j]
-                i, j = i[apart], j[apart]
+            if self.apart:
+                other = self.blocks[i] != self.blocks[j]
+                i, j = i[other], j[other]
             few = j < self.short
             kept = np.zeros(len(i), bool)
             kept[few] = self._short_edits(i[few], j[few])
@@ -238,10 +238,12 @@ def near_words(cells: DataFrame) -> DataFrame:
         """Pairs of all cells between the first and the last of ``starts``."""
         words = [word.encode("latin-1") for word in rows.column("word").to_pylist()]
         blocks, choices = (rows.column(name).to_numpy() for name in ("block", "choice"))
+        apart = rows.column("first").to_numpy() != rows.column("second").to_numpy()
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for start, end in zip(starts, starts[1:]):
             if end - start > 1:
-                i, j = Cell(words[start:end], blocks[start:end], choices[start]).near_pairs()
+                cell = Cell(words[start:end], blocks[start:end], apart[start], choices[start])
+                i, j = cell.near_pairs()
                 found.append((i + start, j + start))
         i, j = (np.concatenate([x[k] for x in found]) for k in (0, 1))
         word, near = pa.array(np.concatenate([i, j])), pa.array(np.concatenate([j, i]))
