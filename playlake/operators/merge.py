@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlake.sources.tables import Layout, finish_publishing, publish, read_table
+from playlake.sources.tables import Layout, add_rows, finish_publishing, publish, read_table
 
 
 log = logging.getLogger("playlake.merge")
@@ -77,13 +77,13 @@ class MergeSpec:
 
 @dataclass
 class MergeReport:
-    """What one merge did."""
+    """What one merge did; the sizes of the table are there only if they were asked for."""
 
-    target_rows: int = 0
+    target_rows: Optional[int] = None
     incoming_rows: int = 0
     rows_updated: int = 0
     rows_inserted: int = 0
-    rows_after: int = 0
+    rows_after: Optional[int] = None
     partitions_rewritten: list = field(default_factory=list)
     partitions_removed: list = field(default_factory=list)
 
@@ -202,6 +202,7 @@ def merge_into_table(
     spec: MergeSpec,
     layout: Layout,
     target_from=None,
+    count_table: bool = False,
 ) -> MergeReport:
     """Merge ``incoming`` into the partitioned table at ``path``.
 
@@ -214,6 +215,7 @@ def merge_into_table(
 
     ``target_from``: a partition value below which no target row can match
     (the caller knows it); older partitions are then not read at all.
+    ``count_table``: also report the table's size before and after.
     """
     columns = layout.columns
     part = layout.partition
@@ -257,7 +259,7 @@ def merge_into_table(
         finally:
             related.unpersist()
         report = MergeReport(
-            target_rows=whole.count(),
+            target_rows=whole.count() if count_table else None,
             incoming_rows=sum(r["count"] for r in i_dates),
             rows_updated=sum(r["count"] for r in t_dates),
             rows_inserted=inserted,
@@ -278,11 +280,11 @@ def merge_into_table(
         finally:
             if inserts is not None:
                 inserts.unpersist()
-        report.rows_after = read_table(spark, path, layout.schema).count()
-        log.info(
-            "merge into %s: read %d, incoming %d, updated %d, inserted %d, after %d, removed %s",
-            path, report.target_rows, report.incoming_rows, report.rows_updated,
-            report.rows_inserted, report.rows_after, report.partitions_removed,
+        if count_table:
+            report.rows_after = read_table(spark, path, layout.schema).count()
+        log.warning(
+            "merge into %s: incoming %d, updated %d, inserted %d, removed %s",
+            path, report.incoming_rows, report.rows_updated, report.rows_inserted, report.partitions_removed,
         )
         return report
     finally:
@@ -330,6 +332,32 @@ def insert_new(target: DataFrame, incoming: DataFrame, key: str = "UNIQUE_ID_ROW
     return incoming.join(known, key, "left_anti").select(*incoming.columns)
 
 
+def insert_into_table(
+    spark: SparkSession,
+    path: str,
+    incoming: DataFrame,
+    layout: Layout,
+    key: str = "UNIQUE_ID_ROW",
+    count_table: bool = False,
+) -> MergeReport:
+    """Add the incoming rows whose key the table lacks; its own rows never change.
+
+    Can be repeated after a stop at any point: a part of the rows that was already in place is
+    completed first, and then their keys are known.
+    """
+    finish_publishing(spark, path, layout)
+    target = read_table(spark, path, layout.schema)
+    report = MergeReport(
+        target_rows=target.count() if count_table else None,
+        incoming_rows=incoming.count(),
+        rows_inserted=add_rows(spark, path, insert_new(target, incoming, key), layout),
+    )
+    if count_table:
+        report.rows_after = read_table(spark, path, layout.schema).count()
+    log.warning("insert into %s: incoming %d, inserted %d", path, report.incoming_rows, report.rows_inserted)
+    return report
+
+
 def session_merge_spec(fill_late_start: bool = False) -> MergeSpec:
     """Folded sessions into the sessions table.
 

@@ -7,12 +7,10 @@ from playlake import schemas
 from playlake.operators.events import session_columns
 
 SESSION_KEY = ["player_id", "session_id"]
-
-
 FIRST_EVENT_DATE = "FIRST_EVENT_DATE"
 
 
-def fold_sessions(rows: DataFrame, with_first_date: bool = False) -> DataFrame:
+def fold_sessions(rows: DataFrame, **more: Column) -> DataFrame:
     """Fold session-shaped rows per ``(player_id, session_id)``.
 
     First start, last end, the highest status (0 only if every row was a
@@ -20,11 +18,8 @@ def fold_sessions(rows: DataFrame, with_first_date: bool = False) -> DataFrame:
     NULL keys group together.  Every aggregate is associative, so Spark
     combines rows map-side before the shuffle and a busy player or session
     never sends all of its rows to one task.  The same expression serves as the
-    state of the streaming fold.  ``with_first_date`` adds the earliest event
-    date as ``FIRST_EVENT_DATE``.
+    state of the streaming fold.  ``more`` names further aggregates.
     """
-    extra = [F.min("EVENT_DATE").alias(FIRST_EVENT_DATE)] if with_first_date else []
-    cols = schemas.names(schemas.SESSIONS) + ([FIRST_EVENT_DATE] if with_first_date else [])
     return rows.groupBy(*SESSION_KEY).agg(
         F.max("country").alias("country"),
         F.min("start_ts").alias("start_ts"),
@@ -33,10 +28,14 @@ def fold_sessions(rows: DataFrame, with_first_date: bool = False) -> DataFrame:
         F.min("DL_INSERT_TS").alias("DL_INSERT_TS"),
         F.max("DL_UPDATE_TS").alias("DL_UPDATE_TS"),
         F.max("EVENT_DATE").alias("EVENT_DATE"),
-        *extra,
-    ).select(*cols)
+        *[aggregate.alias(name) for name, aggregate in more.items()],
+    ).select(*schemas.names(schemas.SESSIONS), *more)
 
 
 def sessionize(raw: DataFrame, audit: Column, with_first_date: bool = False) -> DataFrame:
-    """Raw events to sessions: reshape each event, then fold."""
-    return fold_sessions(session_columns(raw, audit), with_first_date)
+    """Raw events to sessions: reshape each event, then fold.
+
+    ``with_first_date`` adds the earliest event date as ``FIRST_EVENT_DATE``.
+    """
+    more = {FIRST_EVENT_DATE: F.min("EVENT_DATE")} if with_first_date else {}
+    return fold_sessions(session_columns(raw, audit), **more)

@@ -593,3 +593,39 @@ UNION ALL
 SELECT country, event, player_id, session_id, ts, DL_INSERT_TS, DL_UPDATE_TS, EVENT_DATE, UNIQUE_ID_ROW
 FROM enriched e JOIN firsts f USING (UNIQUE_ID_ROW, seq)
 """
+
+#: New raw rows of a load, folded with the sessions rows of the same player and session.
+REFRESHED_SESSIONS_SQL = (
+    _load()
+    + """,
+fresh AS (SELECT DISTINCT player_id, session_id FROM inserted),
+parts AS (
+  SELECT country, player_id, session_id, start_ts, end_ts, session_status, DL_INSERT_TS, EVENT_DATE
+  FROM player_sessions
+  UNION ALL
+  SELECT country, player_id, session_id, CASE WHEN event = 'start' THEN ts END, CASE WHEN event = 'end' THEN ts END,
+         CASE WHEN event = 'start' THEN 0 ELSE 1 END, NULL, EVENT_DATE
+  FROM inserted)
+SELECT max(p.country) AS country, p.player_id, p.session_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts,
+       CAST(max(session_status) AS INTEGER) AS session_status, coalesce(min(DL_INSERT_TS), {audit}) AS DL_INSERT_TS,
+       {audit} AS DL_UPDATE_TS, max(EVENT_DATE) AS EVENT_DATE
+FROM parts p JOIN fresh f
+ON p.player_id IS NOT DISTINCT FROM f.player_id AND p.session_id IS NOT DISTINCT FROM f.session_id
+GROUP BY p.player_id, p.session_id
+UNION ALL
+SELECT * FROM player_sessions p
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE p.player_id IS NOT DISTINCT FROM f.player_id
+                  AND p.session_id IS NOT DISTINCT FROM f.session_id)
+"""
+)
+
+INSERT_ONLY_MERGE_COUNTS_SQL = """
+WITH known AS (SELECT DISTINCT UNIQUE_ID_ROW FROM raw_session_events),
+incoming AS (SELECT concat_ws('-', event, session_id) IN (SELECT UNIQUE_ID_ROW FROM known) AS matched FROM session_events),
+counts AS (SELECT count(*) AS rows, count_if(matched) AS matched FROM incoming),
+target AS (SELECT count(*) AS rows FROM raw_session_events)
+SELECT CAST(t.rows AS BIGINT) AS target_rows, CAST(c.rows AS BIGINT) AS incoming_rows,
+       CAST(c.matched AS BIGINT) AS rows_matched, CAST(c.rows - c.matched AS BIGINT) AS rows_inserted,
+       CAST(t.rows + c.rows - c.matched AS BIGINT) AS rows_after
+FROM counts c, target t
+"""

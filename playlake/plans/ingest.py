@@ -1,11 +1,12 @@
 """Loading landed events into the date-partitioned raw events table.
 
-The raw table is append-only: a load appends new files and never rewrites
-old ones, so streams reading the table see each event exactly once.  A load
+The raw table only grows: a load adds new files and never rewrites old ones,
+so streams reading the table see each event exactly once.  A load
 is one set-based job over all of its dates, and behaves exactly like loading
 the dates one by one in ascending order: an event goes in when its row key is
 new, on the first date its key appears.  Loading the same input again adds
-nothing, so an interrupted load is finished by simply running it again.
+nothing.  An interrupted load is finished by simply running it again: rows of
+which a part was already in place are completed before any key is looked up.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from playlake.functions import audit_time
 from playlake.operators.events import dated, enrich, in_date_range
 from playlake.operators.merge import new_keys_first_date
 from playlake.sources.landing import parse_lines
-from playlake.sources.tables import RAW_LAYOUT, append_table, read_table, write_table
+from playlake.sources.tables import RAW_LAYOUT, add_rows, finish_publishing, read_table, write_table
 
 log = logging.getLogger("playlake.ingest")
 
@@ -44,6 +45,29 @@ def nth_event_dates(enriched: DataFrame, offset: int, n: int) -> DataFrame:
     )
 
 
+def new_events(
+    spark: SparkSession,
+    raw_path: str,
+    landed: DataFrame,
+    now=None,
+    first=None,
+    last=None,
+    date_slice: Optional[tuple] = None,
+) -> DataFrame:
+    """The rows that :func:`load_events` adds to the raw table at ``raw_path``.
+
+    First completes a load that was stopped while its rows were put in place.
+    """
+    finish_publishing(spark, raw_path, RAW_LAYOUT)
+    enriched = enrich(landed, audit_time(now))
+    candidates = in_date_range(enriched, first, last)
+    if date_slice is not None:
+        chosen = nth_event_dates(enriched, *date_slice)
+        # At most ``n`` rows, so broadcasting it is always safe.
+        candidates = candidates.join(F.broadcast(chosen), "EVENT_DATE", "left_semi")
+    return new_keys_first_date(read_table(spark, raw_path, schemas.RAW_EVENTS), candidates)
+
+
 def load_events(
     spark: SparkSession,
     raw_path: str,
@@ -61,20 +85,11 @@ def load_events(
     Rows without an event date are never loaded and are counted instead.
     Rows are written partitioned by date and ordered by time within a date.
     """
-    audit = audit_time(now)
-    enriched = enrich(landed, audit)
-    candidates = in_date_range(enriched, first, last)
-    if date_slice is not None:
-        chosen = nth_event_dates(enriched, *date_slice)
-        # At most ``n`` rows, so broadcasting it is always safe.
-        candidates = candidates.join(F.broadcast(chosen), "EVENT_DATE", "left_semi")
+    new = new_events(spark, raw_path, landed, now, first, last, date_slice)
     counts = landed.agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("ts").isNull()).alias("null_ts")
     ).first()
-    target = read_table(spark, raw_path, schemas.RAW_EVENTS)
-    before = target.count()
-    append_table(new_keys_first_date(target, candidates), raw_path, RAW_LAYOUT)
-    inserted = read_table(spark, raw_path, schemas.RAW_EVENTS).count() - before
+    inserted = add_rows(spark, raw_path, new, RAW_LAYOUT)
     report = LoadReport(
         rows_read=counts["rows"],
         rows_null_date=counts["null_ts"],

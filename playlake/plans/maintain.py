@@ -14,7 +14,7 @@ from playlake.operators.events import feed, session_columns
 from playlake.operators.merge import (
     MergeReport,
     end_events_spec,
-    insert_new,
+    insert_into_table,
     merge_into_table,
     session_merge_spec,
     start_events_spec,
@@ -22,7 +22,7 @@ from playlake.operators.merge import (
 )
 from playlake.operators.serving import ServingKind, null_key_rows, serving_rows, upsert_serving
 from playlake.operators.sessions import fold_sessions, sessionize
-from playlake.sources.tables import SESSIONS_LAYOUT, Layout, append_table, finish_publishing, overwrite_table, read_table
+from playlake.sources.tables import SESSIONS_LAYOUT, Layout, overwrite_table
 
 log = logging.getLogger("playlake.maintain")
 
@@ -33,12 +33,17 @@ def landed_sessions(landed: DataFrame, now=None) -> DataFrame:
 
 
 def merge_landed_sessions(
-    spark: SparkSession, sessions_path: str, landed: DataFrame, now=None, fill_late_start: bool = False
+    spark: SparkSession,
+    sessions_path: str,
+    landed: DataFrame,
+    now=None,
+    fill_late_start: bool = False,
+    count_table: bool = False,
 ) -> MergeReport:
     """Fold landed events and merge them into the sessions table."""
     return merge_into_table(
         spark, sessions_path, landed_sessions(landed, now), session_merge_spec(fill_late_start),
-        SESSIONS_LAYOUT,
+        SESSIONS_LAYOUT, count_table=count_table,
     )
 
 
@@ -90,7 +95,7 @@ def upsert_events(
     dropped = events.agg(null_key_rows(kind)).first()[0]
     rows = serving_rows(events, kind, audit)
     report = UpsertReport(dropped, upsert_serving(spark, path, rows, kind, layout))
-    log.info("upsert into %s: %d %s events dropped for a NULL key part", path, dropped, kind.event)
+    log.warning("upsert into %s: %d %s events dropped for a NULL key part", path, dropped, kind.event)
     return report
 
 
@@ -120,10 +125,7 @@ def upsert_into_table(
     is refused.
     """
     if mode == "append":
-        finish_publishing(spark, path, layout)
-        target = read_table(spark, path, layout.schema)
-        append_table(insert_new(target, incoming, unique_id), path, layout)
-        return None
+        return insert_into_table(spark, path, incoming, layout, unique_id)
     if mode == "update":
         spec = update_only_spec(layout.columns, key=unique_id, preserve=(insert_ts_column,))
         return merge_into_table(spark, path, incoming, spec, layout)

@@ -21,10 +21,11 @@ from playlake import schemas
 from playlake.functions import audit_time, envelope_json, run_start
 from playlake.operators import events as ev
 from playlake.operators import insights, monitoring, serving
-from playlake.operators.merge import insert_new
+from playlake.operators.merge import insert_into_table
 from playlake.operators.sessions import sessionize
 from playlake.plans import ingest, maintain
 from playlake.plans.pipeline import lake_paths, run_pipeline
+from playlake.plans.refresh import refresh_lake
 from playlake.sources.landing import conform, parse_lines
 from playlake.sources.tables import (
     COMPLETED_LAYOUT,
@@ -71,6 +72,12 @@ def _lake_copy(spark, folder, name, layout, workspace) -> str:
     return path
 
 
+def _counts(spark: SparkSession, **counts: int) -> DataFrame:
+    """One row of counts."""
+    schema = StructType([StructField(name, LongType(), False) for name in counts])
+    return spark.createDataFrame([tuple(counts.values())], schema)
+
+
 # ---------------------------------------------------------------- loads
 
 
@@ -103,11 +110,7 @@ def backfill_date_range(spark: SparkSession, folder: str, now=None) -> DataFrame
 def raw_load_counts(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Rows read, dropped for a missing date, inserted and skipped by a load."""
     _, report = _load(spark, folder, "load-counts", now)
-    schema = StructType(
-        [StructField(c, LongType(), False) for c in ("rows_read", "rows_null_date", "rows_inserted", "rows_skipped")]
-    )
-    row = (report.rows_read, report.rows_null_date, report.rows_inserted, report.rows_skipped)
-    return spark.createDataFrame([row], schema)
+    return _counts(spark, **vars(report))
 
 
 def load_landing_lines_to_raw(spark: SparkSession, folder: str, now=None) -> DataFrame:
@@ -119,6 +122,19 @@ def load_landing_lines_to_raw(spark: SparkSession, folder: str, now=None) -> Dat
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
 
 
+def refresh_lake_from_landing(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The daily run over all four tables of a lake; the sessions table."""
+    ws = new_workspace(spark, "refresh")
+    paths = {
+        "raw": _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws),
+        "sessions": _lake_copy(spark, folder, "player_sessions", SESSIONS_LAYOUT, ws),
+        "started": _lake_copy(spark, folder, "started_sessions", STARTED_LAYOUT, ws),
+        "completed": _lake_copy(spark, folder, "completed_sessions", COMPLETED_LAYOUT, ws),
+    }
+    refresh_lake(spark, paths, _table(spark, folder, "session_events"), now=_clock(now))
+    return read_table(spark, paths["sessions"], schemas.SESSIONS)
+
+
 def resume_landing_load_after_stop(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """A load stopped after the dates before November 2016, then run again.
 
@@ -186,8 +202,9 @@ def enrich_events(spark: SparkSession, folder: str, now=None) -> DataFrame:
 
 
 def events_on_date(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """The raw rows of 2016-09-20."""
-    return ev.on_date(_table(spark, folder, "raw_session_events"), SELECTED_DAY)
+    """The raw rows of 2016-09-20, from that date's partition alone."""
+    raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, new_workspace(spark, "on-date"))
+    return ev.on_date(read_table(spark, raw_path, schemas.RAW_EVENTS), SELECTED_DAY)
 
 
 def distinct_event_dates(spark: SparkSession, folder: str, now=None) -> DataFrame:
@@ -224,12 +241,22 @@ def merge_insert_only(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Enriched landed events whose row key is new, appended to the raw table."""
     ws = new_workspace(spark, "merge-insert")
     raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
-    incoming = ev.enrich(_table(spark, folder, "session_events"), audit_time(_clock(now)))
-    target = read_table(spark, raw_path, schemas.RAW_EVENTS)
-    append_table(insert_new(target, incoming), raw_path, RAW_LAYOUT)
+    insert_into_table(spark, raw_path, enrich_events(spark, folder, now), RAW_LAYOUT)
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
 
 
+def merge_insert_only_counts(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Rows read, already known and inserted by one insert-only merge."""
+    ws = new_workspace(spark, "merge-insert-counts")
+    raw_path = _lake_copy(spark, folder, "raw_session_events", RAW_LAYOUT, ws)
+    r = insert_into_table(spark, raw_path, enrich_events(spark, folder, now), RAW_LAYOUT, count_table=True)
+    known = r.incoming_rows - r.rows_inserted
+    return _counts(
+        spark, target_rows=r.target_rows, incoming_rows=r.incoming_rows, rows_matched=known,
+        rows_inserted=r.rows_inserted, rows_after=r.rows_after,
+    )
+
+
 # --------------------------------------------------------------- analytics
 
 
@@ -316,15 +343,13 @@ def merge_sessions_fill_late_start(spark: SparkSession, folder: str, now=None) -
 
 def merge_sessions_counts(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Rows read, updated and inserted by one session merge."""
-    _, r = _merged_sessions(spark, folder, "merge-counts", maintain.merge_landed_sessions, now)
-    schema = StructType(
-        [
-            StructField(c, LongType(), False)
-            for c in ("target_rows", "incoming_rows", "rows_updated", "rows_inserted", "rows_after")
-        ]
+    _, r = _merged_sessions(
+        spark, folder, "merge-counts", maintain.merge_landed_sessions, now, count_table=True
+    )
+    return _counts(
+        spark, target_rows=r.target_rows, incoming_rows=r.incoming_rows, rows_updated=r.rows_updated,
+        rows_inserted=r.rows_inserted, rows_after=r.rows_after,
     )
-    row = (r.target_rows, r.incoming_rows, r.rows_updated, r.rows_inserted, r.rows_after)
-    return spark.createDataFrame([row], schema)
 
 
 def merge_update_only(spark: SparkSession, folder: str, now=None) -> DataFrame:

@@ -16,8 +16,8 @@ _LINE_FIELDS = StructType(
 
 # Accepted event times: date, 'T' or space, time, up to six fraction digits,
 # then optionally Z or a +hh:mm / -hh:mm offset (no offset means UTC).
-TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 # A line that is one braced text; (?s) as any character may stand between the braces.
 _BRACED = r"(?s)^\s*\{.*\}\s*$"
 # Only JSON proper is accepted.

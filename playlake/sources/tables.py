@@ -104,7 +104,8 @@ def write_table(
 def append_table(df: DataFrame, path: str, layout: Layout, spread: bool = True) -> None:
     """Append rows as new files; existing files are never rewritten.
 
-    Append-only tables can be read as streams: new files are new rows.
+    Append-only tables can be read as streams: new files are new rows.  A stop can leave a part of
+    the rows in the table; jobs that must be repeatable use :func:`add_rows`.
     """
     write_table(df, path, layout, mode="append", spread=spread)
 
@@ -205,15 +206,35 @@ def publish(spark: SparkSession, path: str, new_rows: DataFrame, layout: Layout,
     partitions to replace.  A stop before that list is written changes nothing;
     after a later one, :func:`finish_publishing` does the rest.
     """
-    staging = new_scratch(path)
-    write_table(new_rows, staging, layout, mode="overwrite")
-    values = [value and value.isoformat() for value in set(replace)]
-    _write_text(spark, f"{staging}/{PLAN_FILE}", json.dumps(values))
+    staging = _stage(spark, path, new_rows, layout, set(replace))
     emptied = _apply_staged(spark, path, staging, layout, set(replace))
     remove_own_folder(spark, staging)
     return emptied
 
 
+def add_rows(spark: SparkSession, path: str, rows: DataFrame, layout: Layout) -> int:
+    """Add ``rows`` to the table as new files and return their number.
+
+    Unlike a plain append, a stop never leaves a part of the rows for good: they are either not
+    in the table, or :func:`finish_publishing` adds the rest.  The rows are counted from the
+    staged files, so neither they nor the table are read again.
+    """
+    staging = _stage(spark, path, rows, layout, set())
+    number = read_table(spark, staging, layout.schema).count()
+    _apply_staged(spark, path, staging, layout, set())
+    remove_own_folder(spark, staging)
+    return number
+
+
+def _stage(spark: SparkSession, path: str, rows: DataFrame, layout: Layout, replace: set) -> str:
+    """Write rows and the partitions they replace to a staging folder of the table."""
+    staging = new_scratch(path)
+    write_table(rows, staging, layout, mode="overwrite")
+    values = [value and value.isoformat() for value in replace]
+    _write_text(spark, f"{staging}/{PLAN_FILE}", json.dumps(values))
+    return staging
+
+
 def finish_publishing(spark: SparkSession, path: str, layout: Layout) -> int:
     """Complete publishes into the table that were stopped; returns how many there were.
 
@@ -276,6 +297,18 @@ def _move_files(spark: SparkSession, source: str, target: str, folder: str) -> N
             raise OSError(f"could not move {found.getPath()} to {new}")
 
 
+def set_mark(spark: SparkSession, folder: str, mark: str) -> None:
+    """Leave a mark on a folder that later runs can look for."""
+    _write_text(spark, f"{folder}/{mark}", "")
+
+
+def marked_folders(spark: SparkSession, path: str, label: str, mark: str, without: str) -> list:
+    """Scratch folders of a table that have one mark and not the other."""
+    files, pattern = _hadoop(spark, f"{path.rstrip('/')}/_{label}/*/{mark}")
+    found = [status.getPath().getParent().toString() for status in files.globStatus(pattern) or []]
+    return [folder for folder in found if not files.exists(_hadoop(spark, f"{folder}/{without}")[1])]
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that is either absent or whole."""
     files, place = _hadoop(spark, path)

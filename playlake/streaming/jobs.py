@@ -21,17 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake import schemas
 from playlake.functions import audit_time
 from playlake.operators.events import enrich
-from playlake.operators.merge import insert_new, merge_into_table, session_upsert_spec
+from playlake.operators.merge import merge_into_table, session_upsert_spec
 from playlake.operators.serving import COMPLETED, STARTED, ServingKind, null_key_rows, serving_rows, upsert_serving
 from playlake.operators.sessions import FIRST_EVENT_DATE, sessionize
-from playlake.sources.landing import parse_lines
 from playlake.sources.tables import (
     COMPLETED_LAYOUT,
     RAW_LAYOUT,
     SESSIONS_LAYOUT,
     STARTED_LAYOUT,
     Layout,
-    append_table,
+    add_rows,
+    finish_publishing,
     is_folder,
     read_table,
     remove_own_folder,
@@ -256,8 +256,9 @@ def ingest_landed_events(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         copy, path = _materialized(batch, raw_path, batch_id)
+        finish_publishing(batch.sparkSession, raw_path, RAW_LAYOUT)
         target = read_table(batch.sparkSession, raw_path, schemas.RAW_EVENTS)
-        append_table(new_keys_first_file(target, copy), raw_path, RAW_LAYOUT)
+        add_rows(batch.sparkSession, raw_path, new_keys_first_file(target, copy), RAW_LAYOUT)
         remove_own_folder(batch.sparkSession, path)
 
     dated = events.where(F.col("EVENT_DATE").isNotNull())
@@ -265,39 +266,6 @@ def ingest_landed_events(
     return _trigger(writer, trigger).start()
 
 
-def ingest_landing_stream(
-    spark: SparkSession,
-    landing_path: str,
-    raw_path: str,
-    now=None,
-    trigger=None,
-    checkpoint: Optional[str] = None,
-    files_per_batch: int = 1,
-) -> StreamingQuery:
-    """Load landing files into the raw table as they arrive, one file per batch.
-
-    Files are taken oldest first.  Each batch inserts its dated rows whose
-    row key the table does not yet hold, repeats within the batch included.
-    The checkpoint records finished files, so a restart resumes after the
-    last one; a replayed batch finds its keys present and adds nothing.
-    """
-    checkpoint = checkpoint or checkpoint_in(raw_path, "landing")
-    audit = audit_time(now)
-    lines = (
-        spark.readStream.format("text")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing_path)
-    )
-    events = enrich(parse_lines(lines, "value", keep=()), audit).where(F.col("EVENT_DATE").isNotNull())
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        target = read_table(batch.sparkSession, raw_path, schemas.RAW_EVENTS)
-        append_table(insert_new(target, batch), raw_path, RAW_LAYOUT, spread=False)
-
-    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
-
-
 def stop_after_first_batch(query: StreamingQuery) -> None:
     """Stop a query once its first micro-batch has finished, however long that takes.
 

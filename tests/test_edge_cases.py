@@ -162,7 +162,7 @@ def test_older_incoming_row_is_inserted_beside_target(spark, tmp_path):
     path = str(tmp_path / "sessions")
     _sessions_table(spark, path, [_session("s", dt.date(2016, 11, 6))])
     incoming = spark.createDataFrame([_session("s", dt.date(2016, 11, 5), status=0)], schemas.SESSIONS)
-    report = merge_into_table(spark, path, incoming, session_merge_spec(), SESSIONS_LAYOUT)
+    report = merge_into_table(spark, path, incoming, session_merge_spec(), SESSIONS_LAYOUT, count_table=True)
     assert (report.rows_updated, report.rows_inserted, report.rows_after) == (0, 1, 2)
 
 

@@ -7,7 +7,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from playlake.sources.landing import TS_PATTERN, parse_lines
+from playlake.sources.landing import parse_lines
 
 FIELDS = ["country", "event", "player_id", "session_id", "ts"]
 
@@ -56,6 +56,9 @@ def lines(draw):
     return text
 
 
+EVENT_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9:]{8}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+
+
 def _refuse(constant: str):
     raise ValueError(constant)
 
@@ -69,7 +72,7 @@ def _expected(line: str):
         return (None,) * 5
     ts = obj.get("ts")
     parsed = None
-    if isinstance(ts, str) and re.match(TS_PATTERN, ts):
+    if isinstance(ts, str) and re.fullmatch(EVENT_TIME, ts):
         text = ts.replace(" ", "T")
         if not re.search(r"(Z|[+-]\d{2}:\d{2})$", text):
             text += "+00:00"
@@ -90,3 +93,11 @@ def test_parser_matches_python(spark, batch):
     got = {r["line_id"]: tuple(r[k] for k in FIELDS) for r in parse_lines(df, "line").collect()}
     want = {i: _expected(line) for i, line in enumerate(batch) if line}
     assert got == want
+
+
+def test_nothing_may_follow_the_time(spark):
+    times = ["2016-09-05T10:00:00Z", "2016-09-05T10:00:00Z\\n", "2016-09-05T10:00:00\\n", "2016-09-05T10:00:00 "]
+    rows = [(k, "f", f'{{"ts": "{time}"}}') for k, time in enumerate(times)]
+    lines = spark.createDataFrame(rows, "line_id bigint, landing_file string, line string")
+    parsed = parse_lines(lines, "line").where("ts is not null").collect()
+    assert [row["line_id"] for row in parsed] == [0]
