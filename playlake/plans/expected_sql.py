@@ -629,3 +629,82 @@ SELECT CAST(t.rows AS BIGINT) AS target_rows, CAST(c.rows AS BIGINT) AS incoming
        CAST(t.rows + c.rows - c.matched AS BIGINT) AS rows_after
 FROM counts c, target t
 """
+
+#: Sessions in progress counted at every instant at which one starts, and at midnight.
+PEAK_CONCURRENT_SESSIONS_SQL = """
+WITH s AS (SELECT country, timezone('UTC', start_ts) AS a, timezone('UTC', end_ts) AS z FROM player_sessions
+           WHERE end_ts > start_ts),
+days AS (SELECT *, unnest(generate_series(date_trunc('day', a), z - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS midnight
+         FROM s),
+instants AS (SELECT DISTINCT country, CAST(midnight AS DATE) AS day, greatest(a, midnight) AS moment FROM days),
+levels AS (SELECT i.country, i.day, i.moment, count(*) AS n FROM instants i
+           JOIN s ON s.country IS NOT DISTINCT FROM i.country AND s.a <= i.moment AND i.moment < s.z
+           GROUP BY i.country, i.day, i.moment)
+SELECT country, day, CAST(n AS BIGINT) AS peak_sessions, timezone('UTC', moment) AS peak_at FROM levels
+QUALIFY row_number() OVER (PARTITION BY country, day ORDER BY n DESC, moment) = 1
+"""
+
+STARTED_PAGE_INDEX_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY ts DESC, session_id) - 1 AS place
+                  FROM started_sessions)
+SELECT country, CAST(place // 100 + 1 AS BIGINT) AS page, CAST(count(*) AS BIGINT) AS row_count,
+       arg_min(ts, place) AS first_ts, arg_min(session_id, place) AS first_session_id,
+       arg_max(ts, place) AS last_ts, arg_max(session_id, place) AS last_session_id
+FROM numbered GROUP BY country, place // 100
+"""
+
+WEEKLY_PLAYER_RETENTION_SQL = """
+WITH starts AS (
+  SELECT player_id, start_ts AS ts FROM player_sessions
+  UNION ALL SELECT player_id, ts FROM session_events WHERE event = 'start'),
+weeks AS (SELECT DISTINCT player_id, CAST(date_trunc('week', timezone('UTC', ts)) AS DATE) AS week FROM starts
+          WHERE player_id IS NOT NULL AND ts IS NOT NULL),
+cohorts AS (SELECT player_id, min(week) AS cohort_week FROM weeks GROUP BY player_id),
+sizes AS (SELECT cohort_week, count(*) AS players FROM cohorts GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) // 7 AS INTEGER) AS weeks_later,
+       CAST(count(*) AS BIGINT) AS players, CAST(any_value(s.players) AS BIGINT) AS cohort_players
+FROM weeks w JOIN cohorts c ON w.player_id = c.player_id JOIN sizes s ON s.cohort_week = c.cohort_week
+GROUP BY c.cohort_week, w.week
+"""
+
+SESSION_ISSUES_SQL = (
+    "WITH "
+    + _RAW_SESSIONS.replace("{audit}", "NULL")
+    + """,
+held AS (SELECT player_id, session_id, count(*) AS n, count(start_ts) AS starts, max(session_status) AS status
+         FROM player_sessions GROUP BY player_id, session_id),
+both_sides AS (
+  SELECT coalesce(r.player_id, t.player_id) AS player_id, coalesce(r.session_id, t.session_id) AS session_id,
+         coalesce(t.n, 0) AS n, t.starts, t.status, r.start_ts, r.end_ts
+  FROM raw_sessions r FULL JOIN held t
+  ON r.player_id IS NOT DISTINCT FROM t.player_id AND r.session_id IS NOT DISTINCT FROM t.session_id),
+issues AS (
+  SELECT *, 'missing' AS issue FROM both_sides WHERE n = 0
+  UNION ALL SELECT *, 'repeated' FROM both_sides WHERE n > 1
+  UNION ALL SELECT *, 'lost_start' FROM both_sides WHERE n > 0 AND start_ts IS NOT NULL AND starts = 0
+  UNION ALL SELECT *, 'still_open' FROM both_sides WHERE n > 0 AND end_ts IS NOT NULL AND status = 0)
+SELECT player_id, session_id, issue, CAST(n AS BIGINT) AS table_rows, start_ts AS raw_start_ts, end_ts AS raw_end_ts
+FROM issues
+"""
+)
+
+STARTS_PER_HOUR_SQL = """
+WITH keys AS (SELECT DISTINCT session_id, country, date_trunc('millisecond', timezone('UTC', ts)) AS ts FROM session_events
+              WHERE event = 'start' AND session_id IS NOT NULL AND country IS NOT NULL AND ts IS NOT NULL)
+SELECT country, timezone('UTC', date_trunc('hour', ts)) AS hour, CAST(count(*) AS BIGINT) AS starts
+FROM keys GROUP BY ALL
+"""
+
+
+def _erased(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS rows_before,
+       CAST(count(l.player_id) AS BIGINT) AS rows_erased, CAST(count(DISTINCT l.player_id) AS BIGINT) AS players_erased,
+       CAST(count(*) - count(l.player_id) AS BIGINT) AS rows_after
+FROM {table} t LEFT JOIN (SELECT DISTINCT player_id FROM lookup_requests) l ON t.player_id = l.player_id
+"""
+
+
+ERASED_PLAYERS_SQL = "UNION ALL".join(
+    map(_erased, ["raw_session_events", "player_sessions", "started_sessions", "completed_sessions"])
+)

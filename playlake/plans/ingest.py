@@ -15,6 +15,7 @@ import logging
 from dataclasses import dataclass
 from typing import Optional
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from playlake import schemas
 from playlake.functions import audit_time
 from playlake.operators.events import dated, enrich, in_date_range
 from playlake.operators.merge import new_keys_first_date
-from playlake.sources.landing import parse_lines
+from playlake.sources.landing import judge_lines, parse_lines
 from playlake.sources.tables import RAW_LAYOUT, add_rows, finish_publishing, read_table, write_table
 
 log = logging.getLogger("playlake.ingest")
@@ -109,6 +110,25 @@ def load_lines(spark: SparkSession, raw_path: str, lines: DataFrame, now=None) -
     return report, report.rows_null_date
 
 
+def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> dict:
+    """Write good lines as parsed events and bad ones with their reason; returns lines per reason.
+
+    ``lines`` has ``line_id, landing_file, line``.  Every line goes to exactly one of the two tables,
+    both from one pass of the parser.  Running again replaces both.
+    """
+    judged = judge_lines(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        bad = judged.where("reason is not null").select("line_id", "landing_file", "line", "reason")
+        bad.write.mode("overwrite").parquet(quarantine_path)
+        judged.where("reason is null").drop("line", "reason").write.mode("overwrite").parquet(accepted_path)
+        counts = {row[0]: row[1] for row in judged.groupBy("reason").count().collect()}
+    finally:
+        judged.unpersist()
+    accepted = counts.pop(None, 0)
+    log.warning("%d lines accepted into %s, set aside in %s: %s", accepted, accepted_path, quarantine_path, counts)
+    return counts
+
+
 def write_raw_table(landed: DataFrame, path: str, now=None) -> None:
     """Write enriched events as a new raw table; fails if ``path`` holds one.
 

@@ -19,11 +19,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from playlake import schemas
 from playlake.functions import audit_time, envelope_json, run_start
+from playlake.operators import cohorts, insights, monitoring, serving
 from playlake.operators import events as ev
-from playlake.operators import insights, monitoring, serving
+from playlake.operators.audit import session_issues
 from playlake.operators.merge import insert_into_table
+from playlake.operators.running import page_index, peak_concurrent
 from playlake.operators.sessions import sessionize
 from playlake.plans import ingest, maintain
+from playlake.plans.erasure import erase_players
 from playlake.plans.pipeline import lake_paths, run_pipeline
 from playlake.plans.refresh import refresh_lake
 from playlake.sources.landing import conform, parse_lines
@@ -513,14 +516,15 @@ def stream_session_rollup(spark: SparkSession, folder: str, now=None) -> DataFra
         # One folder per micro-batch, overwritten if the batch is replayed.
         batch.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
 
-    query = (
+    writer = (
         streams.session_rollup_stream(spark, paths["raw"], _clock(now))
         .writeStream.outputMode("update")
         .foreachBatch(keep)
         .option("checkpointLocation", f"{ws}/_checkpoints/rollup")
         .trigger(availableNow=True)
-        .start()
     )
+    with streams.disk_backed_state(spark):
+        query = writer.start()
     query.awaitTermination()
     rows = spark.read.parquet(emitted)
     latest = rows.groupBy("player_id", "session_id").agg(F.max("batch_id").alias("batch_id"))
@@ -545,7 +549,7 @@ def _serving_stream(spark, folder, label, name, start, now=None) -> DataFrame:
     reset_table(spark, paths[name], layout)
     query = start(spark, paths["raw"], paths[name], now=_clock(now))
     streams.stop_after_first_batch(query)
-    streams.log.info("%s stream dropped %d events with a NULL key part", name, streams.dropped_null_keys(query))
+    streams.log.warning("%s stream dropped %d events with a NULL key part", name, streams.dropped_null_keys(query))
     return read_table(spark, paths[name], schemas.SERVING)
 
 
@@ -599,3 +603,59 @@ def stream_landing_to_raw(spark: SparkSession, folder: str, now=None) -> DataFra
     )
     query.awaitTermination()
     return read_table(spark, raw_path, schemas.RAW_EVENTS)
+
+
+def stream_starts_per_hour(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Started sessions per country and hour, counted from the stream of landed events."""
+    counts_path = f"{new_workspace(spark, 'stream-starts')}/starts_per_hour"
+    query = streams.count_starts(spark, f"{folder}/session_events.parquet", counts_path, trigger="availableNow")
+    query.awaitTermination()
+    return streams.starts_per_hour(spark, counts_path)
+
+
+# ------------------------------------------------------- reports and upkeep
+
+
+def peak_concurrent_sessions(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Per country and day: the most sessions in progress at once, and when first."""
+    return peak_concurrent(_sessions(spark, folder))
+
+
+def started_page_index(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The pages of 100 rows in which each country's starts are handed out."""
+    return page_index(_table(spark, folder, "started_sessions"))
+
+
+def weekly_player_retention(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Players of each weekly cohort who start sessions in later weeks."""
+    return cohorts.weekly_retention(cohorts.all_starts(_sessions(spark, folder), _table(spark, folder, "session_events")))
+
+
+def audit_sessions_against_raw(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Sessions that are missing, repeated, without their start or wrongly open."""
+    return session_issues(_table(spark, folder, "raw_session_events"), _sessions(spark, folder))
+
+
+def quarantine_landing_lines(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Landing lines that can't be loaded, with the reason; the others become parsed events."""
+    ws = new_workspace(spark, "quarantine")
+    ingest.quarantine_lines(_table(spark, folder, "landing_lines"), f"{ws}/accepted", f"{ws}/quarantine")
+    return spark.read.parquet(f"{ws}/quarantine")
+
+
+def erase_players_from_lake(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Erase the players that lookup requests name from all four tables; what was removed."""
+    ws = new_workspace(spark, "erase")
+    players = _table(spark, folder, "lookup_requests")
+    tables = {
+        "raw_session_events": RAW_LAYOUT,
+        "player_sessions": SESSIONS_LAYOUT,
+        "started_sessions": STARTED_LAYOUT,
+        "completed_sessions": COMPLETED_LAYOUT,
+    }
+    rows = []
+    for name, layout in tables.items():
+        report = erase_players(spark, _lake_copy(spark, folder, name, layout, ws), players, layout)
+        rows.append((name, *vars(report).values()))
+    columns = "rows_before bigint, rows_erased bigint, players_erased bigint, rows_after bigint"
+    return spark.createDataFrame(rows, f"table_name string, {columns}")

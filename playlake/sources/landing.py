@@ -44,25 +44,43 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep=("line_id",)) ->
     anything after the object is a syntax error, and must start with ``{``
     and end with ``}``.
     """
+    parsed = lines.where(F.col(line_col) != "").select(*keep, one_object(line_col).alias("_e"))
+    return parsed.select(*keep, *_event_fields())
+
+
+def one_object(line_col: str) -> Column:
+    """The event fields of a line as text; NULL if the line is not one complete JSON object."""
     line = F.col(line_col)
     wrapped = F.from_json(
         F.concat(F.lit("["), line, F.lit("]")), ArrayType(_LINE_FIELDS), _STRICT
     )
-    one_object = line.rlike(_BRACED) & (F.size(wrapped) == F.lit(1))
-    parsed = F.when(one_object, wrapped.getItem(0))
-    kept = [F.col(c) for c in keep]
-    return (
-        lines.where(F.col(line_col) != "")
-        .select(*kept, parsed.alias("_e"))
-        .select(
-            *[F.col(c) for c in keep],
-            F.col("_e.country").alias("country"),
-            F.col("_e.event").alias("event"),
-            F.col("_e.player_id").alias("player_id"),
-            F.col("_e.session_id").alias("session_id"),
-            parse_event_time(F.col("_e.ts")).alias("ts"),
-        )
+    return F.when(line.rlike(_BRACED) & (F.size(wrapped) == F.lit(1)), wrapped.getItem(0))
+
+
+def _event_fields() -> list:
+    texts = [F.col(f"_e.{name}").alias(name) for name in ("country", "event", "player_id", "session_id")]
+    return [*texts, parse_event_time(F.col("_e.ts")).alias("ts")]
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, landing_file, line``, the parsed event fields, and ``reason``.
+
+    ``reason`` is the first thing that makes a line useless for loading, and NULL for a good line:
+    ``empty``, ``not_json`` (not one complete JSON object), ``no_time`` (missing or invalid),
+    ``unknown_event`` (not exactly ``start`` or ``end``), ``no_session`` or ``no_player``.
+    """
+    columns = ["line_id", "landing_file", "line"]
+    known = F.coalesce(F.col("event").isin("start", "end"), F.lit(False))
+    reason = (
+        F.when(F.coalesce("line", F.lit("")) == "", "empty")
+        .when(F.col("_e").isNull(), "not_json")
+        .when(F.col("ts").isNull(), "no_time")
+        .when(~known, "unknown_event")
+        .when(F.col("session_id").isNull(), "no_session")
+        .when(F.col("player_id").isNull(), "no_player")
     )
+    parsed = lines.select(*columns, one_object("line").alias("_e")).select("*", *_event_fields())
+    return parsed.withColumn("reason", reason).drop("_e")
 
 
 def read_landing_files(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Optional
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake import schemas
-from playlake.functions import audit_time
+from playlake.functions import audit_time, to_millis
 from playlake.operators.events import enrich
 from playlake.operators.merge import merge_into_table, session_upsert_spec
 from playlake.operators.serving import COMPLETED, STARTED, ServingKind, null_key_rows, serving_rows, upsert_serving
@@ -39,8 +41,12 @@ from playlake.sources.tables import (
 
 SERVING_REFRESH = "30 seconds"
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; a micro-batch saves its changes rather than a copy of all state.
+DISK_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 log = logging.getLogger("playlake.streaming")
 
@@ -69,14 +75,25 @@ def stream_events(spark: SparkSession, raw_path: str, files_per_batch: Optional[
     return reader.parquet(raw_path).select(*schemas.names(schemas.RAW_EVENTS))
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB from the next query started on.
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, whatever the session has set.
 
-    The session fold keeps one state entry per session for ever (late events
-    are never dropped), which at scale outgrows executor memory in Spark's
-    default in-heap store.  A query keeps the store it first ran with.
+    Late events are never dropped, so state keeps an entry per session or start for ever, which at
+    scale outgrows executor memory in Spark's default in-heap store.  A query copies
+    the session's settings when it starts, and keeps the store it first ran with.
     """
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE_CONF}
+    for name, value in DISK_STATE_CONF.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def checkpoint_in(table_path: str, name: str) -> str:
@@ -133,7 +150,6 @@ def maintain_sessions(
     checkpoint: Optional[str] = None,
     query_name: Optional[str] = None,
     files_per_batch: Optional[int] = None,
-    state_store: Optional[str] = None,
 ) -> StreamingQuery:
     """Keep the sessions table equal to the fold of all raw events.
 
@@ -149,8 +165,6 @@ def maintain_sessions(
     """
     checkpoint = checkpoint or checkpoint_in(sessions_path, "sessions")
     spec = session_upsert_spec(schemas.names(schemas.SESSIONS))
-    if state_store == "rocksdb":
-        use_disk_backed_state(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         copy, path = _materialized(batch, sessions_path, batch_id)
@@ -169,7 +183,8 @@ def maintain_sessions(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, trigger).start()
+    with disk_backed_state(spark):
+        return _trigger(writer, trigger).start()
 
 
 def maintain_serving(
@@ -229,6 +244,55 @@ def new_keys_first_file(target: DataFrame, incoming: DataFrame, key: str = "UNIQ
     return incoming.join(new, [key, "landing_file"], "left_semi").drop("landed_at", "landing_file")
 
 
+def stream_landed(spark: SparkSession, landed_path: str, files_per_batch: Optional[int] = None) -> DataFrame:
+    """Landed events, a folder of Parquet files or a single one, as a stream."""
+    reader = spark.readStream.schema(schemas.LANDED_EVENTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder, _, name = landed_path.rstrip("/").rpartition("/")
+    if not is_folder(spark, landed_path):
+        reader, landed_path = reader.option("pathGlobFilter", name), folder
+    return reader.parquet(landed_path)
+
+
+def count_starts(
+    spark: SparkSession,
+    landed_path: str,
+    counts_path: str,
+    trigger=None,
+    checkpoint: Optional[str] = None,
+    files_per_batch: Optional[int] = None,
+) -> StreamingQuery:
+    """Keep counts of started sessions per country and hour; :func:`starts_per_hour` reads them.
+
+    A start that arrives again, in whatever file, has the key of a known one (session, time to the
+    millisecond, country) and is not counted.  Keys are kept for ever, so none is dropped for being
+    late.  Each micro-batch writes the number of its new starts to a folder of its own, and a
+    replayed one writes the same folder again, so a restart counts nothing twice.
+    """
+    starts = stream_landed(spark, landed_path, files_per_batch).where(F.col("event") == STARTED.event)
+    keys = starts.select("session_id", to_millis("ts").alias("ts"), "country").dropna()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+        counts = batch.groupBy("country", hour.alias("hour")).agg(F.count("*").alias("starts"))
+        counts.write.mode("overwrite").parquet(f"{counts_path.rstrip('/')}/batch={batch_id}")
+
+    writer = (
+        keys.dropDuplicates(list(STARTED.key))
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint or checkpoint_in(counts_path, "starts"))
+    )
+    with disk_backed_state(spark):
+        return _trigger(writer, trigger).start()
+
+
+def starts_per_hour(spark: SparkSession, counts_path: str) -> DataFrame:
+    """``country, hour, starts`` from all finished micro-batches of :func:`count_starts`."""
+    counts = spark.read.schema("country string, hour timestamp, starts bigint").parquet(counts_path)
+    return counts.groupBy("country", "hour").agg(F.sum("starts").alias("starts"))
+
+
 def ingest_landed_events(
     spark: SparkSession,
     landed_path: str,
@@ -246,13 +310,8 @@ def ingest_landed_events(
     restart goes on after them, and a replayed batch adds nothing.
     """
     checkpoint = checkpoint or checkpoint_in(raw_path, "landed")
-    reader = spark.readStream.schema(schemas.LANDED_EVENTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, _, name = landed_path.rstrip("/").rpartition("/")
-    if not is_folder(spark, landed_path):
-        reader, landed_path = reader.option("pathGlobFilter", name), folder
-    events = enrich(reader.parquet(landed_path), audit_time(now), keep=("landed_at", "landing_file"))
+    landed = stream_landed(spark, landed_path, files_per_batch)
+    events = enrich(landed, audit_time(now), keep=("landed_at", "landing_file"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         copy, path = _materialized(batch, raw_path, batch_id)

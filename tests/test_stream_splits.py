@@ -40,7 +40,7 @@ def test_sessions_stream_on_rocksdb_state(spark, tmp_path):
     before = spark.conf.get(streams.STATE_STORE_CONF, None)
     try:
         streams.maintain_sessions(
-            spark, raw_path, sessions_path, now=FIXED_NOW, trigger="availableNow", state_store="rocksdb"
+            spark, raw_path, sessions_path, now=FIXED_NOW, trigger="availableNow"
         ).awaitTermination()
     finally:
         if before:
