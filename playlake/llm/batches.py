@@ -42,9 +42,13 @@ def map_parts(
     columns: list[Column],
     function: Callable[[pa.RecordBatch], dict[str, list]],
     schema: str,
+    finish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """``function`` takes a part of ``columns`` and returns lists by column name.
 
+    ``finish`` is called at the end of each task, to let go of what a worker, which serves many
+    tasks, need not keep.
+
     Only the named columns leave the JVM, so other columns of the table, of
     whatever name, neither cost anything nor clash with the result.
     """
@@ -54,12 +58,15 @@ def map_parts(
     out = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch):
-                made = function(part)
-                yield pa.RecordBatch.from_arrays(
-                    [as_array(made[field.name], field.type) for field in out], schema=out
-                )
+        try:
+            for batch in batches:
+                for part in parts(batch):
+                    made = function(part)
+                    yield pa.RecordBatch.from_arrays(
+                        [as_array(made[field.name], field.type) for field in out], schema=out
+                    )
+        finally:
+            finish()
 
     return table.select(*columns).mapInArrow(run, schema)
 

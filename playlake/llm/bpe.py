@@ -185,6 +185,11 @@ class Codec:
         self.chunks = RecentlyUsed(KEPT_CHUNKS)
         self.words = RecentlyUsed(KEPT_WORDS)
 
+    def forget(self) -> None:
+        """Drop all results kept, about 100 MB; the tables of the merges stay."""
+        for kept in (self.chunks, self.words, self.automaton.open, self.automaton.matched):
+            kept.clear()
+
     def _word(self, word: str) -> tuple[bytes, str]:
         path = self.automaton.encode(word)
         return struct.pack(f"<{len(path)}I", *path), self.decode(path)
@@ -276,4 +281,5 @@ def encode_texts(
         [F.col("doc_id").cast("long"), F.col("text")],
         encode,
         schema + ", token_ids array<int>" * with_ids,
+        finish=lambda: codec(content.value).forget(),
     )

@@ -328,12 +328,29 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each component, the one with the smallest id.
 
-    All columns stay.  Rows that repeat an id are one document.  Rows without an id stay, since
-    nothing tells them apart.
+    All columns stay.  Rows with the same id and text are one document; texts that share an id
+    are documents of their own.  Rows without an id stay, since nothing tells them apart.
     """
     ids = documents.groupBy("doc_id").count().where("doc_id is not null and count > 1")
     if ids.limit(1).count():
-        known = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
-        documents = documents.where("doc_id is null").unionByName(known)
+        return keep_one_of_each_text(documents)
     linked = link_near_duplicates(documents).where("component_id <> doc_id")
     return join_ids(documents, linked, "left_anti").select(documents.columns)
+
+
+def keep_one_of_each_text(documents: DataFrame) -> DataFrame:
+    """:func:`keep_one_of_each` for ids that occur with several texts.
+
+    The texts are numbered in the order of their ids, and the numbers take the place of ids.
+    """
+    number = "number"
+    while number in documents.columns:
+        number += "_"
+    order = ["doc_id", F.xxhash64("text")]
+    texts = documents.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+    texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = written(texts.withColumn(number, F.monotonically_increasing_id()))
+    linked = link_near_duplicates(texts.select(F.col(number).alias("doc_id"), "text"))
+    copies = linked.where("component_id <> doc_id").select(F.col("doc_id").alias(number))
+    kept = texts.join(copies, number, "left_anti").select(documents.columns)
+    return documents.where("doc_id is null").unionByName(kept)
