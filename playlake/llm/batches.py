@@ -12,15 +12,17 @@ from playlake.sources.workspace import new_workspace
 
 #: Rows with more text than this together are handed over in several parts.
 PART_BYTES = 16 << 20
+#: The same for functions that hold several times their input.
+SMALL_PART_BYTES = 4 << 20
 
 
 def sha256_hex(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of at most ``PART_BYTES``, or of one row."""
-    pieces = max(1, batch.nbytes // PART_BYTES)
+def parts(batch: pa.RecordBatch, part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``part_bytes``, or of one row."""
+    pieces = max(1, batch.nbytes // part_bytes)
     step = max(1, -(-batch.num_rows // pieces))
     for start in range(0, batch.num_rows, step):
         yield batch.slice(start, step)
@@ -42,7 +44,8 @@ def map_parts(
     columns: list[Column],
     function: Callable[[pa.RecordBatch], dict[str, list]],
     schema: str,
-    finish: Callable[[], None] = lambda: None,
+    part_bytes: int = PART_BYTES,
+    finish: Callable[[], object] = lambda: None,
 ) -> DataFrame:
     """``function`` takes a part of ``columns`` and returns lists by column name.
 
@@ -60,13 +63,15 @@ def map_parts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             for batch in batches:
-                for part in parts(batch):
+                for part in parts(batch, part_bytes):
                     made = function(part)
                     yield pa.RecordBatch.from_arrays(
                         [as_array(made[field.name], field.type) for field in out], schema=out
                     )
         finally:
+            # Idle workers stay beside the next tasks' workers.
             finish()
+            pa.default_memory_pool().release_unused()
 
     return table.select(*columns).mapInArrow(run, schema)
 

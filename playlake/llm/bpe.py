@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import map_parts, sha256_hex
+from playlake.llm.batches import SMALL_PART_BYTES, map_parts, sha256_hex
 from playlake.llm.vocabulary import (
     RecentlyUsed,
     Vocabulary,
@@ -185,11 +185,6 @@ class Codec:
         self.chunks = RecentlyUsed(KEPT_CHUNKS)
         self.words = RecentlyUsed(KEPT_WORDS)
 
-    def forget(self) -> None:
-        """Drop all results kept, about 100 MB; the tables of the merges stay."""
-        for kept in (self.chunks, self.words, self.automaton.open, self.automaton.matched):
-            kept.clear()
-
     def _word(self, word: str) -> tuple[bytes, str]:
         path = self.automaton.encode(word)
         return struct.pack(f"<{len(path)}I", *path), self.decode(path)
@@ -243,7 +238,7 @@ def _special_pattern(tokens: tuple[str, ...]):
 
 @functools.lru_cache(maxsize=2)
 def codec(content: str) -> Codec:
-    """One codec for each tokenizer file and Python worker."""
+    """One codec for each tokenizer file and task; with what it has encoded it takes 150 MB."""
     return Codec(content)
 
 
@@ -281,5 +276,6 @@ def encode_texts(
         [F.col("doc_id").cast("long"), F.col("text")],
         encode,
         schema + ", token_ids array<int>" * with_ids,
-        finish=lambda: codec(content.value).forget(),
+        part_bytes=SMALL_PART_BYTES,
+        finish=codec.cache_clear,
     )

@@ -24,15 +24,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import map_parts, written
+from playlake.llm.batches import SMALL_PART_BYTES, map_parts, written
 from playlake.llm.components import connect
 
 SHINGLE_WORDS = 5
 #: Sets are linked if ``100 * common >= PERCENT * together``.
 PERCENT = 75
-#: A token is frequent if this many sets have it, counting only batches where a few have it.
+#: A token is frequent if this many sets have it, counting only parts where a few have it.
 FREQUENT = 200
-FEW = 4
+FEW = 2
+COUNTED_BYTES = 2 * SMALL_PART_BYTES
 #: The most frequent tokens that are told to all tasks; it only affects how tokens are sorted.
 MOST_FREQUENT = 100_000
 #: A set with more frequent tokens than this in its prefix is not indexed by combinations.
@@ -126,7 +127,7 @@ def frequent_tokens(documents: DataFrame) -> np.ndarray:
         often = counts >= FEW
         return {"token": pa.array(tokens[often].view(np.int64)), "n": pa.array(counts[often])}
 
-    counts = map_parts(documents, [F.col("text")], count, "token long, n long")
+    counts = map_parts(documents, [F.col("text")], count, "token long, n long", COUNTED_BYTES)
     often = counts.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
     rows = often.orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).collect()
     return np.sort(np.array([row.token for row in rows], np.int64).view(np.uint64))
@@ -171,6 +172,7 @@ def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
         run,
         "doc_id long, n_shingles long, key long, outline binary,"
         " entries array<struct<entry:long,rest:int>>",
+        SMALL_PART_BYTES,
     )
 
 
@@ -257,7 +259,7 @@ def verified(pairs: DataFrame, documents: DataFrame, holders: DataFrame) -> Data
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = join_ids(texts, wanted, "left_semi")
-    sets = written(map_parts(texts, [F.col("text")], whole, "key long, tokens binary"))
+    sets = written(map_parts(texts, [F.col("text")], whole, "key long, tokens binary", SMALL_PART_BYTES))
 
     def compare(part: pa.RecordBatch) -> dict[str, list]:
         kept = []

@@ -96,10 +96,6 @@ class RecentlyUsed(Generic[T]):
                 self.put(key, found)
         return found
 
-    def clear(self) -> None:
-        self.recent.clear()
-        self.older.clear()
-
     def put(self, key: str, value: T) -> None:
         if len(key) > LONG_KEY:
             return
