@@ -28,6 +28,19 @@ def parts(batch: pa.RecordBatch, part_bytes: int = PART_BYTES) -> Iterator[pa.Re
         yield batch.slice(start, step)
 
 
+def each_part(
+    batches: Iterator[pa.RecordBatch], part_bytes: int, finish: Callable[[], object] = lambda: None
+) -> Iterator[pa.RecordBatch]:
+    """The parts of all batches of a task; after the last one, memory that the worker held for them is
+    given back, since an idle worker stays beside those of the next tasks."""
+    try:
+        for batch in batches:
+            yield from parts(batch, part_bytes)
+    finally:
+        finish()
+        pa.default_memory_pool().release_unused()
+
+
 def as_array(values: list | pa.Array, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
@@ -61,17 +74,11 @@ def map_parts(
     out = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        try:
-            for batch in batches:
-                for part in parts(batch, part_bytes):
-                    made = function(part)
-                    yield pa.RecordBatch.from_arrays(
-                        [as_array(made[field.name], field.type) for field in out], schema=out
-                    )
-        finally:
-            # Idle workers stay beside the next tasks' workers.
-            finish()
-            pa.default_memory_pool().release_unused()
+        for part in each_part(batches, part_bytes, finish):
+            made = function(part)
+            yield pa.RecordBatch.from_arrays(
+                [as_array(made[field.name], field.type) for field in out], schema=out
+            )
 
     return table.select(*columns).mapInArrow(run, schema)
 
@@ -82,9 +89,7 @@ def map_rows(
     """``function`` takes whole rows and returns rows of the same columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch):
-                yield function(part)
+        yield from map(function, each_part(batches, SMALL_PART_BYTES))
 
     return table.mapInArrow(run, table.schema)
 
