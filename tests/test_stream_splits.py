@@ -37,15 +37,9 @@ def test_sessions_stream_on_rocksdb_state(spark, tmp_path):
     raw_path, sessions_path = str(tmp_path / "raw"), str(tmp_path / "sessions")
     append_table(folder_table(spark, folder, "raw_session_events"), raw_path, RAW_LAYOUT)
     reset_table(spark, sessions_path, SESSIONS_LAYOUT)
-    before = spark.conf.get(streams.STATE_STORE_CONF, None)
-    try:
-        streams.maintain_sessions(
-            spark, raw_path, sessions_path, now=FIXED_NOW, trigger="availableNow"
-        ).awaitTermination()
-    finally:
-        if before:
-            spark.conf.set(streams.STATE_STORE_CONF, before)
-        else:
-            spark.conf.unset(streams.STATE_STORE_CONF)
+    query = streams.maintain_sessions(spark, raw_path, sessions_path, now=FIXED_NOW, trigger="availableNow")
+    query.awaitTermination()
     assert_same_rows(read_table(spark, sessions_path, schemas.SESSIONS), folder, sql.RAW_SESSIONS_SQL, now=FIXED_NOW)
-    assert os.path.isdir(os.path.join(sessions_path, "_checkpoints", "sessions", "state"))
+    # The session itself keeps state in memory; only RocksDB reports such figures.
+    metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics)
