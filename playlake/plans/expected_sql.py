@@ -708,3 +708,30 @@ FROM {table} t LEFT JOIN (SELECT DISTINCT player_id FROM lookup_requests) l ON t
 ERASED_PLAYERS_SQL = "UNION ALL".join(
     map(_erased, ["raw_session_events", "player_sessions", "started_sessions", "completed_sessions"])
 )
+
+PLAYER_PROFILES_SQL = """
+WITH s AS (
+  SELECT player_id, min(start_ts) AS a, max(end_ts) AS z, max(session_status) AS status, max(country) AS country
+  FROM player_sessions WHERE player_id IS NOT NULL GROUP BY player_id, session_id),
+days AS (SELECT DISTINCT player_id, CAST(timezone('UTC', a) AS DATE) AS day FROM s WHERE a IS NOT NULL),
+runs AS (SELECT d.player_id, d.day, (SELECT count(*) FROM days e WHERE e.player_id = d.player_id AND e.day <= d.day) AS place
+         FROM days d),
+lengths AS (SELECT player_id, count(*) AS n FROM runs GROUP BY player_id, day - CAST(place AS INTEGER)),
+homes AS (SELECT player_id, country FROM s WHERE country IS NOT NULL GROUP BY player_id, country
+          QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY count(*) DESC, country) = 1)
+SELECT s.player_id, CAST(count(*) AS BIGINT) AS sessions, CAST(count_if(status = 1) AS BIGINT) AS completed,
+       min(least(a, z)) AS first_seen, max(greatest(a, z)) AS last_seen,
+       CAST(coalesce(sum(CASE WHEN z > a THEN epoch_us(z) - epoch_us(a) END), 0) AS DOUBLE) / 1000000 AS play_seconds,
+       CAST(coalesce((SELECT sum(n) FROM lengths l WHERE l.player_id = s.player_id), 0) AS BIGINT) AS active_days,
+       CAST(coalesce((SELECT max(n) FROM lengths l WHERE l.player_id = s.player_id), 0) AS BIGINT) AS longest_streak,
+       any_value(h.country) AS home_country
+FROM s LEFT JOIN homes h ON h.player_id = s.player_id GROUP BY s.player_id
+"""
+
+FILLED_COUNTRIES_SQL = """
+SELECT coalesce(c.country, (SELECT s.country FROM started_sessions s
+                            WHERE s.player_id = c.player_id AND s.session_id = c.session_id
+                            ORDER BY s.ts DESC, s.country DESC LIMIT 1)) AS country,
+       player_id, session_id, ts, event_date, cs_insert_ts
+FROM completed_sessions c
+"""

@@ -21,8 +21,16 @@ from playlake.operators.merge import (
     update_only_spec,
 )
 from playlake.operators.serving import ServingKind, null_key_rows, serving_rows, upsert_serving
-from playlake.operators.sessions import fold_sessions, sessionize
-from playlake.sources.tables import SESSIONS_LAYOUT, Layout, overwrite_table
+from playlake.operators.sessions import SESSION_KEY, fold_sessions, sessionize
+from playlake.sources.tables import (
+    COMPLETED_LAYOUT,
+    SESSIONS_LAYOUT,
+    Layout,
+    finish_publishing,
+    overwrite_table,
+    publish,
+    read_table,
+)
 
 log = logging.getLogger("playlake.maintain")
 
@@ -99,6 +107,27 @@ def upsert_events(
     return report
 
 
+def fill_completed_countries(spark: SparkSession, path: str, started: DataFrame) -> int:
+    """Give completed sessions without a country that of their start; returns how many got one.
+
+    The start has the same player and session; of several the latest counts, then the greatest
+    country.  A country that is there stays, and so does every other column.  Only dates with a
+    filled row are written anew, so a second run changes nothing.
+    """
+    finish_publishing(spark, path, COMPLETED_LAYOUT)
+    table = read_table(spark, path, schemas.SERVING)
+    latest = F.max(F.struct("ts", "country"))["country"]
+    starts = started.dropna(subset=SESSION_KEY).groupBy(*SESSION_KEY).agg(latest.alias("start_country"))
+    found = table.where("country is null").join(starts, SESSION_KEY).where("start_country is not null")
+    filled = {row[0]: row[1] for row in found.groupBy("event_date").count().collect()}
+    if filled:
+        concerned = table.where(F.col("event_date").isin(list(filled))).join(starts, SESSION_KEY, "left")
+        country = F.coalesce("country", "start_country")
+        rows = concerned.withColumn("country", country).select(*COMPLETED_LAYOUT.columns)
+        publish(spark, path, rows, COMPLETED_LAYOUT, set(filled))
+    return sum(filled.values())
+
+
 def feed_rows(raw: DataFrame, kind: str, now=None) -> DataFrame:
     """Raw events of one kind in feed shape with a fresh insert time."""
     return feed(raw, kind, audit_time(now))

@@ -23,6 +23,7 @@ from playlake.operators import cohorts, insights, monitoring, serving
 from playlake.operators import events as ev
 from playlake.operators.audit import session_issues
 from playlake.operators.merge import insert_into_table
+from playlake.operators.profiles import player_profiles
 from playlake.operators.running import page_index, peak_concurrent
 from playlake.operators.sessions import sessionize
 from playlake.plans import ingest, maintain
@@ -636,6 +637,18 @@ def audit_sessions_against_raw(spark: SparkSession, folder: str, now=None) -> Da
     return session_issues(_table(spark, folder, "raw_session_events"), _sessions(spark, folder))
 
 
+def build_player_profiles(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Activity, play time, longest streak and home country of every player."""
+    return player_profiles(_sessions(spark, folder))
+
+
+def fill_completed_countries(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The completed table after its missing countries were taken from the starts."""
+    path = _lake_copy(spark, folder, "completed_sessions", COMPLETED_LAYOUT, new_workspace(spark, "fill-countries"))
+    maintain.fill_completed_countries(spark, path, _table(spark, folder, "started_sessions"))
+    return read_table(spark, path, schemas.SERVING)
+
+
 def quarantine_landing_lines(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Landing lines that can't be loaded, with the reason; the others become parsed events."""
     ws = new_workspace(spark, "quarantine")
