@@ -12,7 +12,8 @@ from playlake import schemas
 from playlake.operators.running import peak_concurrent, with_running_sum
 from playlake.plans.erasure import erase_players
 from playlake.plans.ingest import quarantine_lines
-from playlake.sources.tables import SESSIONS_LAYOUT, read_table, write_table
+from playlake.plans.maintain import fill_completed_countries
+from playlake.sources.tables import COMPLETED_LAYOUT, SESSIONS_LAYOUT, read_table, write_table
 from playlake.sources.workspace import folder_table
 from playlake.streaming import jobs as streams
 from tests.conftest import data_dir
@@ -75,6 +76,20 @@ def test_erasure_leaves_other_files_and_finds_nothing_twice(spark, tmp_path):
     assert erase_players(spark, path, listed, SESSIONS_LAYOUT).rows_erased == 0
 
 
+def test_countries_are_filled_once(spark, tmp_path):
+    path, day = str(tmp_path / "completed"), dt.date(2016, 9, 1)
+    ends = [(None, "p", "s", 1), (None, "p", None, 2), ("FI", "p", "s", 3), (None, "q", "s", 4), (None, None, "s", 5)]
+    rows = [(country, player, session, ts(f"2016-09-01 10:00:0{k}"), day, None) for country, player, session, k in ends]
+    write_table(spark.createDataFrame(rows, schemas.SERVING), path, COMPLETED_LAYOUT)
+    starts = [("IT", "p", "s", 1), ("AT", "p", "s", 2), ("DE", "p", "s", 2), ("SE", "p", None, 3), ("NO", None, "s", 3)]
+    rows = [(country, player, session, ts(f"2016-09-01 09:00:0{k}"), day, None) for country, player, session, k in starts]
+    started = spark.createDataFrame(rows, schemas.SERVING)
+    assert fill_completed_countries(spark, path, started) == 1
+    found = read_table(spark, path, schemas.SERVING).orderBy("ts").collect()
+    assert [row.country for row in found] == ["DE", None, "FI", None, None]
+    assert fill_completed_countries(spark, path, started) == 0
+
+
 def test_starts_are_counted_once_over_restarts_and_any_split(spark, tmp_path):
     landed, counts = str(tmp_path / "landed"), str(tmp_path / "counts")
     rows = [("IT", "start", "p", f"s{k % 9}", ts(f"2016-10-0{k % 3 + 1} 1{k % 2}:30:00"), "f", ts("2016-10-05 00:00:00"))
