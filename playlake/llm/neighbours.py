@@ -1,13 +1,16 @@
 """Approximate nearest neighbours by inner product, with one graph for each shard.
 
 Equal vectors are indexed once, with as many of their smallest ids as a result can hold.
-The rest is dealt into shards of bounded size.  Blocks of queries meet every shard, and the
-shards' results are merged.
+The rest is dealt into shards of bounded size.  Every query is sent to each shard, where it
+follows the shard's index, and the shards' results are merged.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm import graph_index
-from playlake.llm.batches import map_parts
+from playlake.llm.batches import PART_BYTES, each_part
 
-SHARD_VECTORS = 4000
-BLOCK_QUERIES = 500
+#: Size of a shard's vectors in single precision; its index takes about three times as much.
+SHARD_BYTES = 8 << 20
+#: Queries that one copy of an index answers; more are spread over several tasks.
+QUERIES_PER_COPY = 5000
 #: Vectors that a search keeps in view in each shard.
-BEAM = 128
+BEAM = 256
 
 
 def usable(vector: Column) -> Column:
@@ -38,45 +43,66 @@ def distinct_vectors(vectors: DataFrame, ids: int) -> DataFrame:
     return few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids"))
 
 
-def build_shards(vectors: DataFrame, shards: int) -> DataFrame:
-    """``width, shard, index``: the graph of each shard, with its vectors and ids."""
+def build_shards(vectors: DataFrame) -> DataFrame:
+    """``shard, index``: the graph of each shard, with its vectors and their ids."""
 
     def build(rows: pa.Table) -> pa.Table:
-        width = rows["width"][0].as_py()
-        ids = rows["vec_ids"].to_pylist()
-        table = np.array([row for row in rows["embedding"].to_pylist()], np.float64)
-        data = pickle.dumps((ids, table, graph_index.build(table)))
-        return pa.table(
-            {
-                "width": pa.array([width], pa.int32()),
-                "shard": pa.array([rows["shard"][0].as_py()], pa.int32()),
-                "index": pa.array([data], pa.binary()),
-            }
-        )
+        table = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        graph = graph_index.build(table)
+        ids = rows["vec_ids"].take(pa.array(graph.order)).to_pylist()
+        data = pickle.dumps((ids, table[graph.order], graph.layers))
+        return pa.table({"shard": rows["shard"][:1], "index": pa.array([data], pa.binary())})
+
+    return vectors.groupBy("shard").applyInArrow(build, "shard long, index binary")
 
-    shard = F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")
-    dealt = vectors.select("*", F.size("embedding").alias("width"), shard.alias("shard"))
-    return dealt.groupBy("width", "shard").applyInArrow(build, "width int, shard int, index binary")
 
+class Shard:
+    """An index opened for searches."""
 
-def best_rows(index: bytes, block: list[dict], results: int) -> list[tuple[int, int, float]]:
-    """The best (query, id, score) of a shard for each query of a block."""
-    ids, table, graph = pickle.loads(index)
-    queries = np.array([query["embedding"] for query in block], np.float64)
-    found = graph_index.search(graph, queries, max(BEAM, 2 * results))
-    rows = []
-    for query, vector, near in zip(block, queries, found, strict=True):
+    def __init__(self, data: bytes):
+        self.ids, self.table, self.layers = pickle.loads(data)
+        self.points = graph_index.on_sphere(self.table)
+
+    def best(self, own: int, vector: np.ndarray, near: np.ndarray, results: int) -> list[tuple]:
+        """The best (query, id, score) for one query among the vectors found near it."""
         near = near[near != graph_index.NOBODY]
-        scores = (table[near] * vector).sum(axis=1)
-        own = query["vec_id"]
+        scores = (self.table[near] * vector).sum(axis=1)
+        # One more than asked for, since the query itself may be among them, and all ties.
+        least = np.sort(scores)[-min(len(scores), results + 1)]
         some = sorted(
-            (-float(score), vec_id)
-            for k, score in zip(near, scores, strict=True)
-            for vec_id in ids[k]
+            (-float(scores[k]), vec_id)
+            for k in np.flatnonzero(scores >= least)
+            for vec_id in self.ids[near[k]]
             if vec_id != own
         )
-        rows += [(own, vec_id, -score) for score, vec_id in some[:results]]
-    return rows
+        return [(own, vec_id, -score) for score, vec_id in some[:results]]
+
+    def answer(self, own: list[int], vectors: np.ndarray, results: int) -> Iterator[tuple]:
+        width = max(BEAM, 2 * results)
+        for start in range(0, len(own), graph_index.TOGETHER):
+            block = slice(start, start + graph_index.TOGETHER)
+            found = graph_index.search(self.points, self.layers, vectors[block], width)
+            for query, vector, near in zip(own[block], vectors[block], found, strict=True):
+                yield from self.best(query, vector, near, results)
+
+
+def search_shards(batches: Iterator[pa.RecordBatch], results: int) -> Iterator[pa.RecordBatch]:
+    """Answer queries from the index that comes before them; rows are sorted by ``place``."""
+    place, shard = None, None
+    for part in each_part(batches, PART_BYTES):
+        places = part["place"].to_numpy()
+        is_index = part["index"].is_valid().to_numpy(zero_copy_only=False)
+        changes = np.flatnonzero((places[1:] != places[:-1]) | is_index[:-1]) + 1
+        for start, end in itertools.pairwise([0, *changes.tolist(), len(places)]):
+            if is_index[start]:
+                place, shard = places[start], Shard(part["index"][start].as_py())
+            elif places[start] == place:
+                rows = part.slice(start, end - start)
+                vectors = rows["embedding"].flatten().to_numpy().reshape(len(rows), -1)
+                found = list(shard.answer(rows["vec_id"].to_pylist(), vectors, results))
+                columns = [pa.array(values) for values in zip(*found, strict=True)]
+                if columns:
+                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, results: int = 20) -> DataFrame:
@@ -88,39 +114,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, results: int = 20) -> DataFr
     meets only vectors of its own length.  Rows that are wholly equal count once; rows without
     an id take no part; an empty table gives no rows.  Other columns are not read.
     """
-    spark = vectors.sparkSession
-
     def clean(table: DataFrame) -> DataFrame:
         rows = table.select("vec_id", F.col("embedding").cast("array<double>"))
         return rows.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
 
     distinct = distinct_vectors(clean(vectors), results + 1).checkpoint()
     asked = clean(queries).distinct()
-    shards = max(1, round(distinct.count() / SHARD_VECTORS))
-    blocks = max(1, round(asked.count() / BLOCK_QUERIES))
-
-    indexes = build_shards(distinct, shards).checkpoint()
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    asked = asked.groupBy(F.size("embedding").alias("width"), block.alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
-    )
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    met = asked.select("*", every).join(indexes, ["width", "shard"])
-
-    def search(part: pa.RecordBatch) -> dict[str, list]:
-        rows = [
-            row
-            for index, block in zip(part.column(0), part.column(1), strict=True)
-            for row in best_rows(index.as_py(), block.as_py(), results)
-        ]
-        return {name: [row[k] for row in rows] for k, name in enumerate(("query_id", "vec_id", "score"))}
-
-    parallel = min(blocks * shards, 8 * spark.sparkContext.defaultParallelism + shards)
-    found = map_parts(
-        met.repartition(parallel),
-        [F.col("index"), F.col("queries")],
-        search,
-        "query_id long, vec_id long, score double",
+    numbers = distinct.agg(F.sum(F.size("embedding").cast("long"))).first()[0] or 0
+    shards = math.ceil(4 * numbers / SHARD_BYTES) or 1
+    copies = math.ceil(asked.count() / QUERIES_PER_COPY) or 1
+
+    # Vectors of another length are in other shards.
+    first = F.size("embedding").cast("long") * shards
+    shard = first + F.pmod(F.xxhash64("embedding"), F.lit(shards))
+    indexes = build_shards(distinct.withColumn("shard", shard)).checkpoint()
+    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    sent = indexes.select("shard", copy.alias("copy"), "index")
+    every = F.explode(F.sequence(first, first + shards - 1))
+    own_copy = F.pmod(F.xxhash64("vec_id"), F.lit(copies))
+    met = sent.unionByName(
+        asked.select(every.alias("shard"), own_copy.alias("copy"), "vec_id", "embedding"),
+        allowMissingColumns=True,
+    ).select((F.col("shard") * copies + F.col("copy")).alias("place"), "index", "vec_id", "embedding")
+    found = (
+        met.repartition(shards * copies, "place")
+        .sortWithinPartitions("place", F.col("index").isNull())
+        .mapInArrow(
+            lambda batches: search_shards(batches, results), "query_id long, vec_id long, score double"
+        )
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= results)

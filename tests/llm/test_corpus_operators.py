@@ -18,6 +18,7 @@ import corpus_pipeline
 from playlake.llm import (
     bpe,
     decontamination,
+    graph_index,
     language,
     near_duplicates,
     neighbours,
@@ -286,6 +287,43 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert neighbours.nearest(empty(table), table, 5).count() == 0
 
 
+def test_results_of_several_shards_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 4 * 8 * 1000)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_COPY", 50)
+    drawn = np.random.default_rng(5).normal(size=(3000, 8))
+    rows = [(k, [float(x) for x in row]) for k, row in enumerate(drawn)]
+    short = [(5000 + k, [1.0 + k, 2.0]) for k in range(3)]  # vectors of another length
+    table = spark.createDataFrame(rows + short, "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    asked = table.where("vec_id % 20 = 0 or vec_id = 5001")
+    for row in neighbours.nearest(table, asked, 10).orderBy("rank").collect():
+        found[row.query_id].append(row.vec_id)
+    same = 0
+    for query in range(0, 3000, 20):
+        scores = drawn @ drawn[query]
+        scores[query] = -np.inf
+        same += len(set(np.argsort(-scores)[:10].tolist()) & set(found[query]))
+    assert same >= 0.95 * 1500 and found[5000] == [5002, 5001]
+    assert found[5001] == [5002, 5000]
+
+
+def test_graph_search_scores_a_small_part_of_a_shard(monkeypatch):
+    centres = np.random.default_rng(1).normal(size=(200, 16))
+    noise = np.random.default_rng(2).normal(size=(8000, 16))
+    vectors = centres[np.arange(8000) % 200] + 0.3 * noise
+    graph = graph_index.build(vectors)
+    points = graph_index.on_sphere(vectors[graph.order])
+    scored = []
+    products = graph_index.products
+    monkeypatch.setattr(
+        graph_index, "products", lambda *pairs: scored.append(len(pairs[1])) or products(*pairs)
+    )
+    found = graph.order[graph_index.search(points, graph.layers, vectors[:100], 64)[:, :10]]
+    best = np.argsort(-(vectors[:100] @ vectors.T), axis=1)[:, :10]
+    same = sum(len(set(a) & set(b)) for a, b in zip(found.tolist(), best.tolist(), strict=True))
+    assert same >= 900 and sum(scored) < 0.2 * 100 * 8000
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [f"text {k // 3}" for k in range(600)] + ["common"] * 300 + [None, ""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
