@@ -735,3 +735,49 @@ SELECT coalesce(c.country, (SELECT s.country FROM started_sessions s
        player_id, session_id, ts, event_date, cs_insert_ts
 FROM completed_sessions c
 """
+
+SHARED_ACCOUNTS_SQL = """
+WITH cleaned AS (
+  SELECT DISTINCT player_id, session_id, start_ts, end_ts,
+         translate(replace(replace(country, ' ', ''), chr(8203), ''),
+                   'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS country
+  FROM player_sessions WHERE player_id IS NOT NULL AND end_ts > start_ts),
+s AS (SELECT * FROM cleaned WHERE country <> '')
+SELECT a.player_id, a.session_id, a.country, a.start_ts, CAST(count(DISTINCT b.country) AS BIGINT) AS other_countries
+FROM s a JOIN s b ON a.player_id = b.player_id AND a.country <> b.country
+                 AND b.start_ts <= a.start_ts AND a.start_ts < b.end_ts
+GROUP BY ALL
+"""
+
+
+def _rule(table: str, rule: str, holds: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(count(*) AS BIGINT) AS rows_checked,
+       CAST(count(*) FILTER (WHERE ({holds}) IS NOT TRUE) AS BIGINT) AS rows_failed
+FROM {table} t
+"""
+
+
+_DATE_RULE = "event_date IS NOT DISTINCT FROM CAST(timezone('UTC', ts) AS DATE)"
+_COUNTRY_RULE = "country IS NULL OR regexp_full_match(country, '[A-Z][A-Z]')"
+_KNOWN_RULE = "session_id IN (SELECT session_id FROM player_sessions WHERE session_id IS NOT NULL)"
+LAKE_QUALITY_SQL = "UNION ALL".join(
+    _rule(*rule)
+    for rule in [
+        ("raw_session_events", "known_event", "event IN ('start', 'end')"),
+        ("raw_session_events", "row_key", "UNIQUE_ID_ROW = concat_ws('-', event, session_id)"),
+        ("raw_session_events", "event_date", _DATE_RULE),
+        ("raw_session_events", "country_code", _COUNTRY_RULE),
+        ("player_sessions", "unique_session",
+         "session_id IN (SELECT session_id FROM player_sessions GROUP BY session_id HAVING count(*) = 1)"),
+        ("player_sessions", "time_order", "end_ts IS NULL OR start_ts IS NULL OR end_ts >= start_ts"),
+        ("player_sessions", "status", "session_status = CASE WHEN end_ts IS NULL THEN 0 ELSE 1 END"),
+        ("player_sessions", "country_code", _COUNTRY_RULE),
+        ("started_sessions", "known_session", _KNOWN_RULE),
+        ("started_sessions", "event_date", _DATE_RULE),
+        ("started_sessions", "country_code", _COUNTRY_RULE),
+        ("completed_sessions", "known_session", _KNOWN_RULE),
+        ("completed_sessions", "event_date", _DATE_RULE),
+        ("completed_sessions", "country_code", _COUNTRY_RULE),
+    ]
+)

@@ -26,9 +26,11 @@ from playlake.operators.merge import insert_into_table
 from playlake.operators.profiles import player_profiles
 from playlake.operators.running import page_index, peak_concurrent
 from playlake.operators.sessions import sessionize
+from playlake.operators.sharing import shared_accounts
 from playlake.plans import ingest, maintain
 from playlake.plans.erasure import erase_players
 from playlake.plans.pipeline import lake_paths, run_pipeline
+from playlake.plans.quality import check_tables, record_checks
 from playlake.plans.refresh import refresh_lake
 from playlake.sources.landing import conform, parse_lines
 from playlake.sources.tables import (
@@ -44,7 +46,7 @@ from playlake.sources.tables import (
     reset_table,
     write_table,
 )
-from playlake.sources.workspace import folder_table, new_workspace
+from playlake.sources.workspace import folder_table, new_workspace, shared_root
 from playlake.streaming import jobs as streams
 
 # Parameters of the jobs.
@@ -642,6 +644,22 @@ def build_player_profiles(spark: SparkSession, folder: str, now=None) -> DataFra
     return player_profiles(_sessions(spark, folder))
 
 
+def detect_account_sharing(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Sessions that began while the same player was playing in another country."""
+    return shared_accounts(_sessions(spark, folder))
+
+
+def check_lake_quality(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Rows that break the rules of the four tables; every run is added to a history.
+
+    The history is ``playlake/quality-history`` under the shared root and outlives the run.
+    """
+    names = ["raw_session_events", "player_sessions", "started_sessions", "completed_sessions"]
+    results = check_tables({name: _table(spark, folder, name) for name in names})
+    history = f"{shared_root(spark)}/playlake/quality-history"
+    return record_checks(results, history, _clock(now)).drop("checked_at")
+
+
 def fill_completed_countries(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """The completed table after its missing countries were taken from the starts."""
     path = _lake_copy(spark, folder, "completed_sessions", COMPLETED_LAYOUT, new_workspace(spark, "fill-countries"))
