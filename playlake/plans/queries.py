@@ -24,6 +24,7 @@ from playlake.operators import events as ev
 from playlake.operators.audit import session_issues
 from playlake.operators.merge import insert_into_table
 from playlake.operators.profiles import player_profiles
+from playlake.operators.returning import forecast_returns
 from playlake.operators.running import page_index, peak_concurrent
 from playlake.operators.sessions import sessionize
 from playlake.operators.sharing import shared_accounts
@@ -59,6 +60,7 @@ SELECTED_DAY = dt.date(2016, 9, 20)
 BACKFILL_FIRST = dt.date(2016, 10, 1)
 BACKFILL_LAST = dt.date(2016, 10, 31)
 DEBUG_DATE_SLICE = (4, 3)
+FORECAST_FROM = dt.datetime(2016, 12, 15, tzinfo=dt.timezone.utc)
 INTERRUPTED_BEFORE = dt.date(2016, 11, 1)
 
 
@@ -644,6 +646,12 @@ def build_player_profiles(spark: SparkSession, folder: str, now=None) -> DataFra
     return player_profiles(_sessions(spark, folder))
 
 
+def predict_returning_players(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """How likely every known player is to play again within two weeks, and whether they did."""
+    starts = cohorts.all_starts(_sessions(spark, folder), _table(spark, folder, "session_events"))
+    return forecast_returns(starts, FORECAST_FROM)
+
+
 def detect_account_sharing(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Sessions that began while the same player was playing in another country."""
     return shared_accounts(_sessions(spark, folder))
