@@ -24,8 +24,8 @@ def shared_accounts(sessions: DataFrame) -> DataFrame:
     A session runs from ``start_ts`` until just before ``end_ts``; rows without a player, a country or
     a later end are left out.  Sessions are not compared in pairs.  Along each player's time, a country is
     on while any session there runs, and the number of countries that are on is read at each start.
-    Both counts are running sums over slices of an hour, so a player of any number of sessions is
-    spread over many tasks.
+    Both counts are running sums over slices of an hour.  Rows are dealt by player, country and hour
+    before they are counted, so a player of any number of sessions is spread over many tasks.
     """
     usable = sessions.select(
         "player_id", "session_id", clean_country(F.col("country")).alias("country"), "start_ts", "end_ts"
@@ -35,19 +35,20 @@ def shared_accounts(sessions: DataFrame) -> DataFrame:
 
     begin = F.struct(F.unix_micros("start_ts").alias("at"), F.lit(1).alias("change"))
     end = F.struct(F.unix_micros("end_ts").alias("at"), F.lit(-1).alias("change"))
-    points = usable.select("player_id", "country", F.explode(F.array(begin, end)).alias("point"))
-    changes = points.groupBy("player_id", "country", F.col("point.at").alias("at")).agg(
-        F.sum("point.change").alias("change")
+    points = usable.select("player_id", "country", F.explode(F.array(begin, end)).alias("point")).select(
+        "player_id", "country", F.floor(F.col("point.at") / F.lit(MICROS_PER_HOUR)).alias("hour"), "point.*"
     )
-    hourly = changes.withColumn("hour", F.floor(F.col("at") / F.lit(MICROS_PER_HOUR)))
-    running = with_running_sum(hourly, ["player_id", "country"], "hour", ["at"], "change")
+    # Without this, the rows stay dealt by player alone, as the join above left them.
+    dealt = points.repartition("player_id", "country", "hour")
+    changes = dealt.groupBy("player_id", "country", "hour", "at").agg(F.sum("change").alias("change"))
+    running = with_running_sum(changes, ["player_id", "country"], "hour", ["at"], "change")
     turned = (F.col("running") > 0).cast("int") - (F.col("running") > F.col("change")).cast("int")
     countries = running.groupBy("player_id", "hour", "at").agg(F.sum(turned).alias("turned"))
     levels = with_running_sum(countries, ["player_id"], "hour", ["at"], "turned")
     several = levels.where("running > 1").select(
         "player_id", F.timestamp_micros("at").alias("start_ts"), (F.col("running") - 1).alias("other_countries")
     )
-    starts = usable.select("player_id", "session_id", "country", "start_ts").distinct()
+    starts = usable.select("player_id", "session_id", "country", "start_ts")
     return starts.join(several, ["player_id", "start_ts"]).select(
         "player_id", "session_id", "country", "start_ts", "other_countries"
-    )
+    ).distinct()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -95,3 +96,11 @@ def test_session_merge_plans_no_full_outer_join(spark):
     plan = _plan(merged_rows(target, incoming, session_merge_spec(), schemas.names(schemas.SESSIONS)))
     assert "FullOuter" not in plan
     assert "LeftOuter" in plan and "LeftAnti" in plan
+
+
+def test_one_players_sessions_are_compared_in_many_tasks(spark):
+    from playlake.operators.sharing import shared_accounts
+
+    plan = _plan(shared_accounts(folder_table(spark, _folder(), "player_sessions")))
+    # Dealt by player alone, as the join before leaves them, one task would have all rows of a player.
+    assert re.search(r"hashpartitioning\(player_id#\d+, country#\d+, hour#\d+L, \d+\), REPARTITION_BY_COL", plan)
