@@ -104,3 +104,12 @@ def test_one_players_sessions_are_compared_in_many_tasks(spark):
     plan = _plan(shared_accounts(folder_table(spark, _folder(), "player_sessions")))
     # Dealt by player alone, as the join before leaves them, one task would have all rows of a player.
     assert re.search(r"hashpartitioning\(player_id#\d+, country#\d+, hour#\d+L, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_answers_to_lookups_are_never_shuffled(spark):
+    from playlake.plans import queries as jobs
+
+    for job in (jobs.lookup_envelopes, jobs.lookup_json_documents):
+        plan = _plan(job(spark, _folder()))
+        # Answers are many times larger than the tables, and only they are kept by request.
+        assert "hashpartitioning(request_id" not in plan
