@@ -113,3 +113,15 @@ def test_answers_to_lookups_are_never_shuffled(spark):
         plan = _plan(job(spark, _folder()))
         # Answers are many times larger than the tables, and only they are kept by request.
         assert "hashpartitioning(request_id" not in plan
+
+
+def test_repeats_of_landed_keys_are_dropped_before_the_shuffle(spark):
+    from playlake.functions import audit_time
+    from playlake.operators.events import enrich
+    from playlake.operators.merge import new_keys_first_date
+    from playlake.streaming.jobs import new_keys_first_file
+
+    raw = folder_table(spark, _folder(), "raw_session_events")
+    landed = enrich(folder_table(spark, _folder(), "session_events"), audit_time(None), keep=("landed_at", "landing_file"))
+    for new in (new_keys_first_date(raw, landed), new_keys_first_file(raw, landed)):
+        assert "WindowGroupLimit" in _plan(new)
