@@ -59,7 +59,11 @@ def refresh_lake(spark: SparkSession, paths: dict, landed: DataFrame, now=None)
     """
     stopped = marked_folders(spark, paths["raw"], PENDING, STORED, APPLIED)
     for folder in stopped:
-        apply_new_events(spark, paths, read_table(spark, folder, schemas.RAW_EVENTS))
+        finish_publishing(spark, paths["raw"], RAW_LAYOUT)
+        new = read_table(spark, folder, schemas.RAW_EVENTS)
+        # All rows of a run go in together, so their keys are in the table either all or not at all.
+        missing = insert_new(read_table(spark, paths["raw"], schemas.RAW_EVENTS), new)
+        apply_new_events(spark, paths, new, missing)
         set_mark(spark, folder, APPLIED)
     folder = new_scratch(paths["raw"], PENDING)
     new_events(spark, paths["raw"], landed, now).write.parquet(folder)
@@ -67,17 +71,14 @@ def refresh_lake(spark: SparkSession, paths: dict, landed: DataFrame, now=None)
     new = read_table(spark, folder, schemas.RAW_EVENTS)
     report = RefreshReport(new.count(), len(stopped))
     if report.rows_loaded:
-        apply_new_events(spark, paths, new)
+        apply_new_events(spark, paths, new, new)
     remove_own_folder(spark, folder)
     log.warning("refresh of %s: %s", paths["raw"], report)
     return report
 
 
-def apply_new_events(spark: SparkSession, paths: dict, new: DataFrame) -> None:
-    """Bring all four tables up to date with stored new raw rows; changes nothing when repeated."""
-    finish_publishing(spark, paths["raw"], RAW_LAYOUT)
-    # All rows of a run go in together, so their keys are in the table either all or not at all.
-    missing = insert_new(read_table(spark, paths["raw"], schemas.RAW_EVENTS), new)
+def apply_new_events(spark: SparkSession, paths: dict, new: DataFrame, missing: DataFrame) -> None:
+    """Bring all four tables up to date with stored new raw rows, of which the raw table lacks ``missing``."""
     add_rows(spark, paths["raw"], missing, RAW_LAYOUT)
     extend_sessions(spark, paths["sessions"], new)
     loaded_at = F.col("DL_INSERT_TS")

@@ -107,3 +107,14 @@ def test_a_load_stopped_between_its_files_can_be_repeated(spark, folder, refresh
     report = ingest.load_events(spark, path, landed, now=FIXED_NOW)
     assert report.rows_inserted == 0
     assert sorted(map(repr, read_table(spark, path, schemas.RAW_EVENTS).collect())) == refreshed["raw"]
+
+
+def test_a_run_that_is_not_stopped_looks_up_its_keys_once(spark, tmp_path, monkeypatch):
+    paths = lake_paths(str(tmp_path))
+    for part, (name, layout) in TABLES.items():
+        write_table(folder_table(spark, os.path.join(data_dir(), "sf0.001"), name), paths[part], layout)
+    landed = folder_table(spark, os.path.join(data_dir(), "sf0.001"), "session_events")
+    monkeypatch.setattr(refresh, "insert_new", stop_at(1, refresh.insert_new))
+    before = read_table(spark, paths["raw"], schemas.RAW_EVENTS).count()
+    loaded = refresh.refresh_lake(spark, paths, landed, now=FIXED_NOW).rows_loaded
+    assert loaded and read_table(spark, paths["raw"], schemas.RAW_EVENTS).count() == before + loaded
