@@ -91,6 +91,8 @@ def test_countries_are_filled_once(spark, tmp_path):
 
 
 def test_starts_are_counted_once_over_restarts_and_any_split(spark, tmp_path):
+    in_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", in_heap)
     landed, counts = str(tmp_path / "landed"), str(tmp_path / "counts")
     rows = [("IT", "start", "p", f"s{k % 9}", ts(f"2016-10-0{k % 3 + 1} 1{k % 2}:30:00"), "f", ts("2016-10-05 00:00:00"))
             for k in range(40)]
