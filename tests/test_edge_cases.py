@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake import schemas
 from playlake.functions import audit_time
-from playlake.operators import insights, serving
+from playlake.operators import insights, merge, serving
 from playlake.operators.merge import (
     MergeConflictError,
     merge_into_table,
@@ -296,3 +296,32 @@ def test_inserts_leave_existing_files_of_their_date_untouched(spark, tmp_path):
     assert len(after) == len(kept) + 1
     rows = {r["session_id"]: r["EVENT_DATE"] for r in read_table(spark, path, schemas.SESSIONS).collect()}
     assert rows == {"a": dt.date(2016, 11, 5), "b": dt.date(2016, 11, 6), "c": dt.date(2016, 11, 6)}
+
+
+def test_merge_into_an_empty_table_joins_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "sessions")
+    reset_table(spark, path, SESSIONS_LAYOUT)
+    for step in ("assert_single_match", "unmatched_incoming"):
+        monkeypatch.setattr(merge, step, None)
+    first, second = dt.date(2016, 9, 1), dt.date(2016, 9, 2)
+    rows = [_session("s1", first), _session("s1", second), _session(None, second)]
+    incoming = spark.createDataFrame(rows, schemas.SESSIONS)
+    report = merge_into_table(spark, path, incoming, session_merge_spec(), SESSIONS_LAYOUT)
+    assert (report.incoming_rows, report.rows_updated, report.rows_inserted) == (3, 0, 3)
+    stored = read_table(spark, path, schemas.SESSIONS)
+    assert sorted(stored.collect(), key=repr) == sorted(incoming.collect(), key=repr)
+
+
+def test_only_rows_of_keys_with_several_places_are_brought_together(spark, monkeypatch):
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x"), ("b", 1, "x"), ("c", None, "x"), ("d", None, "x"), ("d", 3, "y")]
+    landed = spark.createDataFrame(rows, "key string, day int, file string")
+    several, single = merge.split_by_key(landed, ["key"], F.count_distinct("file") > 1)
+    assert {row.key for row in several.collect()} == {"a", "d"}
+    assert {row.key for row in single.collect()} == {"b", "c"}
+    known = spark.createDataFrame([("c",)], "key string")
+    want = [("a", 1, "x"), ("b", 1, "x"), ("b", 1, "x"), ("d", None, "x")]
+    for most in (merge.SENT_HASHES, 0):  # with 0, all rows are ranked
+        monkeypatch.setattr(merge, "SENT_HASHES", most)
+        for order in (["day"], ["day", "file"]):
+            found = merge.first_of_new_keys(known, landed, "key", order)
+            assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
