@@ -13,7 +13,9 @@ against it.
 
 Sets that have an entry in common are candidates.  First each set is compared with one leader
 of each entry, which joins groups of near copies with few comparisons.  Then only candidates that
-are not yet connected are compared, so no pair is left out that could change a component.
+are not yet connected are compared, so no pair is left out that could change a component.  A text
+that is somewhat like every text of a large group, but linked with none, shares entries with all of
+them; sketches of both sets rule such pairs out within the join, before they become rows.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ COUNTED_BYTES = 2 * SMALL_PART_BYTES
 MOST_FREQUENT = 100_000
 #: A set with more frequent tokens than this in its prefix is not indexed by combinations.
 COMBINED = 8
+#: A sketch has this many numbers of 64 bits.
+SKETCH = 16
 #: Ids that may be sent to all tasks, 16 MB.
 SENT_IDS = 1_000_000
 PLAIN, COMBINING, SINGLE = 0, 1, 2
@@ -81,6 +85,17 @@ def outline(tokens: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each of ``64 * SKETCH`` bins, a bit that is set if an odd number of tokens falls into it.
+
+    A token that two sets have in common changes the same bit of both, so their sketches differ in no
+    more bits than there are tokens that only one of the sets has.
+    """
+    bins = 64 * SKETCH
+    counts = np.bincount((tokens % np.uint64(bins)).astype(np.int64), minlength=bins)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def most_in_common(first: bytes, second: bytes) -> int:
     """No two sets with these outlines have more tokens in common."""
     a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (first, second))
@@ -134,9 +149,9 @@ def frequent_tokens(documents: DataFrame) -> np.ndarray:
 
 
 def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, key, outline, entries`` of every document.
+    """``doc_id, n_shingles, key, outline, sketch, entries`` of every document.
 
-    Of equal sets in one batch only the first has an outline and entries.
+    Of equal sets in one batch only the first has an outline, a sketch and entries.
     """
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
@@ -144,9 +159,10 @@ def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
         sets = [shingles(text) for text in part.column(1).to_pylist()]
         keys = [set_key(tokens) for tokens in sets]
         seen: set[int | None] = {None}
-        outlines, entries, rests, offsets = [], [], [], [0]
+        outlines, sketches, entries, rests, offsets = [], [], [], [], [0]
         for key, tokens in zip(keys, sets, strict=True):
             outlines.append(None if key in seen else outline(tokens))
+            sketches.append(None if key in seen else sketch(tokens))
             if key not in seen:
                 seen.add(key)
                 found, rest = index_entries(tokens, shared.value)
@@ -163,6 +179,7 @@ def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
             "n_shingles": [len(tokens) for tokens in sets],
             "key": keys,
             "outline": outlines,
+            "sketch": sketches,
             "entries": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs),
         }
 
@@ -171,7 +188,7 @@ def describe(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
         [F.col("doc_id").cast("long"), F.col("text")],
         run,
         "doc_id long, n_shingles long, key long, outline binary,"
-        " entries array<struct<entry:long,rest:int>>",
+        " sketch array<long>, entries array<struct<entry:long,rest:int>>",
         SMALL_PART_BYTES,
     )
 
@@ -190,6 +207,13 @@ def may_match(left: str, right: str) -> str:
     )
 
 
+def sketches_allow(left: str, right: str) -> str:
+    """SQL for whether two sets can be alike, from the bits in which their sketches differ."""
+    apart = " + ".join(f"bit_count({left}.sketch[{k}] ^ {right}.sketch[{k}])" for k in range(SKETCH))
+    both = f"({left}.n_shingles + {right}.n_shingles)"
+    return f"{100 + PERCENT} * ({both} - ({apart})) >= {2 * PERCENT} * {both}"
+
+
 def shared_entries(sets: DataFrame) -> DataFrame:
     """``entry, rest, key, n_shingles, leader`` for entries that several sets have."""
     holders = sets.select("key", "n_shingles", F.inline("entries"))
@@ -307,9 +331,9 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")
     )
     split = split.where("parts > 1").select("entry", "largest")
-    outside = named.join(split, "entry").where("component <> largest").drop("largest")
-    apart = outside.alias("x").join(named.alias("y"), "entry")
-    apart = apart.where("x.component <> y.component").where(may_match("x", "y"))
+    parted = written(named.join(split, "entry").join(sets.select("key", "sketch"), "key"))
+    apart = parted.where("component <> largest").alias("x").join(parted.alias("y"), "entry")
+    apart = apart.where("x.component <> y.component").where(may_match("x", "y")).where(sketches_allow("x", "y"))
     rest = pairs_of(apart).join(first, ["a", "b"], "left_anti")
     more = near_pairs(rest, outlines).checkpoint()
     if more.limit(1).count():

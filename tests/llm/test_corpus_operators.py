@@ -5,6 +5,7 @@ import bz2
 import collections
 import gzip
 import hashlib
+import itertools
 import lzma
 import os
 import re
@@ -230,6 +231,39 @@ def test_frequent_tokens_are_indexed_without_losing_links(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates.link_near_duplicates(table).collect()} == {0}
 
 
+def test_texts_somewhat_like_a_large_group_make_few_pairs(spark, monkeypatch):
+    # Made-up texts: 60 near copies of one template, and 10 in which two passages of it are others.  Each of
+    # those passages is in several texts, so no rare token tells these texts from the near copies.
+    def made(name, places=(), passages=()):
+        words = [f"other{k}" if k // 10 in passages else f"w{k}" for k in range(120)]
+        return " ".join(f"{name}x{k}" if k in places else word for k, word in enumerate(words))
+
+    texts = [made(f"a{k}", places={2 * k}) for k in range(60)]
+    texts += [made("b", passages=pair) for pair in itertools.combinations((1, 3, 5, 7, 9), 2)]
+    given, near_pairs = [], near_duplicates.near_pairs
+
+    def counted(pairs, outlines):
+        given.append(pairs.count())
+        return near_pairs(pairs, outlines)
+
+    monkeypatch.setattr(near_duplicates, "FREQUENT", 4)
+    monkeypatch.setattr(near_duplicates, "near_pairs", counted)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {row.doc_id: row.component_id for row in near_duplicates.link_near_duplicates(table).collect()}
+    assert found == {k: 0 if k < 60 else k for k in range(70)}
+    assert given[1] < 60  # about 600 pairs are not linked
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_tokens():
+    tokens = near_duplicates.shingles(prose(3, 900))
+    for size in (0, 1, 40, 300, len(tokens)):
+        one, other = tokens[:size], tokens[size // 3 :]
+        apart = near_duplicates.sketch(one) ^ near_duplicates.sketch(other)
+        assert len(apart) == near_duplicates.SKETCH
+        bits = sum(int(number).bit_count() for number in apart.view(np.uint64))
+        assert bits <= len(np.setxor1d(one, other))
+
+
 def test_benchmark_passages_equal_brute_force(documents, benchmark, monkeypatch):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     phrases = collections.defaultdict(set)
