@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,17 +30,27 @@ def parts(batch: pa.RecordBatch, part_bytes: int = PART_BYTES) -> Iterator[pa.Re
         yield batch.slice(start, step)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; glibc keeps it otherwise, often over 100 MB in a worker."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def each_part(
     batches: Iterator[pa.RecordBatch], part_bytes: int, finish: Callable[[], object] = lambda: None
 ) -> Iterator[pa.RecordBatch]:
-    """The parts of all batches of a task; after the last one, memory that the worker held for them is
-    given back, since an idle worker stays beside those of the next tasks."""
+    """The parts of all batches of a task.  Memory is given back before the next batch is read and after the
+    last one, since an idle worker stays beside those of the next tasks."""
     try:
         for batch in batches:
             yield from parts(batch, part_bytes)
+            del batch
+            give_back_memory()
     finally:
         finish()
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
 
 def as_array(values: list | pa.Array, kind: pa.DataType) -> pa.Array:
@@ -73,12 +85,13 @@ def map_parts(
 
     out = to_arrow_schema(_parse_datatype_string(schema))
 
+    def convert(part: pa.RecordBatch) -> pa.RecordBatch:
+        made = function(part)
+        return pa.RecordBatch.from_arrays([as_array(made[field.name], field.type) for field in out], schema=out)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in each_part(batches, part_bytes, finish):
-            made = function(part)
-            yield pa.RecordBatch.from_arrays(
-                [as_array(made[field.name], field.type) for field in out], schema=out
-            )
+        # Unlike a loop, map() does not hold on to a part while the next one is read.
+        yield from map(convert, each_part(batches, part_bytes, finish))
 
     return table.select(*columns).mapInArrow(run, schema)
 

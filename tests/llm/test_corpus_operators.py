@@ -12,6 +12,7 @@ import re
 import urllib.parse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,6 +31,7 @@ from playlake.llm import (
     vocabulary,
     word_pieces,
 )
+from playlake.llm.batches import each_part
 
 WORDS = "the quick brown fox jumps over a lazy dog while small birds sing in old trees near water".split()
 # A made-up credential.
@@ -264,6 +266,21 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_tokens():
         assert bits <= len(np.setxor1d(one, other))
 
 
+def test_freed_memory_is_given_back_after_each_batch():
+    def used():
+        with open("/proc/self/smaps_rollup") as file:
+            return next(int(line.split()[1]) for line in file if line.startswith("Pss_Anon")) >> 10
+
+    batches = (pa.record_batch({"n": list(range(60_000))}) for _ in range(2))
+    before, held = used(), []
+    for part in each_part(batches, 1 << 30):
+        held.append(used() - before)
+        texts = [str(n) * 300 for n in part.column(0).to_pylist()]  # about 85 MB
+        kept = texts[-1]
+        del texts
+    assert kept and max(*held, used() - before) < 40
+
+
 def test_benchmark_passages_equal_brute_force(documents, benchmark, monkeypatch):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     phrases = collections.defaultdict(set)
